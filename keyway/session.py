@@ -50,3 +50,26 @@ def build_session(app_name: str = "keyway", master: str | None = None, **conf: s
     for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of ``path`` as file scans report it (``file:/...``, ``hdfs://...``)."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this process created in the same run (staged data it no longer needs)."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))

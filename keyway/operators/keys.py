@@ -29,7 +29,7 @@ def require_non_null_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     for k in key:
         cond = cond | F.col(k).isNull()
     msg = F.concat(F.lit("null key column in row: "), F.to_json(F.struct(*[F.col(k) for k in key])))
-    return df.withColumn("_key_check", F.when(cond, F.raise_error(msg))).drop("_key_check")
+    return df.where(F.when(cond, F.raise_error(msg)).otherwise(F.lit(True)))
 
 
 def winner_struct(order: Sequence[str], payload: Sequence[str] = ()) -> Column:

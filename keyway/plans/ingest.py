@@ -282,6 +282,12 @@ def cluster_by_partition_key(spark: SparkSession, base_dir: str, files: int = 8)
     return back.join(starts, ["file", "first"]).select("first", "second", pos.alias("pos"))
 
 
+CLUSTERED_RECORDS_SQL = PARSED_LINES_CTE + """
+, records AS (SELECT DISTINCT "first", "second" FROM parsed_lines WHERE "first" IS NOT NULL)
+SELECT "first", "second", CAST(row_number() OVER (PARTITION BY "first" ORDER BY "second") AS INTEGER) AS pos
+FROM records"""
+
+
 def compact_keyed_table(spark: SparkSession, base_dir: str, buckets: int = 16) -> DataFrame:
     """Rewrites ``ingest.pairs`` into ``buckets`` sorted bucket files and reads it back."""
     store = _store_with(spark, base_dir, "compact", restore=[W.PAIRS], buckets=buckets)

@@ -26,3 +26,69 @@ CASES = [
 def test_sink_matches_sql(spark, query, sql):
     base = scale_dir("sf0.01")
     assert_same_rows(query(spark, base), duck(base), sql)
+
+
+def test_clustered_layout(spark):
+    base = scale_dir("sf0.01")
+    df = I.cluster_by_partition_key(spark, base)
+    assert_same_rows(df, duck(base), I.CLUSTERED_RECORDS_SQL)
+
+
+def test_compaction_layout(spark):
+    base = scale_dir("sf0.01")
+    store = I._store_with(spark, base, "compactcheck", restore=[("ingest", "pairs")], buckets=16)
+    rows = I.read_table(spark, base, "table_rows").where("keyspace_name = 'ingest' AND table_name = 'pairs'")
+    more = rows.select("first", "second", "write_ts", "ttl")
+    store.upsert("ingest", "pairs", more)  # a replay appends nothing
+    store.compact("ingest", "pairs")
+    back = store.table("ingest", "pairs").select(
+        "first", "second", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
+    files = back.groupBy("f").count().collect()
+    assert 1 <= len(files) <= 16
+    assert back.groupBy("first").agg(F.count_distinct("f").alias("n")).where("n > 1").count() == 0
+    ordered = back.toPandas().sort_values(["f", "i"])
+    for _, part in ordered.groupby("f"):
+        keys = list(zip(part["first"], part["second"]))
+        assert keys == sorted(keys)
+    assert back.count() == rows.count()
+
+
+def test_export_round_trip(spark, tmp_path):
+    from keyway.operators.parse import parse_pairs
+
+    base = scale_dir("sf0.01")
+    rows = I.read_table(spark, base, "table_rows").where("keyspace_name = 'ingest' AND table_name = 'pairs'")
+    path = str(tmp_path / "export")
+    I.export_as_text(rows, path)
+    back = parse_pairs(spark.read.text(path))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.select("first", "second").collect()))
+    # lines ascend across files in name order
+    import glob
+
+    got = []
+    for f in sorted(glob.glob(path + "/part-*")):
+        got += [tuple(int(x) for x in line.split()) for line in open(f)]
+    assert got == sorted(got)
+
+
+def test_missing_target_fails_before_reading(spark, tmp_path):
+    from keyway.sources.store import TargetNotFound
+
+    store = I.open_store(spark, "missing")
+    with pytest.raises(TargetNotFound):
+        I.run_load(spark, [str(tmp_path / "nowhere")], "host", "nokeyspace", "pairs", store=store)
+    with pytest.raises(ValueError):
+        I.run_load(spark, None, "host", "ingest", "pairs", store=store)
+
+
+def test_unfit_target_and_null_keys_rejected(spark):
+    from keyway.operators.conform import SchemaMismatch
+
+    base = scale_dir("sf0.01")
+    store = I.open_store(spark, "unfit")
+    I.create_catalog_tables(store, I.read_table(spark, base, "target_columns"))
+    with pytest.raises(SchemaMismatch):
+        store.require_fit("ingest", "renamed")
+    bad = spark.createDataFrame([(1, None)], "first int, second int")
+    with pytest.raises(Exception):
+        store.upsert("ingest", "pairs", bad)

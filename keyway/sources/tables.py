@@ -15,9 +15,31 @@ TABLE_NAMES = (
 )
 
 
+# Tables whose rows carry per-row parsing work, worth spreading when they arrive in few tasks.
+PARSED_TABLES = ("text_lines",)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    Tables of raw lines are spread over the cluster's cores when they arrive in fewer tasks.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df) if name in PARSED_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrives in fewer tasks than the cluster has cores.
+
+    A large input already splits into many more tasks than cores and is returned unchanged, so
+    no shuffle is added at scale. A table stored as one unsplittable row group would otherwise
+    parse in a single task; dealing it round-robin over the cores costs one small shuffle.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 class InputTables:

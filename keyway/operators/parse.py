@@ -24,9 +24,33 @@ def _keep(keep: Sequence[str]) -> list:
     return [F.col(c) for c in keep]
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads a batch input that arrives in fewer tasks than the cluster has cores.
+
+    A large input already splits into many more tasks than cores and is returned unchanged, so
+    no shuffle is added at scale. A table stored as one unsplittable row group would otherwise
+    parse in a single task; hashing its rows over the cores costs one small shuffle (a hash of
+    the columns already selected, so the scan still reads only those, and no sort is needed
+    to make a retried task repeat its output).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[df[c] for c in df.columns])
+
+
+def _tokenized(df: DataFrame, value_col: str, keep: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and ``carry`` columns with the line's tokens, the tokenizer run once."""
+    cols = list(dict.fromkeys([*keep, *carry, value_col]))
+    narrow = spread_small_input(df.select(*cols))
+    return narrow.select(*_keep(keep), *_keep(carry), P.tokens(F.col(value_col)).alias(TOKENS))
+
+
 def tokenize_lines(df: DataFrame, value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """One row per line: ``keep`` columns plus ``n_tokens INT`` and ``tokens STRING`` (joined by one space)."""
-    t = df.select(*_keep(keep), P.tokens(F.col(value_col)).alias(TOKENS))
+    t = _tokenized(df, value_col, keep)
     return t.select(
         *_keep(keep),
         F.size(TOKENS).cast("int").alias("n_tokens"),
@@ -38,7 +62,7 @@ def filter_min_fields(
     df: DataFrame, n: int = 2, value_col: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Lines with at least ``n`` tokens, in the shape of :func:`tokenize_lines`."""
-    t = df.select(*_keep(keep), P.tokens(F.col(value_col)).alias(TOKENS))
+    t = _tokenized(df, value_col, keep)
     row = F.struct(
         F.size(TOKENS).cast("int").alias("n_tokens"),
         F.array_join(TOKENS, " ").alias("tokens"),
@@ -54,7 +78,7 @@ def project_trailing_fields(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The last two tokens, as strings, of each line with two or more tokens."""
-    t = df.select(*_keep(keep), P.tokens(F.col(value_col)).alias(TOKENS))
+    t = _tokenized(df, value_col, keep)
     row = F.struct(P.second_to_last(F.col(TOKENS)).alias(names[0]), P.last(F.col(TOKENS)).alias(names[1]))
     kept = F.filter(F.array(row), lambda r: F.size(F.col(TOKENS)) >= 2)
     return t.select(*_keep(keep), F.inline(kept))
@@ -72,11 +96,31 @@ def cast_strict_int(
     return df.select(*_keep(keep), F.inline(kept))
 
 
+def _fields(df: DataFrame, value_col: str, keep: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and ``carry`` columns, the token count and the two trailing fields as nullable INT.
+
+    Tokens are projected once, then each field is converted once; Catalyst keeps the two
+    projections apart rather than repeat the tokenizer or the conversions.
+    """
+    t = _tokenized(df, value_col, keep, carry)
+    return t.select(
+        *_keep(keep),
+        *_keep(carry),
+        F.size(TOKENS).cast("int").alias("_n"),
+        P.strict_int(P.second_to_last(F.col(TOKENS))).alias("_a"),
+        P.strict_int(P.last(F.col(TOKENS))).alias("_b"),
+    )
+
+
+def _pair_or_null():
+    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+    return F.when(both, F.struct(F.col("_a").alias("first"), F.col("_b").alias("second")))
+
+
 def parse_pairs(df: DataFrame, value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Zero or one ``(first INT, second INT)`` record per line; duplicates are kept."""
-    t = df.select(*_keep(keep), P.tokens(F.col(value_col)).alias(TOKENS))
-    pair = P.pair_of_tokens(F.col(TOKENS))
-    return t.select(*_keep(keep), F.inline(F.array_compact(F.array(pair))))
+    f = _fields(df, value_col, keep)
+    return f.select(*_keep(keep), F.inline(F.array_compact(F.array(_pair_or_null()))))
 
 
 def classify_lines(df: DataFrame, value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -85,21 +129,21 @@ def classify_lines(df: DataFrame, value_col: str = "value", keep: Sequence[str]
     ``first`` and ``second`` are both set exactly when the line gives a pair. Use this where
     parsed and rejected lines are counted together, so the tokenizer runs once for both.
     """
-    t = df.select(*_keep(keep), P.tokens(F.col(value_col)).alias(TOKENS))
-    pair = P.pair_of_tokens(F.col(TOKENS))
-    return t.select(
+    f = _fields(df, value_col, keep)
+    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+    return f.select(
         *_keep(keep),
-        F.size(TOKENS).cast("int").alias("n_tokens"),
-        pair["first"].alias("first"),
-        pair["second"].alias("second"),
+        F.col("_n").alias("n_tokens"),
+        F.when(both, F.col("_a")).alias("first"),
+        F.when(both, F.col("_b")).alias("second"),
     )
 
 
 def quarantine_bad_lines(df: DataFrame, value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Lines that give no pair, unchanged, with ``reason``: ``too_few_fields`` or ``bad_field``."""
-    t = df.select(*_keep(keep), F.col(value_col).alias("_value"), P.tokens(F.col(value_col)).alias(TOKENS))
-    reason = F.when(F.size(TOKENS) < 2, F.lit("too_few_fields")).when(
-        P.pair_of_tokens(F.col(TOKENS)).isNull(), F.lit("bad_field")
+    f = _fields(df.withColumn("_value", F.col(value_col)), value_col, keep, carry=("_value",))
+    reason = F.when(F.col("_n") < 2, F.lit("too_few_fields")).when(
+        F.col("_a").isNull() | F.col("_b").isNull(), F.lit("bad_field")
     )
     row = F.struct(F.col("_value").alias(value_col), reason.alias("reason"))
-    return t.select(*_keep(keep), F.inline(F.filter(F.array(row), lambda r: r["reason"].isNotNull())))
+    return f.select(*_keep(keep), F.inline(F.filter(F.array(row), lambda r: r["reason"].isNotNull())))

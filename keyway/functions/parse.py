@@ -22,9 +22,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters stripped from both ends of a line: U+0000 through U+0020. \A and \z anchor to the
-# whole string; Java's $ would also match before a final U+2028.
-STRIP_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters stripped from both ends of a line: U+0000 through U+0020.
+STRIP_CHARS = "".join(chr(c) for c in range(0x21))
 # Token separators: space, tab, LF, VT, FF, CR.
 SEPARATOR_PATTERN = r"[ \t\n\x0B\f\r]+"
 # A strict integer field once non-ASCII digits are mapped to ASCII.
@@ -47,8 +46,8 @@ def unicode_digit_map() -> tuple[str, str]:
 
 
 def stripped(value: Column) -> Column:
-    """The line with U+0000..U+0020 removed from both ends."""
-    return F.regexp_replace(value, STRIP_PATTERN, "")
+    """The line with U+0000..U+0020 removed from both ends (a linear trim, not a regex)."""
+    return F.trim(value, F.lit(STRIP_CHARS))
 
 
 def tokens(value: Column) -> Column:
@@ -56,13 +55,23 @@ def tokens(value: Column) -> Column:
     return F.split(stripped(value), SEPARATOR_PATTERN)
 
 
+def ascii_digits(token: Column) -> Column:
+    """The token with every Unicode decimal digit replaced by its ASCII digit.
+
+    Tokens that already read as an ASCII integer skip the mapping.
+    """
+    src, dst = unicode_digit_map()
+    return F.when(token.rlike(INT_PATTERN), token).otherwise(F.translate(token, src, dst))
+
+
+def strict_ascii_int(token: Column) -> Column:
+    """An ASCII token as INT when it is a signed decimal within int32, else null."""
+    return F.when(token.rlike(INT_PATTERN), token.try_cast("int"))
+
+
 def strict_int(token: Column) -> Column:
     """The token as INT when it is a signed decimal within int32, else null."""
-    src, dst = unicode_digit_map()
-    mapped = F.translate(token, src, dst)
-    return F.when(token.rlike(INT_PATTERN), token.try_cast("int")).when(
-        mapped.rlike(INT_PATTERN), mapped.try_cast("int")
-    )
+    return strict_ascii_int(ascii_digits(token))
 
 
 def second_to_last(toks: Column) -> Column:

@@ -103,12 +103,19 @@ def _fields(df: DataFrame, value_col: str, keep: Sequence[str], carry: Sequence[
     projections apart rather than repeat the tokenizer or the conversions.
     """
     t = _tokenized(df, value_col, keep, carry)
-    return t.select(
+    mapped = t.select(
         *_keep(keep),
         *_keep(carry),
         F.size(TOKENS).cast("int").alias("_n"),
-        P.strict_int(P.second_to_last(F.col(TOKENS))).alias("_a"),
-        P.strict_int(P.last(F.col(TOKENS))).alias("_b"),
+        P.ascii_digits(P.second_to_last(F.col(TOKENS))).alias("_ta"),
+        P.ascii_digits(P.last(F.col(TOKENS))).alias("_tb"),
+    )
+    return mapped.select(
+        *_keep(keep),
+        *_keep(carry),
+        "_n",
+        P.strict_ascii_int(F.col("_ta")).alias("_a"),
+        P.strict_ascii_int(F.col("_tb")).alias("_b"),
     )
 
 

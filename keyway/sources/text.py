@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyway.functions.paths import HIDDEN_SEGMENT
+from keyway.functions.paths import file_name, is_data_path, is_hidden_name
 from keyway.session import qualified
 
 
@@ -37,9 +37,9 @@ def scan_text_lines(
     if root is not None:
         prefix = qualified(spark, root).rstrip("/")
         rel = F.substring(full, len(prefix) + 1, 1 << 30)
-        df = df.where(full.startswith(prefix) & ~rel.rlike(HIDDEN_SEGMENT))
+        df = df.where(full.startswith(prefix) & is_data_path(rel))
         path_col = rel
     else:
-        df = df.where(~F.regexp_extract(full, r"([^/]*)$", 1).rlike(r"^[_.]"))
+        df = df.where(~is_hidden_name(file_name(full)))
         path_col = full
     return df.select(path_col.alias("file_path"), F.col("value"))

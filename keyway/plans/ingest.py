@@ -97,11 +97,14 @@ def open_store(spark: SparkSession, label: str, buckets: int = 16) -> KeyedStore
     return KeyedStore(spark, namespace=f"{label}_{unique_suffix()}_", buckets=buckets)
 
 
-def create_catalog_tables(store: KeyedStore, target_columns: DataFrame) -> dict[tuple[str, str], TableSpec]:
-    """Creates every table of the schema catalog (and its keyspace) in ``store``."""
+def create_catalog_tables(
+    store: KeyedStore, target_columns: DataFrame, only: Sequence[tuple[str, str]] | None = None
+) -> dict[tuple[str, str], TableSpec]:
+    """Creates the tables of the schema catalog (all, or those named in ``only``) in ``store``."""
     specs = table_specs(target_columns)
-    for spec in specs.values():
-        store.create(spec)
+    for name, spec in specs.items():
+        if only is None or name in only:
+            store.create(spec)
     return specs
 
 
@@ -112,8 +115,9 @@ def restore_rows(store: KeyedStore, table_rows: DataFrame, keyspace: str, table:
 
 
 def _store_with(spark, base_dir, label, restore: Sequence[tuple[str, str]] = (), buckets: int = 16):
+    """A fresh store holding the catalog tables named in ``restore``, filled from ``table_rows``."""
     store = open_store(spark, label, buckets)
-    create_catalog_tables(store, read_table(spark, base_dir, "target_columns"))
+    create_catalog_tables(store, read_table(spark, base_dir, "target_columns"), only=list(restore))
     rows = read_table(spark, base_dir, "table_rows")
     for ks, tb in restore:
         restore_rows(store, rows, ks, tb)
@@ -162,7 +166,7 @@ def schema_of(spec: TableSpec) -> StructType:
 def conform_to_target(spark: SparkSession, base_dir: str, keyspace: str = "ingest", table: str = "pair_notes") -> DataFrame:
     """Parsed records fitted by name to a target's columns, order and types."""
     store = open_store(spark, "conform")
-    specs = create_catalog_tables(store, read_table(spark, base_dir, "target_columns"))
+    specs = create_catalog_tables(store, read_table(spark, base_dir, "target_columns"), only=[(keyspace, table)])
     if (keyspace, table) not in specs:
         raise TargetNotFound(f"table {keyspace}.{table} does not exist")
     spec = store.describe(keyspace, table)

@@ -28,7 +28,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyway.operators.conform import SchemaMismatch, conform_by_name
@@ -160,7 +160,12 @@ class KeyedStore:
 
     # reads -------------------------------------------------------------------------------
     def table(self, keyspace: str, table: str) -> DataFrame:
-        return self.spark.table(self.ident(keyspace, table))
+        """The table as stored now. The file listing is refreshed first: writes from another
+        session (a streaming micro-batch runs in a clone of the session) do not update this
+        session's cached listing."""
+        ident = self.ident(keyspace, table)
+        self.spark.catalog.refreshTable(ident)
+        return self.spark.table(ident)
 
     def rows(self, keyspace: str, table: str) -> DataFrame:
         """The table's own columns, without the stored write time and ttl."""
@@ -179,8 +184,11 @@ class KeyedStore:
 
     def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = False) -> None:
         # One task per bucket writes one file per bucket for this insert.
+        ident = self.ident(spec.keyspace, spec.table)
         laid_out = df.repartition(self.buckets, *spec.partition_key)
-        laid_out.write.insertInto(self.ident(spec.keyspace, spec.table), overwrite=overwrite)
+        laid_out.write.insertInto(ident, overwrite=overwrite)
+        for session in {id(self.spark): self.spark, id(df.sparkSession): df.sparkSession}.values():
+            session.catalog.refreshTable(ident)
 
     def is_key_only(self, spec: TableSpec) -> bool:
         return set(spec.column_names) <= set(spec.key)
@@ -200,7 +208,7 @@ class KeyedStore:
         incoming = fitted.dropDuplicates(key)
         existing = self.table(spec.keyspace, spec.table).select(*key)
         new = incoming.join(existing, key, "left_anti").select(*fitted.columns)
-        return self._write_staged(spec, new, overwrite=False)
+        return self._write_direct(spec, new, overwrite=False)
 
     def merge(self, keyspace: str, table: str, records: DataFrame) -> WriteResult:
         """Rewrites the table with the latest write per key among its rows and ``records``."""
@@ -214,7 +222,7 @@ class KeyedStore:
     def restore(self, keyspace: str, table: str, rows: DataFrame) -> WriteResult:
         """Replaces the table's contents with ``rows`` (a snapshot with write time and ttl)."""
         spec = self.describe(keyspace, table)
-        return self._write_staged(spec, self._fit(spec, rows), overwrite=True)
+        return self._write_direct(spec, self._fit(spec, rows), overwrite=True)
 
     def compact(self, keyspace: str, table: str) -> str:
         """Rewrites the table into exactly one sorted file per bucket and switches to it.
@@ -245,6 +253,16 @@ class KeyedStore:
         self.spark.catalog.refreshTable(self.ident(keyspace, table))
         return location
 
+    def _write_direct(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> WriteResult:
+        """Inserts ``df`` straight into the table, counting rows as they are written.
+
+        Used when ``df`` does not read the rows it replaces: appends of new keys (the commit
+        protocol publishes the new files only when the job succeeds) and restores from a snapshot.
+        """
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        self._insert(spec, df.observe(seen, F.count(F.lit(1)).alias("rows")), overwrite=overwrite)
+        return WriteResult(f"{spec.keyspace}.{spec.table}", int(seen.get.get("rows", 0)))
+
     def _write_staged(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> WriteResult:
         """Writes ``df`` to a new folder below the shared work folder, then into the table.
 

@@ -66,17 +66,26 @@ class WriteResult:
     """What a write did: rows appended or rows in the rewritten table."""
 
     table: str
-    rows: int
+    rows: int | None
 
 
 class KeyedStore:
     """Keyed tables below ``root``, one catalog database per keyspace."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "", buckets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        namespace: str = "",
+        buckets: int = 16,
+        broadcast_rows: int = 4_000_000,
+    ):
         self.spark = spark
         self.root = (root or f"{work_dir(spark)}/store").rstrip("/")
         self.namespace = namespace
         self.buckets = int(buckets)
+        # Most incoming keys an upsert broadcasts (two INTs each, about 64 MB in a hash relation).
+        self.broadcast_rows = int(broadcast_rows)
 
     # names -------------------------------------------------------------------------------
     def database(self, keyspace: str) -> str:
@@ -201,14 +210,30 @@ class KeyedStore:
         return self.merge(keyspace, table, records)
 
     def _append_new_keys(self, spec: TableSpec, records: DataFrame) -> WriteResult:
-        """Appends keys the table lacks. Records are deduplicated (combinable, map-side) first,
-        then anti-joined with the table's keys, so a replay appends nothing."""
+        """Appends keys the table lacks, so a replay appends nothing.
+
+        Records are deduplicated (combinable, map-side) and staged, which fixes their count. The
+        table is then probed only for those keys: while the staged keys fit
+        ``broadcast_rows`` they are broadcast and the table is scanned in place, with no shuffle
+        of the table and no hot-key reducer; beyond that bound both sides are shuffled on the key.
+        """
         key = list(spec.key)
         fitted = self._fit(spec, records)
-        incoming = fitted.dropDuplicates(key)
+        path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
+        fitted.dropDuplicates(key).write.parquet(path)
+        incoming = self.spark.read.parquet(path)
+        n = incoming.count()
+        if n == 0:
+            remove_own_dir(self.spark, path)
+            return WriteResult(f"{spec.keyspace}.{spec.table}", 0)
+        small = n <= self.broadcast_rows
+        keys = incoming.select(*key)
         existing = self.table(spec.keyspace, spec.table).select(*key)
-        new = incoming.join(existing, key, "left_anti").select(*fitted.columns)
-        return self._write_direct(spec, new, overwrite=False)
+        hits = existing.join(F.broadcast(keys) if small else keys, key, "left_semi")
+        new = incoming.join(F.broadcast(hits) if small else hits, key, "left_anti").select(*fitted.columns)
+        result = self._write_direct(spec, new, overwrite=False)
+        remove_own_dir(self.spark, path)
+        return result
 
     def merge(self, keyspace: str, table: str, records: DataFrame) -> WriteResult:
         """Rewrites the table with the latest write per key among its rows and ``records``."""
@@ -261,7 +286,7 @@ class KeyedStore:
         """
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         self._insert(spec, df.observe(seen, F.count(F.lit(1)).alias("rows")), overwrite=overwrite)
-        return WriteResult(f"{spec.keyspace}.{spec.table}", int(seen.get.get("rows", 0)))
+        return WriteResult(f"{spec.keyspace}.{spec.table}", _observed_rows(seen))
 
     def _write_staged(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> WriteResult:
         """Writes ``df`` to a new folder below the shared work folder, then into the table.
@@ -278,6 +303,15 @@ class KeyedStore:
         return WriteResult(f"{spec.keyspace}.{spec.table}", rows)
 
 
+def _observed_rows(seen: Observation) -> int | None:
+    """Rows counted while writing, or None when Spark pruned the counting step from the plan
+    (it does so when the written data is empty at run time)."""
+    try:
+        return int(seen.get.get("rows", 0))
+    except Exception:  # the metrics row is absent when the observed plan was pruned
+        return None
+
+
 def parse_ident(name: str) -> tuple[str, str]:
     """``'keyspace.table'`` -> ``('keyspace', 'table')``."""
     m = re.fullmatch(r"([^.]+)\.([^.]+)", name)

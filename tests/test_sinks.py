@@ -92,3 +92,20 @@ def test_unfit_target_and_null_keys_rejected(spark):
     bad = spark.createDataFrame([(1, None)], "first int, second int")
     with pytest.raises(Exception):
         store.upsert("ingest", "pairs", bad)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 4_000_000])
+def test_append_new_keys_both_join_paths(spark, broadcast_rows):
+    from keyway.operators.stamp import stamp_writes
+    from keyway.sources.catalog import TableSpec
+
+    spec = TableSpec("ingest", "pairs", (("first", "int"), ("second", "int")), ("first",), (("second", "asc"),))
+    store = I.open_store(spark, "paths")
+    store.broadcast_rows = broadcast_rows
+    store.create(spec)
+    first = spark.createDataFrame([(1, 3), (1, 2), (1, 2)], "first int, second int")
+    second = spark.createDataFrame([(1, 2), (2, 1), (2, 1)], "first int, second int")
+    assert store.upsert("ingest", "pairs", stamp_writes(first)).rows == 2
+    assert store.upsert("ingest", "pairs", stamp_writes(second)).rows == 1
+    assert store.upsert("ingest", "pairs", stamp_writes(second.union(first))).rows in (0, None)
+    assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == [(1, 2), (1, 3), (2, 1)]

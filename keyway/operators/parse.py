@@ -24,28 +24,9 @@ def _keep(keep: Sequence[str]) -> list:
     return [F.col(c) for c in keep]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads a batch input that arrives in fewer tasks than the cluster has cores.
-
-    A large input already splits into many more tasks than cores and is returned unchanged, so
-    no shuffle is added at scale. A table stored as one unsplittable row group would otherwise
-    parse in a single task; hashing its rows over the cores costs one small shuffle (a hash of
-    the columns already selected, so the scan still reads only those, and no sort is needed
-    to make a retried task repeat its output).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[df[c] for c in df.columns])
-
-
 def _tokenized(df: DataFrame, value_col: str, keep: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """``keep`` and ``carry`` columns with the line's tokens, the tokenizer run once."""
-    cols = list(dict.fromkeys([*keep, *carry, value_col]))
-    narrow = spread_small_input(df.select(*cols))
-    return narrow.select(*_keep(keep), *_keep(carry), P.tokens(F.col(value_col)).alias(TOKENS))
+    return df.select(*_keep(keep), *_keep(carry), P.tokens(F.col(value_col)).alias(TOKENS))
 
 
 def tokenize_lines(df: DataFrame, value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:

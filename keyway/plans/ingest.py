@@ -31,7 +31,7 @@ from keyway.plans.parse_sql import PARSED_LINES_CTE
 from keyway.session import fresh_dir, unique_suffix, work_dir
 from keyway.sources.catalog import SPARK_TYPES, TableSpec, table_specs, target_summary
 from keyway.sources.store import KeyedStore, TargetNotFound
-from keyway.sources.tables import read_table
+from keyway.sources.tables import read_lines, read_table
 from keyway.sources.text import scan_text_lines
 
 
@@ -170,7 +170,7 @@ def conform_to_target(spark: SparkSession, base_dir: str, keyspace: str = "inges
     if (keyspace, table) not in specs:
         raise TargetNotFound(f"table {keyspace}.{table} does not exist")
     spec = store.describe(keyspace, table)
-    records = parse_pairs(read_table(spark, base_dir, "text_lines"))
+    records = parse_pairs(read_lines(spark, base_dir, ("value",)))
     return conform_by_name(records, schema_of(spec), key=(), target_name=f"{keyspace}.{table}")
 
 
@@ -180,7 +180,7 @@ FROM parsed_lines WHERE "first" IS NOT NULL"""
 
 
 def load_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_pairs(read_table(spark, base_dir, "text_lines"))
+    return parse_pairs(read_lines(spark, base_dir, ("value",)))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -376,7 +376,7 @@ def rebuild_tables_from_load_log(spark: SparkSession, base_dir: str) -> DataFram
     """
     load_runs = read_table(spark, base_dir, "load_runs")
     target_columns = read_table(spark, base_dir, "target_columns")
-    rows = replayed_rows(load_runs, read_table(spark, base_dir, "text_lines"), target_columns)
+    rows = replayed_rows(load_runs, read_lines(spark, base_dir), target_columns)
     staged_path = fresh_dir(spark, "replayed")
     rows.write.parquet(staged_path)
     rows = spark.read.parquet(staged_path)
@@ -444,7 +444,7 @@ def resume_stopped_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     to a copy of the load log, so a second resume finds nothing more to load.
     """
     load_runs = read_table(spark, base_dir, "load_runs")
-    text_lines = read_table(spark, base_dir, "text_lines")
+    text_lines = read_lines(spark, base_dir)
     target_columns = read_table(spark, base_dir, "target_columns")
     plan_path = fresh_dir(spark, "resume-plan")
     resume_plan(load_runs, text_lines, target_columns).write.parquet(plan_path)

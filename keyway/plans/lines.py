@@ -15,13 +15,17 @@ from keyway.operators import parse as ops
 from keyway.operators.keys import dedup_primary_key
 from keyway.operators.stamp import stamp_writes as stamp
 from keyway.plans.parse_sql import PARSED_LINES_CTE
-from keyway.sources.tables import read_table
+from keyway.sources.tables import read_lines
 
 POSITION = ("file_path", "line_no")
 
 
-def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "text_lines")
+def _lines(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = (*POSITION, "value")) -> DataFrame:
+    return read_lines(spark, base_dir, columns)
+
+
+def _values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_lines(spark, base_dir, ("value",))
 
 
 def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ SELECT file_path, line_no, "first", "second" FROM parsed_lines WHERE "first" IS
 
 def parse_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero or one (first, second) record per line, duplicates kept."""
-    return ops.parse_pairs(_lines(spark, base_dir))
+    return ops.parse_pairs(_values(spark, base_dir))
 
 
 PARSED_PAIRS_SQL = PARSED_LINES_CTE + """
@@ -71,7 +75,7 @@ SELECT "first", "second" FROM parsed_lines WHERE "first" IS NOT NULL"""
 
 def dedup_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The distinct (first, second) records: what a table keyed on both columns holds."""
-    return dedup_primary_key(ops.parse_pairs(_lines(spark, base_dir)), ["first", "second"])
+    return dedup_primary_key(ops.parse_pairs(_values(spark, base_dir)), ["first", "second"])
 
 
 DISTINCT_PAIRS_SQL = PARSED_LINES_CTE + """
@@ -80,7 +84,7 @@ SELECT DISTINCT "first", "second" FROM parsed_lines WHERE "first" IS NOT NULL"""
 
 def pair_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records carried by two or more lines, with how many lines carry each."""
-    pairs = ops.parse_pairs(_lines(spark, base_dir))
+    pairs = ops.parse_pairs(_values(spark, base_dir))
     counted = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("occurrences"))
     return counted.where(F.col("occurrences") >= 2)
 
@@ -96,7 +100,7 @@ def top_partitions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     ``orderBy(...).limit(k)`` plans as a per-task top-k followed by a merge of ``k`` rows per task,
     so no task ever sorts the per-key counts. The final rank is numbered over those ``k`` rows.
     """
-    pairs = ops.parse_pairs(_lines(spark, base_dir))
+    pairs = ops.parse_pairs(_values(spark, base_dir))
     per_key = pairs.groupBy("first").agg(F.count(F.lit(1)).alias("lines"))
     top = per_key.orderBy(F.col("lines").desc(), F.col("first").asc()).limit(k)
     w = Window.orderBy(F.col("lines").desc(), F.col("first").asc())
@@ -153,7 +157,7 @@ DEFAULT_LOAD_TIME_MICROS = 1796083200000000
 
 def stamp_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every parsed record with a write time in microseconds and a time to live of zero."""
-    pairs = ops.parse_pairs(_lines(spark, base_dir))
+    pairs = ops.parse_pairs(_values(spark, base_dir))
     return stamp(pairs, write_ts=DEFAULT_LOAD_TIME_MICROS, ttl=0)
 
 

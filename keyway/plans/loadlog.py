@@ -15,7 +15,7 @@ from keyway.functions import paths as P
 from keyway.operators.parse import classify_lines
 from keyway.plans.parse_sql import PARSED_LINES_CTE
 from keyway.sources.catalog import target_summary
-from keyway.sources.tables import read_table
+from keyway.sources.tables import read_lines, read_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def load_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load attempt: files and lines in its input, lines parsed, distinct records, duration."""
     load_runs = _t(spark, base_dir, "load_runs")
     files = load_input_files(load_runs, _t(spark, base_dir, "landing_files")).select("load_id", "file_path")
-    lines = _t(spark, base_dir, "text_lines").groupBy("file_path", "line_no").agg(F.min("value").alias("value"))
+    lines = read_lines(spark, base_dir).groupBy("file_path", "line_no").agg(F.min("value").alias("value"))
     parsed = classify_lines(lines, keep=("file_path",)).select("file_path", "first", "second")
     per_file = files.groupBy("load_id").agg(F.count(F.lit(1)).alias("files"))
     per_line = files.join(parsed, "file_path").groupBy("load_id").agg(
@@ -282,7 +282,7 @@ def new_pairs_in_load(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _t(spark, base_dir, "table_rows")
     existing = rows.where((F.col("keyspace_name") == "ingest") & (F.col("table_name") == "pairs"))
     return new_pairs_per_load(
-        _t(spark, base_dir, "load_runs"), _t(spark, base_dir, "text_lines"), existing, "ingest", "pairs"
+        _t(spark, base_dir, "load_runs"), read_lines(spark, base_dir, ("file_path", "value")), existing, "ingest", "pairs"
     )
 
 

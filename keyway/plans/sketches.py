@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyway.operators.keys import dedup_primary_key
 from keyway.operators.parse import parse_pairs
 from keyway.session import fresh_dir
-from keyway.sources.tables import read_table
+from keyway.sources.tables import read_lines, read_table
 
 
 def packed_pair(first: Column, second: Column) -> Column:
@@ -32,7 +32,7 @@ def approx_distinct_pairs(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     (file, feed) before the join so repeated deliveries do not repeat lines.
     """
     feeds = read_table(spark, base_dir, "landing_files").select("file_path", "feed").dropDuplicates()
-    pairs = parse_pairs(read_table(spark, base_dir, "text_lines"), keep=("file_path",))
+    pairs = parse_pairs(read_lines(spark, base_dir, ("file_path", "value")), keep=("file_path",))
     tagged = pairs.join(feeds, "file_path")
     return tagged.groupBy("feed").agg(
         F.approx_count_distinct(packed_pair(F.col("first"), F.col("second")), rsd).cast("double").alias("distinct_pairs")
@@ -74,7 +74,7 @@ def approx_hot_partition_keys(
     which keeps every key at ``share`` or above and drops every key under half of it.
     """
     capacity = int(np.ceil(1.0 / error))
-    pairs = parse_pairs(read_table(spark, base_dir, "text_lines")).select("first")
+    pairs = parse_pairs(read_lines(spark, base_dir, ("value",))).select("first")
     summaries = pairs.mapInPandas(_heavy_hitters(capacity), "first long, count long, total long")
     merged = summaries.groupBy("first").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
     path = _stage_dir(spark, "heavy-hitters")
@@ -90,7 +90,7 @@ QUANTILES = (0.5, 0.9, 0.99, 1.0)
 
 def approx_partition_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of partition size (distinct seconds per first) from a merged quantile sketch."""
-    records = dedup_primary_key(parse_pairs(read_table(spark, base_dir, "text_lines")), ["first", "second"])
+    records = dedup_primary_key(parse_pairs(read_lines(spark, base_dir, ("value",))), ["first", "second"])
     sizes = records.groupBy("first").agg(F.count(F.lit(1)).alias("size"))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     est = sizes.agg(F.percentile_approx("size", qs, accuracy).alias("v"))
@@ -107,7 +107,7 @@ def range_split_points(spark: SparkSession, base_dir: str, ranges: int = 16, acc
     above it, and the boundary is whichever of candidate and next key lands closer to its target.
     Boundaries never decrease.
     """
-    records = dedup_primary_key(parse_pairs(read_table(spark, base_dir, "text_lines")), ["first", "second"])
+    records = dedup_primary_key(parse_pairs(read_lines(spark, base_dir, ("value",))), ["first", "second"])
     records = records.select("first")
     path = _stage_dir(spark, "split-points")
     records.write.parquet(path)

@@ -28,7 +28,7 @@ from keyway.operators.parse import classify_lines, parse_pairs
 from keyway.operators.stamp import stamp_writes
 from keyway.plans import writes as W
 from keyway.plans.parse_sql import PARSED_LINES_CTE
-from keyway.session import fresh_dir, unique_suffix, work_dir
+from keyway.session import fresh_dir, path_exists, unique_suffix, work_dir
 from keyway.sources.catalog import SPARK_TYPES, TableSpec, table_specs, target_summary
 from keyway.sources.store import KeyedStore, TargetNotFound
 from keyway.sources.tables import read_lines, read_table
@@ -437,20 +437,30 @@ def resume_plan(load_runs: DataFrame, text_lines: DataFrame, target_columns: Dat
     )
 
 
-def resume_stopped_loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-runs every input directory whose latest attempt did not succeed, into its target and mode.
+LOG_COLUMNS = ("load_id", "keyspace_name", "table_name", "mode", "input_path", "started_at", "finished_at", "status")
+
 
-    Writes each loaded directory's pairs into its target, and appends one new attempt per re-run
-    to a copy of the load log, so a second resume finds nothing more to load.
+def resume_loads(
+    spark: SparkSession,
+    load_runs: DataFrame,
+    text_lines: DataFrame,
+    target_columns: DataFrame,
+    store: KeyedStore,
+    attempt_log: str,
+) -> DataFrame:
+    """Re-runs every input directory whose latest attempt did not succeed; returns the plan.
+
+    Attempts already appended to ``attempt_log`` count as part of the load log, so a second
+    resume over the same log loads nothing again. Each loaded directory's pairs are upserted
+    into its target (idempotent), and every re-run is appended to ``attempt_log`` with its
+    status: 'succeeded' when loaded, 'failed' when its target does not fit.
     """
-    load_runs = read_table(spark, base_dir, "load_runs")
-    text_lines = read_lines(spark, base_dir)
-    target_columns = read_table(spark, base_dir, "target_columns")
+    log = load_runs.select(*LOG_COLUMNS)
+    if path_exists(spark, attempt_log):
+        log = log.unionByName(spark.read.parquet(attempt_log).select(*LOG_COLUMNS))
     plan_path = fresh_dir(spark, "resume-plan")
-    resume_plan(load_runs, text_lines, target_columns).write.parquet(plan_path)
+    resume_plan(log, text_lines, target_columns).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    store = open_store(spark, "resume")
-    create_catalog_tables(store, target_columns)
     started = int(time.time() * 1_000_000)
     to_load = plan.where(F.col("outcome") == "loaded").select("input_path", "keyspace_name", "table_name", "mode")
     lines = _load_lines(text_lines).join(to_load.select("input_path"), "input_path", "left_semi")
@@ -460,9 +470,9 @@ def resume_stopped_loads(spark: SparkSession, base_dir: str) -> DataFrame:
             (F.col("keyspace_name") == t.keyspace_name) & (F.col("table_name") == t.table_name)
         ).select("first", "second")
         store.upsert(t.keyspace_name, t.table_name, stamp_writes(per_target, write_ts=started))
-    next_id = load_runs.agg(F.max("load_id")).first()[0] or 0
+    next_id = (log.agg(F.max("load_id")).first()[0] or 0) + 1
     attempts = plan.select(
-        (F.lit(next_id) + F.row_number().over(_by_path()).cast("bigint")).alias("load_id"),
+        (F.lit(next_id) + F.monotonically_increasing_id()).alias("load_id"),
         "keyspace_name",
         "table_name",
         "mode",
@@ -471,14 +481,24 @@ def resume_stopped_loads(spark: SparkSession, base_dir: str) -> DataFrame:
         F.current_timestamp().alias("finished_at"),
         F.when(F.col("outcome") == "loaded", F.lit("succeeded")).otherwise(F.lit("failed")).alias("status"),
     )
-    attempts.write.mode("append").parquet(fresh_dir(spark, "load-log"))
+    attempts.write.mode("append").parquet(attempt_log)
     return plan.drop("load_id")
 
 
-def _by_path():
-    from pyspark.sql import Window
-
-    return Window.orderBy("input_path")
+def resume_stopped_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restart after a stop: re-run every input directory whose latest attempt did not succeed,
+    into its named target and mode, logging each re-run as a new attempt."""
+    target_columns = read_table(spark, base_dir, "target_columns")
+    store = open_store(spark, "resume")
+    create_catalog_tables(store, target_columns)
+    return resume_loads(
+        spark,
+        read_table(spark, base_dir, "load_runs"),
+        read_lines(spark, base_dir),
+        target_columns,
+        store,
+        fresh_dir(spark, "load-log"),
+    )
 
 
 # The parse rule continuing an earlier WITH clause.

@@ -109,3 +109,36 @@ def test_append_new_keys_both_join_paths(spark, broadcast_rows):
     assert store.upsert("ingest", "pairs", stamp_writes(second)).rows == 1
     assert store.upsert("ingest", "pairs", stamp_writes(second.union(first))).rows in (0, None)
     assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == [(1, 2), (1, 3), (2, 1)]
+
+
+def test_second_resume_changes_nothing(spark):
+    from keyway.session import fresh_dir
+
+    base = scale_dir("sf0.01")
+    target_columns = I.read_table(spark, base, "target_columns")
+    store = I.open_store(spark, "resume2")
+    specs = I.create_catalog_tables(store, target_columns)
+    log = fresh_dir(spark, "attempts")
+    runs = I.read_table(spark, base, "load_runs")
+    dirs = [r.input_path for r in runs.select("input_path").distinct().orderBy("input_path").take(2)]
+    # Two made-up later attempts: a stopped load into a fitting table and a failed one into a
+    # table keyed on other columns.
+    extra = spark.createDataFrame(
+        [(1, "ingest", "pairs", "row", dirs[0], "stopped"), (2, "ingest", "renamed", "bulk", dirs[1], "failed")],
+        "load_id long, keyspace_name string, table_name string, mode string, input_path string, status string",
+    ).select(
+        "load_id", "keyspace_name", "table_name", "mode", "input_path",
+        F.lit("2027-01-05 00:00:00").cast("timestamp").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("finished_at"), "status",
+        F.lit(None).cast("string").alias("staging_dir"), F.lit(None).cast("boolean").alias("delete_staged"),
+        F.lit("node-01.example.invalid").alias("host"),
+    )
+    runs = runs.unionByName(extra)
+    args = (spark, runs, I.read_lines(spark, base), target_columns, store, log)
+    first = I.resume_loads(*args).collect()
+    snapshot = {k: sorted(map(tuple, store.rows(*k).collect())) for k in specs}
+    second = I.resume_loads(*args).collect()
+    assert any(r.outcome == "loaded" for r in first)
+    assert all(r.outcome == "rejected" for r in second)
+    assert {r.input_path for r in second} == {r.input_path for r in first if r.outcome == "rejected"}
+    assert {k: sorted(map(tuple, store.rows(*k).collect())) for k in specs} == snapshot

@@ -158,3 +158,16 @@ def test_scan_skips_markers_and_reads_gzip(spark, tmp_path):
     glob_rows = scan_text_lines(spark, [str(root / "*" / "*" / "*")], root=str(root)).count()
     assert glob_rows == 6
     assert os.path.exists(batch / "_SUCCESS")
+
+
+def test_binary_buffers_match_hex(spark):
+    from keyway.operators.encode import encode_key_values, key_value_buffers
+
+    rows = [(1, -1, 1420070400000000, 0), (-2147483648, 256, -5, 7)]
+    df = spark.createDataFrame(rows, "first int, second int, write_ts long, ttl int")
+    buffers = key_value_buffers(df).collect()
+    hexes = encode_key_values(df).collect()
+    for b, h in zip(buffers, hexes):
+        assert bytes(b.key).hex().upper() == h.key_hex
+        assert ",".join(bytes(v).hex().upper() for v in b["values"]) == h.values_hex
+        assert [len(v) for v in b["values"]] == [4, 4, 8, 4]

@@ -66,3 +66,21 @@ def cluster_by_key(
 ) -> DataFrame:
     """``n`` partitions, each partition key in exactly one, rows sorted by key then clustering."""
     return df.repartition(n, *partition_key).sortWithinPartitions(*partition_key, *clustering)
+
+
+def merge_latest(
+    existing: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str] = ("second",),
+    ts: str = "write_ts",
+    ttl: str = "ttl",
+) -> DataFrame:
+    """The rows a table keyed on ``key`` holds after ``incoming`` writes reach ``existing``.
+
+    Both sides carry ``key``, ``values``, ``ts`` and ``ttl``; per key the latest write wins, so
+    applying the same writes again, or in another order, gives the same rows.
+    """
+    cols = [*key, *[v for v in values if v not in key], ts, ttl]
+    both = existing.select(*cols).unionByName(incoming.select(*cols))
+    return latest_per_key(both, key, values=values, ts=ts, ttl=ttl)

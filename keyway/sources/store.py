@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -303,6 +304,37 @@ class KeyedStore:
         return WriteResult(f"{spec.keyspace}.{spec.table}", rows)
 
 
+def create_keyed_table(
+    spark: SparkSession,
+    name: str,
+    columns: Sequence[tuple[str, str]],
+    partition_key: Sequence[str],
+    clustering: Sequence[tuple[str, str]] = (),
+    buckets: int = 16,
+    root: str | None = None,
+) -> KeyedStore:
+    """Creates ``keyspace.table`` with catalog-typed ``columns`` (``int``, ``bigint``, ``text``,
+    ``timestamp``), its partition key and clustering order; returns the store holding it."""
+    keyspace, table = parse_ident(name)
+    key = set(partition_key) | {c for c, _ in clustering}
+    spec = TableSpec(
+        keyspace=keyspace,
+        table=table,
+        columns=tuple((c, t) for c, t in columns),
+        partition_key=tuple(partition_key),
+        clustering=tuple((c, o) for c, o in clustering),
+        regular=tuple(c for c, _ in columns if c not in key),
+    )
+    store = KeyedStore(spark, root=root, buckets=buckets)
+    store.create(spec)
+    return store
+
+
+def write_upsert(store: KeyedStore, df: DataFrame, name: str) -> WriteResult:
+    """Writes stamped records to ``keyspace.table`` with the store's key rules (see :meth:`KeyedStore.upsert`)."""
+    return store.upsert(*parse_ident(name), df)
+
+
 def _observed_rows(seen: Observation) -> int | None:
     """Rows counted while writing, or None when Spark pruned the counting step from the plan
     (it does so when the written data is empty at run time)."""

@@ -171,3 +171,21 @@ def test_binary_buffers_match_hex(spark):
         assert bytes(b.key).hex().upper() == h.key_hex
         assert ",".join(bytes(v).hex().upper() for v in b["values"]) == h.values_hex
         assert [len(v) for v in b["values"]] == [4, 4, 8, 4]
+
+
+def test_merge_latest_and_named_table_api(spark):
+    from keyway.operators.keys import merge_latest
+    from keyway.operators.stamp import stamp_writes
+    from keyway.sources.store import create_keyed_table, write_upsert
+
+    schema = "first int, second int, write_ts long, ttl int"
+    existing = spark.createDataFrame([(1, 9, 10, 0), (2, 5, 20, 0)], schema)
+    incoming = spark.createDataFrame([(1, 5, 20, 0), (2, 9, 10, 0), (3, 1, 1, 0)], schema)
+    got = sorted(map(tuple, merge_latest(existing, incoming, ["first"]).collect()))
+    assert got == [(1, 5, 20, 0), (2, 5, 20, 0), (3, 1, 1, 0)]
+
+    store = create_keyed_table(spark, "demo.Pairs", [("first", "int"), ("second", "int")], ["first"], [("second", "asc")])
+    spec = store.describe("demo", "Pairs")
+    assert spec.key == ("first", "second") and not store.exists("demo", "pairs")
+    write_upsert(store, stamp_writes(spark.createDataFrame([(1, 2), (1, 2)], "first int, second int")), "demo.Pairs")
+    assert sorted(map(tuple, store.rows("demo", "Pairs").collect())) == [(1, 2)]

@@ -227,14 +227,24 @@ class KeyedStore:
         if n == 0:
             remove_own_dir(self.spark, path)
             return WriteResult(f"{spec.keyspace}.{spec.table}", 0)
+        new = self.unseen_rows(spec, incoming, n).select(*fitted.columns)
+        result = self._write_direct(spec, new, overwrite=False)
+        remove_own_dir(self.spark, path)
+        return result
+
+    def unseen_rows(self, spec: TableSpec, incoming: DataFrame, n: int) -> DataFrame:
+        """Rows of ``incoming`` (``n`` rows, one per key) whose key the table does not hold.
+
+        Up to ``broadcast_rows`` incoming keys are broadcast: the table is scanned in place and
+        probed, then the few matches are broadcast back for the anti-join. Beyond the bound both
+        joins are shuffled on the full key.
+        """
+        key = list(spec.key)
         small = n <= self.broadcast_rows
         keys = incoming.select(*key)
         existing = self.table(spec.keyspace, spec.table).select(*key)
         hits = existing.join(F.broadcast(keys) if small else keys, key, "left_semi")
-        new = incoming.join(F.broadcast(hits) if small else hits, key, "left_anti").select(*fitted.columns)
-        result = self._write_direct(spec, new, overwrite=False)
-        remove_own_dir(self.spark, path)
-        return result
+        return incoming.join(F.broadcast(hits) if small else hits, key, "left_anti")
 
     def merge(self, keyspace: str, table: str, records: DataFrame) -> WriteResult:
         """Rewrites the table with the latest write per key among its rows and ``records``."""

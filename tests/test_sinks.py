@@ -142,3 +142,17 @@ def test_second_resume_changes_nothing(spark):
     assert all(r.outcome == "rejected" for r in second)
     assert {r.input_path for r in second} == {r.input_path for r in first if r.outcome == "rejected"}
     assert {k: sorted(map(tuple, store.rows(*k).collect())) for k in specs} == snapshot
+
+
+def test_small_upsert_never_shuffles_the_table(spark):
+    from keyway.operators.stamp import stamp_writes
+
+    base = scale_dir("sf0.01")
+    store = I._store_with(spark, base, "probe", restore=[("ingest", "pairs")])
+    spec = store.describe("ingest", "pairs")
+    incoming = stamp_writes(spark.createDataFrame([(1, 2), (3, 4)], "first int, second int"))
+    plan = store.unseen_rows(spec, incoming, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan
+    big = store.unseen_rows(spec, incoming, store.broadcast_rows + 1)._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin" in big.toString()

@@ -171,7 +171,7 @@ def conform_to_target(spark: SparkSession, base_dir: str, keyspace: str = "inges
         raise TargetNotFound(f"table {keyspace}.{table} does not exist")
     spec = store.describe(keyspace, table)
     records = parse_pairs(read_lines(spark, base_dir, ("value",)))
-    return conform_by_name(records, schema_of(spec), key=(), target_name=f"{keyspace}.{table}")
+    return conform_by_name(records, schema_of(spec), key=spec.key, target_name=f"{keyspace}.{table}")
 
 
 CONFORMED_RECORDS_SQL = PARSED_LINES_CTE + """

@@ -15,6 +15,7 @@ from keyway.operators import parse as ops
 from keyway.operators.keys import dedup_primary_key
 from keyway.operators.stamp import stamp_writes as stamp
 from keyway.plans.parse_sql import PARSED_LINES_CTE
+from keyway.session import fresh_dir
 from keyway.sources.tables import read_lines
 
 POSITION = ("file_path", "line_no")
@@ -113,9 +114,15 @@ SELECT CAST(row_number() OVER (ORDER BY lines DESC, "first") AS INTEGER) AS rank
 FROM per_key ORDER BY lines DESC, "first" LIMIT 10"""
 
 
-def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line that gives no pair, unchanged, with reason ``too_few_fields`` or ``bad_field``."""
-    return ops.quarantine_bad_lines(_lines(spark, base_dir), keep=POSITION)
+def quarantine_bad_lines(spark: SparkSession, base_dir: str, side_table: str | None = None) -> DataFrame:
+    """Every line that gives no pair, unchanged, with reason ``too_few_fields`` or ``bad_field``.
+
+    The lines are written to a side table (a new folder below the work folder unless given) and
+    read back from it, so nothing a load skips is lost.
+    """
+    path = side_table or fresh_dir(spark, "quarantine")
+    ops.quarantine_bad_lines(_lines(spark, base_dir), keep=POSITION).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 BAD_LINES_SQL = PARSED_LINES_CTE + """

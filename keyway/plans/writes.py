@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keyway.operators.keys import latest_per_key
 from keyway.sources.catalog import target_summary
+from keyway.session import fresh_dir
 from keyway.sources.tables import read_table
 
 PAIRS = ("ingest", "pairs")
@@ -206,13 +207,18 @@ def bind_insert_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 BOUND_WRITES_SQL = 'SELECT "first", "second", write_ts, ttl FROM row_writes'
 
 
-def validate_writes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes that cannot be applied, each with the first failing check.
+def validate_writes(spark: SparkSession, base_dir: str, side_table: str | None = None) -> DataFrame:
+    """Writes that cannot be applied, each with the first failing check, set aside in a side table.
 
-    Checks in order: ``unknown_load``, ``null_key``, ``unfit_target``, ``bad_ttl``.
+    Checks in order: ``unknown_load``, ``null_key``, ``unfit_target``, ``bad_ttl``. The rejected
+    writes are written to ``side_table`` (a new folder below the work folder unless given) and
+    read back; :func:`valid_writes` gives the rest, which a merge may apply.
     """
     row_writes, load_runs, _ = _inputs(spark, base_dir)
-    return rejected_writes(row_writes, load_runs, read_table(spark, base_dir, "target_columns"))
+    path = side_table or fresh_dir(spark, "rejected-writes")
+    rejected = rejected_writes(row_writes, load_runs, read_table(spark, base_dir, "target_columns"))
+    rejected.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def classify_writes(row_writes: DataFrame, load_runs: DataFrame, target_columns: DataFrame) -> DataFrame:

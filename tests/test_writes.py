@@ -36,3 +36,11 @@ def test_latest_wins_examples(spark):
     # arrival order and repeats do not matter
     again = spark.createDataFrame(list(reversed(rows)) * 3, df.schema)
     assert sorted(tuple(r) for r in latest_per_key(again, ["first"]).collect()) == got
+
+
+def test_valid_and_rejected_writes_partition_the_log(spark):
+    base = scale_dir("odd")
+    from keyway.sources.tables import read_table
+
+    rw, lr, tc = (read_table(spark, base, n) for n in ("row_writes", "load_runs", "target_columns"))
+    assert W.valid_writes(rw, lr, tc).count() + W.rejected_writes(rw, lr, tc).count() == rw.count()

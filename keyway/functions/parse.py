@@ -80,13 +80,3 @@ def second_to_last(toks: Column) -> Column:
 
 def last(toks: Column) -> Column:
     return F.try_element_at(toks, F.lit(-1))
-
-
-def pair_of_tokens(toks: Column) -> Column:
-    """STRUCT<first INT, second INT> from the last two tokens, or null when the line gives nothing."""
-    first = strict_int(second_to_last(toks))
-    second = strict_int(last(toks))
-    return F.when(
-        first.isNotNull() & second.isNotNull(),
-        F.struct(first.alias("first"), second.alias("second")),
-    )

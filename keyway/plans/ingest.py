@@ -371,11 +371,13 @@ def replayed_rows(load_runs: DataFrame, text_lines: DataFrame, target_columns: D
 def rebuild_tables_from_load_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every target table rebuilt from scratch by replaying the successful loads of the log.
 
-    Loads whose target does not fit are skipped (see :func:`skipped_loads`). Each rebuilt table is
-    written to a fresh store; replaying again overwrites it with the same rows.
+    Loads whose target does not fit are skipped and reported in a side table (see
+    :func:`skipped_loads`). Each rebuilt table is written to a fresh store; replaying again
+    overwrites it with the same rows.
     """
     load_runs = read_table(spark, base_dir, "load_runs")
     target_columns = read_table(spark, base_dir, "target_columns")
+    skipped_loads(load_runs, target_columns).write.parquet(fresh_dir(spark, "skipped-loads"))
     rows = replayed_rows(load_runs, read_lines(spark, base_dir), target_columns)
     staged_path = fresh_dir(spark, "replayed")
     rows.write.parquet(staged_path)

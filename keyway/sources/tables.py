@@ -4,17 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = (
-    "text_lines",
-    "landing_files",
-    "target_columns",
-    "load_runs",
-    "row_writes",
-    "table_rows",
-    "staging_files",
-)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -43,16 +32,3 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *[df[c] for c in df.columns])
-
-
-class InputTables:
-    """Lazily read input tables below one folder: ``tables.text_lines`` and so on."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)

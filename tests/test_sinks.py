@@ -156,3 +156,12 @@ def test_small_upsert_never_shuffles_the_table(spark):
     assert "Exchange hashpartitioning" not in plan
     big = store.unseen_rows(spec, incoming, store.broadcast_rows + 1)._jdf.queryExecution().executedPlan()
     assert "SortMergeJoin" in big.toString()
+
+
+def test_replay_skips_unfit_targets_with_a_reason(spark):
+    base = scale_dir("sf0.01")
+    got = {(r.keyspace_name, r.table_name): r.reason for r in I.skipped_loads(
+        I.read_table(spark, base, "load_runs"), I.read_table(spark, base, "target_columns")).collect()}
+    assert got[("ingest", "pairs_v0")] == "missing_target"
+    assert got[("ingest", "pairs_by_day")] == "unfit_target"
+    assert ("ingest", "pairs") not in got

@@ -8,20 +8,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Local work folders chosen for sessions that name none, by SparkContext.
+_LOCAL_WORK_DIRS: dict[int, str] = {}
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Staged loads, rebuilt tables and stream checkpoints go below it, so every executor sees them.
-    Only when the setting is absent (a local session) is a fresh local folder chosen and recorded
-    in the session, so later calls agree.
+    Only when the setting is absent (a local session) is a fresh local folder chosen, once per
+    Spark context, so later calls agree.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_WORK_DIRS.get(id(spark.sparkContext))
     if not current:
         current = tempfile.mkdtemp(prefix="keyway-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+        _LOCAL_WORK_DIRS[id(spark.sparkContext)] = current
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 

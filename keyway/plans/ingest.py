@@ -218,7 +218,7 @@ def upsert_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     for ks, tb in MERGED_TABLES:
         incoming = W.applicable_writes(row_writes, load_runs, ks, tb).select(*W.WRITE_COLUMNS)
         store.merge(ks, tb, incoming)
-        rows = store.table(ks, tb).select(
+        rows = store.current(ks, tb).select(
             F.lit(ks).alias("keyspace_name"),
             F.lit(tb).alias("table_name"),
             F.col("first").cast("int").alias("first"),
@@ -296,7 +296,7 @@ def compact_keyed_table(spark: SparkSession, base_dir: str, buckets: int = 16) -
     """Rewrites ``ingest.pairs`` into ``buckets`` sorted bucket files and reads it back."""
     store = _store_with(spark, base_dir, "compact", restore=[W.PAIRS], buckets=buckets)
     store.compact(*W.PAIRS)
-    return store.table(*W.PAIRS).select(
+    return store.current(*W.PAIRS).select(
         F.col("first").cast("int"), F.col("second").cast("int"), "write_ts", "ttl"
     )
 
@@ -390,7 +390,7 @@ def rebuild_tables_from_load_log(spark: SparkSession, base_dir: str) -> DataFram
             continue
         table_rows = rows.where((F.col("keyspace_name") == ks) & (F.col("table_name") == tb))
         store.restore(ks, tb, stamp_writes(table_rows.select("first", "second"), write_ts=0))
-        back = store.table(ks, tb).select(
+        back = store.current(ks, tb).select(
             F.lit(ks).alias("keyspace_name"),
             F.lit(tb).alias("table_name"),
             F.col("first").cast("int").alias("first"),

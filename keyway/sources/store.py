@@ -11,9 +11,10 @@ wide-column store keeps a write time and time to live per cell. Writes follow th
 
 - a table whose columns are all key columns is a set: new keys are appended, known keys add
   nothing (:meth:`KeyedStore.upsert`), so a replayed load changes nothing;
-- any other table keeps the latest write per key (:meth:`KeyedStore.merge`): the merged table is
-  written to a staged copy first and only then replaces the table, so a failed merge leaves the
-  table as it was and the staged copy for inspection.
+- any other table keeps the latest write per key (:meth:`KeyedStore.merge`): like the store's own
+  log-structured tables, a merge appends the batch's winning writes and reads resolve the latest
+  write per key (:meth:`KeyedStore.current`); :meth:`KeyedStore.compact` folds the appends into one
+  sorted file per bucket.
 
 Catalog identifiers are case-insensitive, so names are encoded losslessly: a capital letter
 becomes ``_`` plus the letter and ``_`` becomes ``__`` (``Ingest`` -> ``_ingest``). A store can
@@ -177,10 +178,25 @@ class KeyedStore:
         self.spark.catalog.refreshTable(ident)
         return self.spark.table(ident)
 
+    def current(self, keyspace: str, table: str) -> DataFrame:
+        """The table as readers see it, with write time and ttl.
+
+        Tables with value columns are merged on read: merges append each batch's winning writes,
+        and the latest write per key wins here (a combinable aggregation on the key). Key-only
+        tables never hold a key twice and are read as stored.
+        """
+        spec = self.describe(keyspace, table)
+        stored = self.table(keyspace, table)
+        if self.is_key_only(spec):
+            return stored
+        values = [c for c in spec.column_names if c not in spec.key]
+        cols = [*spec.column_names, *[c for c, _ in META_COLUMNS if c not in spec.column_names]]
+        return latest_per_key(stored, list(spec.key), values=values).select(*cols)
+
     def rows(self, keyspace: str, table: str) -> DataFrame:
-        """The table's own columns, without the stored write time and ttl."""
+        """The table's own columns as readers see them, without the stored write time and ttl."""
         spec = self.describe(keyspace, table)
-        return self.table(keyspace, table).select(*spec.column_names)
+        return self.current(keyspace, table).select(*spec.column_names)
 
     # writes ------------------------------------------------------------------------------
     def _fit(self, spec: TableSpec, df: DataFrame) -> DataFrame:
@@ -247,12 +263,21 @@ class KeyedStore:
         return incoming.join(F.broadcast(hits) if small else hits, key, "left_anti")
 
     def merge(self, keyspace: str, table: str, records: DataFrame) -> WriteResult:
-        """Rewrites the table with the latest write per key among its rows and ``records``."""
+        """Applies writes so that per key the latest write wins, whatever the arrival order.
+
+        Tables with value columns take an append of the batch's winner per key, so a merge costs
+        the size of the batch, not of the table; :meth:`current` resolves keys on read and
+        :meth:`compact` folds the appends. A key-only table holds one row per key, so its rows
+        are rewritten through a staged copy with the latest write time and ttl per key.
+        """
         spec = self.describe(keyspace, table)
         fitted = self._fit(spec, records)
-        current = self.table(keyspace, table).select(*fitted.columns)
         values = [c for c in spec.column_names if c not in spec.key]
-        merged = latest_per_key(current.unionByName(fitted), list(spec.key), values=values)
+        if not self.is_key_only(spec):
+            winners = latest_per_key(fitted, list(spec.key), values=values)
+            return self._write_direct(spec, winners.select(*fitted.columns), overwrite=False)
+        stored = self.table(keyspace, table).select(*fitted.columns)
+        merged = latest_per_key(stored.unionByName(fitted), list(spec.key), values=values)
         return self._write_staged(spec, merged.select(*fitted.columns), overwrite=True)
 
     def restore(self, keyspace: str, table: str, rows: DataFrame) -> WriteResult:
@@ -274,7 +299,7 @@ class KeyedStore:
         location = f"{self.root}/{db}/{name}-compacted-{tag}"
         holder = f"{_quote(db)}.{_quote(name + '__compacting_' + tag)}"
         sort = list(spec.partition_key) + [c for c, o in spec.clustering if o == "asc"]
-        current = self.table(keyspace, table)
+        current = self.current(keyspace, table)
         (
             current.repartition(self.buckets, *spec.partition_key)
             .write.format("parquet")

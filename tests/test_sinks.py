@@ -165,3 +165,21 @@ def test_replay_skips_unfit_targets_with_a_reason(spark):
     assert got[("ingest", "pairs_v0")] == "missing_target"
     assert got[("ingest", "pairs_by_day")] == "unfit_target"
     assert ("ingest", "pairs") not in got
+
+
+def test_value_table_merges_append_and_resolve_on_read(spark):
+    from keyway.sources.catalog import TableSpec
+
+    spec = TableSpec("ingest", "latest_by_first", (("first", "int"), ("second", "int")), ("first",), (), ("second",))
+    store = I.open_store(spark, "lsm", buckets=4)
+    store.create(spec)
+    schema = "first int, second int, write_ts long, ttl int"
+    batches = [[(1, 9, 10, 0), (2, 5, 10, 0)], [(1, 5, 20, 0), (2, 9, 10, 0)], [(1, 7, 15, 0), (1, 5, 20, 0)]]
+    for b in batches:
+        store.merge("ingest", "latest_by_first", spark.createDataFrame(b, schema))
+    want = [(1, 5, 20, 0), (2, 9, 10, 0)]
+    assert store.table("ingest", "latest_by_first").count() == 5  # one winner per key per batch
+    assert sorted(map(tuple, store.current("ingest", "latest_by_first").collect())) == want
+    store.compact("ingest", "latest_by_first")
+    assert sorted(map(tuple, store.table("ingest", "latest_by_first").select(
+        "first", "second", "write_ts", "ttl").collect())) == want

@@ -47,7 +47,7 @@ def test_latest_merge_any_order(spark, tmp_path):
         stream = jobs.parquet_stream(spark, str(folder / "*"), spark.createDataFrame([], schema).schema, 2)
         ck = str(tmp_path / f"ck{len(results)}")
         jobs.start_latest_merge(stream, store, "ingest", "latest_by_first", ck).awaitTermination()
-        results.append(sorted(map(tuple, store.table("ingest", "latest_by_first").select(
+        results.append(sorted(map(tuple, store.current("ingest", "latest_by_first").select(
             "first", "second", "write_ts", "ttl").collect())))
     assert results[0] == results[1] == [(1, 5, 20, 0), (2, 9, 10, 0), (3, 1, 5, 7)]
 

@@ -189,3 +189,12 @@ def test_merge_latest_and_named_table_api(spark):
     assert spec.key == ("first", "second") and not store.exists("demo", "pairs")
     write_upsert(store, stamp_writes(spark.createDataFrame([(1, 2), (1, 2)], "first int, second int")), "demo.Pairs")
     assert sorted(map(tuple, store.rows("demo", "Pairs").collect())) == [(1, 2)]
+
+
+def test_cli_requires_the_four_options():
+    from keyway.cli import parse_args
+
+    args = parse_args(["-i", "/a", "-i", "/b", "-H", "h", "-k", "ks", "-t", "t", "--bulk"])
+    assert args.input == ["/a", "/b"] and args.bulk and args.keyspace == "ks"
+    with pytest.raises(SystemExit):
+        parse_args(["-i", "/a", "-k", "ks", "-t", "t"])

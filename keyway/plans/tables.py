@@ -68,3 +68,32 @@ SELECT "first", "second", printf('%08X', CAST("first" AS BIGINT) & 4294967295) A
                       printf('%08X', CAST("second" AS BIGINT) & 4294967295),
                       printf('%016X', write_ts), printf('%08X', CAST(ttl AS BIGINT) & 4294967295)) AS values_hex
 FROM table_rows WHERE keyspace_name = 'ingest' AND table_name = 'pairs'"""
+
+
+def bucket_of(key_cols, buckets: int):
+    """The bucket a key lands in when a table is bucketed into ``buckets`` on ``key_cols``
+    (Spark's bucketing: Murmur3 hash of the key, modulo the bucket count)."""
+    return F.pmod(F.hash(*[F.col(c) for c in key_cols]), F.lit(buckets))
+
+
+def bucket_sizes(spark: SparkSession, base_dir: str, buckets: int = 16) -> DataFrame:
+    """Rows per bucket of each stored table if it were bucketed into ``buckets`` on ``first``.
+
+    One row per (table, bucket) holding rows: ``rows``, its ``share`` of the table and ``skew``,
+    the bucket's rows over the mean bucket's. A hot partition key shows as one bucket far above
+    1; sizing buckets by the largest one keeps every writer and bucketed scan within memory.
+    """
+    rows = read_table(spark, base_dir, "table_rows")
+    per_bucket = rows.groupBy("keyspace_name", "table_name", bucket_of(["first"], buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    totals = rows.groupBy("keyspace_name", "table_name").agg(F.count(F.lit(1)).alias("total"))
+    out = per_bucket.join(totals, ["keyspace_name", "table_name"])
+    return out.select(
+        "keyspace_name",
+        "table_name",
+        F.col("bucket").cast("int").alias("bucket"),
+        "rows",
+        (F.col("rows") / F.col("total")).alias("share"),
+        (F.col("rows") * F.lit(buckets) / F.col("total")).alias("skew"),
+    )

@@ -40,3 +40,19 @@ def test_encoding_examples(spark):
         "00000000", "00000100", "FFFFFFFF", "7FFFFFFF", "80000000"]
     big = spark.createDataFrame([(1420070400000000,), (-1,)], "x long")
     assert [r[0] for r in big.select(int64_hex(F.col("x"))).collect()] == ["00050B8BE7BF8000", "FFFFFFFFFFFFFFFF"]
+
+
+def test_bucket_sizes_match_bucket_files(spark):
+    from pyspark.sql import functions as F
+
+    from keyway.plans import ingest as I
+
+    base = scale_dir("sf0.01")
+    predicted = {r.bucket: r.rows for r in T.bucket_sizes(spark, base, 8).where(
+        "keyspace_name = 'ingest' AND table_name = 'pairs'").collect()}
+    store = I._store_with(spark, base, "buckets", restore=[("ingest", "pairs")], buckets=8)
+    files = store.table("ingest", "pairs").groupBy(F.col("_metadata.file_name").alias("f")).count().collect()
+    actual = {int(r.f.split("_")[-1].split(".")[0]): r["count"] for r in files}
+    assert actual == predicted
+    assert abs(sum(r.share for r in T.bucket_sizes(spark, base, 8).where(
+        "keyspace_name = 'archive' AND table_name = 'pairs'").collect()) - 1.0) < 1e-9

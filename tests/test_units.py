@@ -150,11 +150,15 @@ def test_scan_skips_markers_and_reads_gzip(spark, tmp_path):
         g.write(b"9 10\n11 12\n")
     got = scan_text_lines(spark, [str(root)], root=str(root)).collect()
     values = sorted((r.file_path, r.value) for r in got)
-    assert values == sorted([
-        ("/feed/dt=2026-01-01/batch-1/part-0.txt", v) for v in ("﻿1 2", "3 4", "5 6", "7 8")
-    ] + [("/feed/dt=2026-01-01/batch-1/part-1.txt.gz", v) for v in ("9 10", "11 12")]) or values == sorted([
-        ("/feed/dt=2026-01-01/batch-1/part-0.txt", v) for v in ("1 2", "3 4", "5 6", "7 8")
-    ] + [("/feed/dt=2026-01-01/batch-1/part-1.txt.gz", v) for v in ("9 10", "11 12")])
+    # LF, CRLF and CR all end a line, the byte-order mark is dropped, a last line without a
+    # terminator counts, gzip is read by name, and _SUCCESS and _temporary give nothing.
+    assert values == sorted(
+        [("/feed/dt=2026-01-01/batch-1/part-0.txt", v) for v in ("1 2", "3 4", "5 6", "7 8")]
+        + [("/feed/dt=2026-01-01/batch-1/part-1.txt.gz", v) for v in ("9 10", "11 12")]
+    )
+    one_file = scan_text_lines(spark, str(batch / "part-1.txt.gz"), root=str(root)).count()
+    as_list = scan_text_lines(spark, [str(batch / "part-0.txt"), str(batch / "part-1.txt.gz")], root=str(root))
+    assert one_file == 2 and as_list.count() == 6
     glob_rows = scan_text_lines(spark, [str(root / "*" / "*" / "*")], root=str(root)).count()
     assert glob_rows == 6
     assert os.path.exists(batch / "_SUCCESS")

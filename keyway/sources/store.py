@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from keyway.operators.conform import SchemaMismatch, conform_by_name
 from keyway.operators.keys import latest_per_key, require_non_null_key
-from keyway.session import remove_own_dir, work_dir
+from keyway.session import path_exists, remove_own_dir, work_dir
 from keyway.sources.catalog import SPARK_TYPES, TableSpec
 
 META_COLUMNS = (("write_ts", "BIGINT"), ("ttl", "INT"))
@@ -186,13 +186,31 @@ class KeyedStore:
         tables never hold a key twice and are read as stored.
         """
         spec = self.describe(keyspace, table)
-        stored = self.table(keyspace, table)
         if self.is_key_only(spec):
-            return stored
+            return self.table(keyspace, table)
+        stored = self.unbucketed(keyspace, table)
         values = [c for c in spec.column_names if c not in spec.key]
         cols = [*spec.column_names, *[c for c, _ in META_COLUMNS if c not in spec.column_names]]
         return latest_per_key(stored, list(spec.key), values=values).select(*cols)
 
+    def location(self, keyspace: str, table: str) -> str:
+        """Where the table's files live now (compaction moves them)."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(keyspace, table)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def unbucketed(self, keyspace: str, table: str) -> DataFrame:
+        """The table's files read without its bucket layout.
+
+        A bucketed scan hands each bucket to one task; a partition key holding a third of the
+        rows would then be read and aggregated by a single task. Read as plain files, the hot
+        bucket splits across tasks and aggregations combine it before their shuffle.
+        """
+        schema = self.table(keyspace, table).schema
+        where = self.location(keyspace, table)
+        if not path_exists(self.spark, where):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(where)
+
     def rows(self, keyspace: str, table: str) -> DataFrame:
         """The table's own columns as readers see them, without the stored write time and ttl."""
         spec = self.describe(keyspace, table)

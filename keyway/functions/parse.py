@@ -58,10 +58,10 @@ def tokens(value: Column) -> Column:
 def ascii_digits(token: Column) -> Column:
     """The token with every Unicode decimal digit replaced by its ASCII digit.
 
-    Tokens that already read as an ASCII integer skip the mapping.
+    ASCII tokens (as many bytes as characters) skip the mapping.
     """
     src, dst = unicode_digit_map()
-    return F.when(token.rlike(INT_PATTERN), token).otherwise(F.translate(token, src, dst))
+    return F.when(F.octet_length(token) == F.length(token), token).otherwise(F.translate(token, src, dst))
 
 
 def strict_ascii_int(token: Column) -> Column:

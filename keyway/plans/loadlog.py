@@ -60,11 +60,15 @@ def load_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     load_runs = _t(spark, base_dir, "load_runs")
     files = load_input_files(load_runs, _t(spark, base_dir, "landing_files")).select("load_id", "file_path")
     lines = read_lines(spark, base_dir).groupBy("file_path", "line_no").agg(F.min("value").alias("value"))
-    parsed = classify_lines(lines, keep=("file_path",)).select("file_path", "first", "second")
+    classified = classify_lines(lines, keep=("file_path",))
+    # Lines per (file, record), rejected lines under a null record: the join with the loads then
+    # runs on distinct records, not on every line once per attempt that read it.
+    per_record = classified.groupBy("file_path", "first", "second").agg(F.count(F.lit(1)).alias("n"))
     per_file = files.groupBy("load_id").agg(F.count(F.lit(1)).alias("files"))
-    per_line = files.join(parsed, "file_path").groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("first").alias("parsed"),
+    parsed_n = F.when(F.col("first").isNotNull(), F.col("n"))
+    per_line = files.join(per_record, "file_path").groupBy("load_id").agg(
+        F.sum("n").alias("lines"),
+        F.sum(parsed_n).alias("parsed"),
         F.count_distinct(F.when(F.col("first").isNotNull(), F.struct("first", "second"))).alias("distinct_pairs"),
     )
     duration = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)

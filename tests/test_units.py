@@ -202,3 +202,29 @@ def test_cli_requires_the_four_options():
     assert args.input == ["/a", "/b"] and args.bulk and args.keyspace == "ks"
     with pytest.raises(SystemExit):
         parse_args(["-i", "/a", "-k", "ks", "-t", "t"])
+
+
+def test_path_parts(spark):
+    from keyway.functions import paths as P
+
+    rows = [
+        ("/landing/amber/dt=2026-10-10/batch-7/part-0.txt",),
+        ("/landing/amber/dt=2026-10-10/batch-7/_SUCCESS",),
+        ("/landing/amber/dt=2026-10-10/batch-7/_temporary/0/part-9.txt",),
+        ("/landing/amber/dt=2026-10-10/batch-7/.part-0.txt.crc",),
+        ("part-0.txt",),
+        ("/landing/dune/dt=2026-13-40/b/part-1.txt",),
+        ("/landing/x/notdt=2026-10-10/b/p.txt",),
+    ]
+    df = spark.createDataFrame(rows, "p string").select(
+        P.file_name(F.col("p")).alias("name"),
+        P.parent_dir(F.col("p")).alias("dir"),
+        P.parent_dir_no_slash(F.col("p")).alias("dir0"),
+        P.is_data_path(F.col("p")).alias("data"),
+        P.date_in_path(F.col("p")).cast("string").alias("dt"),
+    )
+    got = [tuple(r) for r in df.collect()]
+    assert got[0] == ("part-0.txt", "/landing/amber/dt=2026-10-10/batch-7/", "/landing/amber/dt=2026-10-10/batch-7", True, "2026-10-10")
+    assert [g[3] for g in got] == [True, False, False, False, True, True, True]
+    assert got[4][:3] == ("part-0.txt", "", "")
+    assert got[5][4] is None and got[6][4] is None

@@ -80,3 +80,14 @@ def test_failed_bulk_load_keeps_staged_files(spark, tmp_path, monkeypatch):
     dirs = os.listdir(tmp_path / "stage" / "ingest")
     assert len(dirs) == 1 and dirs[0].startswith("pairs-")
     assert store.rows("ingest", "pairs").count() == 0
+
+
+def test_row_load_sets_bad_lines_aside(spark, tmp_path):
+    root = _landing(tmp_path)
+    store = _store(spark, "quarantine")
+    side = str(tmp_path / "side")
+    report = I.run_load(spark, [str(root)], "h", "ingest", "pairs", store=store, root=str(root), quarantine_dir=side)
+    assert report.status == 0 and report.quarantine_path == side
+    bad = sorted((r.value, r.reason) for r in spark.read.parquet(side).collect())
+    assert bad == [("", "too_few_fields"), ("1,2", "too_few_fields"), ("2147483648 1", "bad_field")]
+    assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == EXPECTED

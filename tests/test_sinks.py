@@ -183,3 +183,17 @@ def test_value_table_merges_append_and_resolve_on_read(spark):
     store.compact("ingest", "latest_by_first")
     assert sorted(map(tuple, store.table("ingest", "latest_by_first").select(
         "first", "second", "write_ts", "ttl").collect())) == want
+
+
+ODD_CASES = [
+    (I.upsert_pairs, I.PAIRS_AFTER_UPSERT_SQL),
+    (I.upsert_writes, I.MERGED_TABLES_SQL),
+    (I.rebuild_tables_from_load_log, I.REBUILT_TABLES_SQL),
+    (I.bulk_stage_and_load, I.PAIRS_AFTER_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_sink_on_odd_rows(spark, query, sql):
+    base = scale_dir("odd")
+    assert_same_rows(query(spark, base), duck(base), sql)

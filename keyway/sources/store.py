@@ -357,6 +357,16 @@ class KeyedStore:
         return WriteResult(f"{spec.keyspace}.{spec.table}", rows)
 
 
+def buckets_for(expected_bytes: int, target_file_bytes: int = 512 * 1024 * 1024) -> int:
+    """A bucket count (a power of two) that keeps each bucket file near ``target_file_bytes``.
+
+    Size it from the table as it will be after its largest loads; the bucket holding the hottest
+    partition key is larger by that key's share (see the ``bucket_sizes`` report).
+    """
+    need = max(1, -(-int(expected_bytes) // int(target_file_bytes)))
+    return 1 << (need - 1).bit_length()
+
+
 def create_keyed_table(
     spark: SparkSession,
     name: str,

@@ -228,3 +228,11 @@ def test_path_parts(spark):
     assert [g[3] for g in got] == [True, False, False, False, True, True, True]
     assert got[4][:3] == ("part-0.txt", "", "")
     assert got[5][4] is None and got[6][4] is None
+
+
+def test_bucket_count_from_size():
+    from keyway.sources.store import buckets_for
+
+    assert buckets_for(0) == 1 and buckets_for(1) == 1
+    assert buckets_for(512 * 1024**2) == 1 and buckets_for(512 * 1024**2 + 1) == 2
+    assert buckets_for(100 * 1024**4) == 262144

@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from keyway.functions import paths as P
 from keyway.operators.bulk import bulk_load
-from keyway.operators.conform import SchemaMismatch, conform_by_name
+from keyway.operators.conform import conform_by_name
 from keyway.operators.keys import cluster_by_key, dedup_primary_key
 from keyway.operators.parse import classify_lines, parse_pairs
 from keyway.operators.stamp import stamp_writes

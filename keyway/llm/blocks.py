@@ -23,8 +23,6 @@ _STEP = _U(0x9E3779B97F4A7C15)
 _STEP_BACK = _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
 _POWERS = [np.ones(1, _U), np.ones(1, _U)]
 
 

@@ -7,16 +7,29 @@ it anew when it is full, changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 
+# Chunks, their ids end to end, and how many each has.
+Encoded = tuple[list[str], np.ndarray, np.ndarray]
+
+
+def from_lists(chunks: list[str], found: list[list[int]]) -> Encoded:
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    return chunks, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
+
+
 class ChunkTable:
-    """Maps chunks to the ids that ``encode`` gives them; starts anew beyond ``limit`` chunks."""
+    """Maps chunks to the ids that ``encode`` gives them; starts anew beyond ``limit`` chunks.
+
+    ``encode`` may return the chunks in several groups, each in an order of its own.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Encoded]], limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -27,10 +40,7 @@ class ChunkTable:
         self.start = np.zeros(1 << 16, np.int64)
         self.count = np.zeros(1 << 16, np.int64)
 
-    def _add(self, chunks: list[str]) -> None:
-        found = self.encode(chunks)
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum()))
+    def _add(self, chunks: list[str], flat: np.ndarray, counts: np.ndarray) -> None:
         at, to = len(self.place), len(self.place) + len(chunks)
         while to > len(self.start):
             self.start, self.count = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.count))
@@ -52,8 +62,8 @@ class ChunkTable:
         if len(self.place) + len(distinct) > self.limit:
             self._clear()
         new = [c for c in distinct if c not in self.place]
-        if new:
-            self._add(new)
+        for group in self.encode(new) if new else ():
+            self._add(*group)
         place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
         at = place[coded.indices.to_numpy(zero_copy_only=False)] if len(chunks) else np.zeros(0, np.int64)
         counts = self.count[at]

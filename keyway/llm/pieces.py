@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from keyway.llm.blocks import split_blocks
-from keyway.llm.chunk_table import ChunkTable
+from keyway.llm.chunk_table import ChunkTable, Encoded, from_lists
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -40,9 +40,10 @@ class PieceEncoder:
         self.mark = self.model.piece_to_id(MARK)
         self.table = ChunkTable(self._encode)
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
+    def _encode(self, chunks: list[str]) -> Iterator[Encoded]:
         # The library puts a marker in front; a chunk that is nothing but this marker comes as "".
-        return [ids if c else [self.mark] for c, ids in zip(chunks, self.model.encode(chunks, num_threads=1))]
+        found = self.model.encode(chunks, num_threads=1)
+        yield from_lists(chunks, [ids if c else [self.mark] for c, ids in zip(chunks, found)])
 
     def encode(self, texts: pa.Array, end_id: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text's begin; null counts as empty."""

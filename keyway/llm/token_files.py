@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,15 +30,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from keyway.llm.blocks import split_blocks
-from keyway.llm.chunk_table import ChunkTable
+from keyway.llm.chunk_table import ChunkTable, Encoded, from_lists
 from keyway.llm.shared_files import map_file, replacing
 from keyway.session import fresh_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # A token never spans a Latin letter and a stop after it, so a space put between changes no id.
 _LETTER_STOP = "([A-Za-zÀ-ÖØ-öø-ɏ])([.,;:!?])"
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @dataclass(frozen=True)
@@ -49,22 +52,42 @@ class TokenFiles:
     parts: tuple[tuple[int, int, int], ...]
 
 
-@lru_cache(maxsize=1)
-def _table(tokenizer: str) -> ChunkTable:
-    """The tokenizer must drop white space and never join what it separates."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
-    return ChunkTable(lambda chunks: [e.ids for e in model.encode_batch_fast(chunks, add_special_tokens=False)])
+class WordEncoder:
+    """Encodes distinct words. The tokenizer must drop white space and never join what it separates.
+
+    For words of plain Latin letters its clean-up and splitting rules change nothing but case, so they
+    go to its merge rules directly, which takes less than half the time. If they would change the ids
+    of some probes, every word takes the whole way.
+    """
 
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.whole.encode_special_tokens = True
+        apart = [i for w in ("An", ",", "other", "word", ".") for i in self._ids(w)]
+        if self._ids("An, other  word.") != apart:
+            raise ValueError("this tokenizer does not encode words independently of the white space around them")
+        self.merges = Tokenizer(self.whole.model)
+        self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        probes = ["Other", "Été", "straße", "x", "UNDO", "señor"]
+        self.direct = all(self._ids(w) == self.merges.encode(w.lower(), add_special_tokens=False).ids for w in probes)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.whole.encode(text, add_special_tokens=False).ids
+
+    def __call__(self, words: list[str]) -> Iterator[Encoded]:
+        plain = [w for w in words if self.direct and _LATIN.fullmatch(w)]
+        if plain:
+            found = self.merges.encode([w.lower() for w in plain], is_pretokenized=True, add_special_tokens=False)
+            yield plain, np.array(found.ids, np.int32), np.bincount(found.word_ids, minlength=len(plain))
+        rest = [w for w in words if not (self.direct and _LATIN.fullmatch(w))]
+        if rest:
+            yield from_lists(rest, [e.ids for e in self.whole.encode_batch_fast(rest, add_special_tokens=False)])
 
-def _checked(tokenizer: str) -> int:
-    """The vocabulary size of a tokenizer for which chunks can be encoded one by one."""
-    model = Tokenizer.from_str(tokenizer)
-    whole = model.encode("An, other  word.", add_special_tokens=False).ids
-    if whole != [i for w in ("An", ",", "other", "word", ".") for i in model.encode(w, add_special_tokens=False).ids]:
-        raise ValueError("this tokenizer does not encode words independently of the white space around them")
-    return model.get_vocab_size()
+
+@lru_cache(maxsize=1)
+def _table(tokenizer: str) -> ChunkTable:
+    return ChunkTable(WordEncoder(tokenizer))
 
 
 def encode_words(texts: pa.Array, table: ChunkTable) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
-    width = 2 if max(_checked(tokenizer), end_id + 1) <= 1 << 16 else 4
+    width = 2 if max(WordEncoder(tokenizer).whole.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, table = TaskContext.get().partitionId(), _table(tokenizer)
@@ -90,7 +113,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         used, offsets, owners = 0, [np.zeros(1, np.int64)], []
         with replacing(f"{name}.tokens") as out:
             for batch in batches:
-                for part in split_blocks(batch):
+                for part in split_blocks(batch, size=1 << 23):
                     ids, first = encode_words(part.column("text"), table)
                     ids = np.insert(ids, first[1:], end_id)
                     ends = first[1:] + np.arange(1, len(first))

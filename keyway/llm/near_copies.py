@@ -179,39 +179,40 @@ def tile_links(prints: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return prints[np.array(a, np.int64)], prints[np.array(b, np.int64)]
 
 
-def near_copy_links(members: DataFrame, size: int, percent: int, tile_sets: int) -> DataFrame:
-    """Links between fingerprints of near copies. ``members`` has ``text``, ``print`` and ``family``."""
+def near_copy_links(members: DataFrame, size: int, percent: int, tile_shingles: int) -> DataFrame:
+    """Links between fingerprints of near copies.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in split_blocks(batch):
-                hashes = list(shingle_sets(part.column("text"), size))
-                # Of two rows with one id, only the text that was asked for goes on.
-                keep = [i for i, p in enumerate(part.column("print").to_pylist()) if len(hashes[i]) and fingerprint(hashes[i]) == p]
-                n = pa.array([len(hashes[i]) for i in keep], pa.int64())
-                packed = pa.array([hashes[i].tobytes() for i in keep], pa.binary())
-                chosen = part.take(pa.array(keep, pa.int64()))
-                yield pa.RecordBatch.from_arrays([chosen.column("family"), chosen.column("print"), n, packed], ["family", "print", "n", "hashes"])
+    ``members`` has ``text``, ``n_shingles``, ``print`` and ``family``. A family of up to
+    ``tile_shingles`` shingles is one tile. A larger one is cut by size, so that only texts similar in
+    size meet, and a large band of sizes further into blocks, of which every two meet in one tile.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        prints, packed = table.column("print").to_numpy(), table.column("hashes").to_pylist()
-        a, b = tile_links(prints, [np.frombuffer(x, np.uint64) for x in packed], percent)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    found = members.select("family", "print", "text").mapInArrow(sets, "family long, print long, n long, hashes binary")
-    # Near copies differ in size by less than one band, so each set goes to its band and the next.
-    band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent)) + 1e-9)
-    found = found.withColumn("band", F.explode(F.array(band, band + 1)))
-    # Bands beyond the size of a tile are cut in blocks, and every two blocks meet in one tile.
-    bands = members.groupBy("family").count().select("family", F.ceil(F.col("count") / tile_sets).alias("blocks"))
-    found = found.join(bands, "family").withColumn("own", F.pmod("print", "blocks"))
+        prints, sets = [], []
+        for batch in batches:
+            for part in split_blocks(batch):
+                for wanted, hashes in zip(part.column("print").to_pylist(), shingle_sets(part.column("text"), size)):
+                    # Of two rows with one id, only the text that was asked for counts.
+                    if len(hashes) and fingerprint(hashes) == wanted:
+                        prints.append(wanted)
+                        sets.append(hashes)
+        if sets:
+            a, b = tile_links(np.array(prints, np.int64), sets, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    volume = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias("blocks"))
+    # Near copies differ in size by less than one band, so each goes to its own band and to the next.
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)) + 1e-9)
+    found = members.join(volume, "family").withColumn(
+        "band", F.explode(F.when(F.col("blocks") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long"))))
+    )
+    own = F.pmod("print", "blocks")
     found = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = [F.col("family"), F.col("band"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")]
-    return found.select(*tile, "print", "hashes").groupBy("family", "band", "x", "y").applyInArrow(compare, "a long, b long")
+    tile = [F.col("family"), F.col("band"), F.least(own, "other").alias("x"), F.greatest(own, "other").alias("y")]
+    return found.select(*tile, "print", "text").groupBy("family", "band", "x", "y").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tile_sets: int = 4096) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tile_shingles: int = 4_000_000) -> DataFrame:
     """Groups documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
     ``docs`` has an integer ``doc_id`` and ``text``; other columns are ignored. A shingle is a run of
@@ -228,10 +229,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tile_sets
     roots = connected(family_links(docs, size, percent, rarity_table(scanned)))
     families = roots.union(roots.select("root", "root").distinct()).toDF("print", "family")
     # One document stands for all that have the same set.
-    wanted = sets.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    wanted = sets.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     wanted = wanted.join(families, "print")
     members = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-    links = connected(near_copy_links(members, size, percent, tile_sets))
+    links = connected(near_copy_links(members, size, percent, tile_shingles))
     grouped = sets.join(links.toDF("print", "root"), "print", "left")
     grouped = grouped.select("doc_id", "n_shingles", F.coalesce("root", "print").alias("root"))
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))

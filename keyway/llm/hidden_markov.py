@@ -147,7 +147,7 @@ def train(docs: DataFrame, states: int = 8, rounds: int = 2, sample_docs: int =
     """Baum-Welch rounds over every text of ``docs``; each task adds up its counts before sending them."""
     total = docs.count()
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample_docs / max(total, 1)))
-    sample = [r[0] or "" for r in docs.where(spot).select(F.substring("text", 1, 20_000)).collect()]
+    sample = [r["text"] or "" for r in docs.where(spot).select("text").collect()]
     model = first_model(sorted(sample), states, sample_rounds)
     for _ in range(rounds if total else 0):
         shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -26,7 +26,7 @@ _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _POWERS = [np.ones(1, _U), np.ones(1, _U)]
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the step and of its inverse, kept for the next block."""
     if len(_POWERS[0]) < n:
         size = max(n, BLOCK_BYTES + 1)
@@ -99,7 +99,7 @@ def find_words(column: pa.Array) -> Words:
     ends = word
     ends[:-1] &= ~ends[1:] | edge[1:n]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, back = _powers(n + 1)
+    up, back = powers(n + 1)
     total = np.zeros(n + 1, _U)
     np.cumsum(_BYTE[data] * up[:n], out=total[1:])
     hashes = mix((total[end] - total[start]) * back[start] + (end - start).astype(_U))

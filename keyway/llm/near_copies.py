@@ -84,12 +84,29 @@ def rarity_table(scanned: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(steps for _, steps in rows), np.uint8)
 
 
+def chains(
+    keys: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Puts entries with one key in order of size and cuts them where sizes are too far apart.
+
+    An entry stands for texts of ``low`` to ``high`` shingles. No text before a cut can be a near copy
+    of one after it. Returns the order, where each chain begins in it, the largest size up to each
+    entry of its chain, and the entries that continue a chain.
+    """
+    order = np.lexsort((low, keys))
+    keys, low, high = keys[order], low[order], high[order]
+    group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    most = np.maximum.accumulate((group << 32) + high) - (group << 32) if len(keys) else high
+    near = (group[1:] == group[:-1]) & (100 * most[:-1] >= percent * low[1:])
+    return order, np.flatnonzero(np.concatenate([[True], ~near])[: len(keys)]), most, np.flatnonzero(near) + 1
+
+
 def family_links(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -> DataFrame:
     """Links ``a``-``b`` between fingerprints whose sets share one of their rarest shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps, keys, owners, prints = shared.value, [], [], []
+        steps, keys, needs, prints, sizes = shared.value, [], [], [], []
         for batch in batches:
             for part in split_blocks(batch):
                 for hashes in shingle_sets(part.column("text"), size):
@@ -100,45 +117,47 @@ def family_links(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -
                     order = (order << np.uint64(56)) | (mix(hashes) >> np.uint64(8))
                     need = len(hashes) - (percent * len(hashes) + 99) // 100 + 1
                     keys.append(np.partition(order, need - 1)[:need])
-                    owners.append(need)
+                    needs.append(need)
                     prints.append(fingerprint(hashes))
+                    sizes.append(len(hashes))
         if prints:
-            yield from merged(np.concatenate(keys).view(np.int64), np.repeat(np.array(prints, np.int64), owners))
+            sizes = np.repeat(np.array(sizes, np.int64), needs)
+            yield from merged(np.concatenate(keys).view(np.int64), np.repeat(np.array(prints, np.int64), needs), sizes)
 
-    def merged(keys: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One row per shingle, and a link from every print to the root of its local family."""
+    def merged(keys: np.ndarray, prints: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One row per shingle and chain of sizes, and a link from every print to its local root."""
         nodes, at = np.unique(prints, return_inverse=True)
-        order = np.argsort(keys, kind="stable")
-        keys, at = keys[order], at[order]
-        same = np.flatnonzero(keys[1:] == keys[:-1])
-        root = local_roots(len(nodes), at[same], at[same + 1])
-        distinct = np.concatenate([[True], keys[1:] != keys[:-1]])
+        order, begin, most, linked = chains(keys, sizes, sizes, percent)
+        keys, at, sizes = keys[order], at[order], sizes[order]
+        root = local_roots(len(nodes), at[linked], at[linked - 1])
         inner = np.flatnonzero(root != np.arange(len(nodes)))
-        key = np.concatenate([keys[distinct], nodes[inner]])
-        a = np.concatenate([nodes[root[at[distinct]]], nodes[inner]])
-        b = pa.array(np.concatenate([np.zeros(distinct.sum(), np.int64), nodes[root[inner]]]), mask=np.arange(len(key)) < distinct.sum())
+        span = sizes[begin] << 32 | most[np.append(begin[1:], len(keys)) - 1]
+        link = np.arange(len(begin) + len(inner)) >= len(begin)
+        key = np.concatenate([keys[begin], nodes[inner]])
+        a = np.concatenate([nodes[root[at[begin]]], nodes[inner]])
+        b = pa.array(np.concatenate([np.zeros(len(begin), np.int64), nodes[root[inner]]]), mask=~link)
+        sizes = pa.array(np.concatenate([span, np.zeros(len(inner), np.int64)]), mask=link)
         for k in range(0, len(key), 1 << 16):
             part = slice(k, k + (1 << 16))
-            yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(a[part]), b[part]], ["key", "a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(a[part]), b[part], sizes[part]], ["key", "a", "b", "sizes"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, prints = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        keys, prints, sizes = ([np.zeros(0, np.int64)] for _ in range(3))
         for batch in batches:
             link = batch.column("b").is_valid()
             yield batch.filter(link).select(["a", "b"])
             rest = batch.filter(pc.invert(link))
-            keys.append(rest.column("key").to_numpy())
-            prints.append(rest.column("a").to_numpy())
+            for values, name in ((keys, "key"), (prints, "a"), (sizes, "sizes")):
+                values.append(rest.column(name).to_numpy(zero_copy_only=False).astype(np.int64))
         nodes, at = np.unique(np.concatenate(prints), return_inverse=True)
-        keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        keys, at = keys[order], at[order]
-        same = np.flatnonzero(keys[1:] == keys[:-1])
-        root = local_roots(len(nodes), at[same], at[same + 1])
+        keys, sizes = np.concatenate(keys), np.concatenate(sizes)
+        order, _, _, linked = chains(keys, sizes >> 32, sizes & 0xFFFFFFFF, percent)
+        at = at[order]
+        root = local_roots(len(nodes), at[linked], at[linked - 1])
         inner = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.RecordBatch.from_arrays([pa.array(nodes[inner]), pa.array(nodes[root[inner]])], ["a", "b"])
 
-    rows = docs.select("text").mapInArrow(rarest, "key long, a long, b long")
+    rows = docs.select("text").mapInArrow(rarest, "key long, a long, b long, sizes long")
     return rows.repartition("key").mapInArrow(join, "a long, b long")
 
 
@@ -179,10 +198,10 @@ def tile_links(prints: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return prints[np.array(a, np.int64)], prints[np.array(b, np.int64)]
 
 
-def near_copy_links(members: DataFrame, size: int, percent: int, tile_shingles: int) -> DataFrame:
+def near_copy_links(docs: DataFrame, wanted: DataFrame, size: int, percent: int, tile_shingles: int) -> DataFrame:
     """Links between fingerprints of near copies.
 
-    ``members`` has ``text``, ``n_shingles``, ``print`` and ``family``. A family of up to
+    ``wanted`` names one document per set: ``doc_id, n_shingles, print, family``. A family of up to
     ``tile_shingles`` shingles is one tile. A larger one is cut by size, so that only texts similar in
     size meet, and a large band of sizes further into blocks, of which every two meet in one tile.
     """
@@ -200,16 +219,17 @@ def near_copy_links(members: DataFrame, size: int, percent: int, tile_shingles:
             a, b = tile_links(np.array(prints, np.int64), sets, percent)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    volume = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias("blocks"))
+    volume = wanted.groupBy("family").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias("blocks"))
     # Near copies differ in size by less than one band, so each goes to its own band and to the next.
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)) + 1e-9)
-    found = members.join(volume, "family").withColumn(
+    found = wanted.join(volume, "family").withColumn(
         "band", F.explode(F.when(F.col("blocks") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long"))))
     )
     own = F.pmod("print", "blocks")
     found = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = [F.col("family"), F.col("band"), F.least(own, "other").alias("x"), F.greatest(own, "other").alias("y")]
-    return found.select(*tile, "print", "text").groupBy("family", "band", "x", "y").applyInArrow(compare, "a long, b long")
+    found = docs.join(found.select("doc_id", *tile, "print"), "doc_id").drop("doc_id")
+    return found.groupBy("family", "band", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tile_shingles: int = 4_000_000) -> DataFrame:
@@ -231,8 +251,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tile_shin
     # One document stands for all that have the same set.
     wanted = sets.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     wanted = wanted.join(families, "print")
-    members = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-    links = connected(near_copy_links(members, size, percent, tile_shingles))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    links = connected(near_copy_links(texts, wanted, size, percent, tile_shingles))
     grouped = sets.join(links.toDF("print", "root"), "print", "left")
     grouped = grouped.select("doc_id", "n_shingles", F.coalesce("root", "print").alias("root"))
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))

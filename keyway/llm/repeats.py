@@ -6,10 +6,10 @@ suffixes of a corpus takes many times its size, so only a sample of positions is
 1. Sample: of the grams that begin in a string of ``length`` bytes, the one with the smallest hash is
    its anchor. Equal strings have their anchor at the same offset, which is what a difference cover is
    used for, with far fewer positions.
-2. Names: positions with one anchor are taken in steps of ``STEP``. The string that covers a whole
-   step is named by a 64-bit fingerprint; equal names settle all positions of the step at once.
+2. Names: positions with one anchor are taken in steps of 64. The string that covers a whole step is
+   named by a 64-bit fingerprint; equal names settle all positions of the step at once.
 3. Rest: where only the part common to all strings of a step is repeated, at the ends of a repeated
-   passage, the strings are named one by one.
+   passage, steps of 8 and then single positions are named in the same way.
 
 Tables of fixed size say which names are worth looking at; a wrong yes costs a row, never a result.
 """
@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 from keyway.llm.blocks import mix, powers, split_blocks, utf8
 from keyway.session import fresh_dir
 
-STEP = 32
+STEPS = (64, 8, 1)
 _SIEVE_BITS, _SLICES = 25, 16
 _BYTE = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -49,8 +51,8 @@ class Anchors:
             return
         # The place in the low bits makes the leftmost of equal hashes the smallest.
         bits = np.uint64(n.bit_length())
-        names = self.name(np.arange(n - gram + 1), np.arange(gram, n + 1))
-        keys = (names >> bits << bits) | np.arange(len(names), dtype=np.uint64)
+        keys = (self.total[gram:] - self.total[:-gram]) * self.back[: n - gram + 1]
+        keys = (keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64)
         wide = length - gram + 1
         padded = np.full(-(-len(keys) // wide) * wide + wide, np.uint64(2**64 - 1))
         padded[: len(keys)] = keys
@@ -63,47 +65,39 @@ class Anchors:
         runs = np.flatnonzero(new)
         self.at, self.first, self.text = anchor[runs], start[runs], owner[runs]
         self.last = start[np.append(runs[1:], len(start)) - 1]
-        self.gram = names[self.at]
+        self.gram = self.name(self.at, self.at + gram)
 
     def name(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Fingerprints of the byte ranges."""
         return mix((self.total[end] - self.total[start]) * self.back[start] + (end - start).astype(np.uint64))
 
-    def steps(self, chosen: np.ndarray, length: int) -> dict[str, np.ndarray]:
-        """The chosen runs cut at multiples of ``STEP`` bytes before their anchor.
+    def steps(self, runs: np.ndarray, length: int, size: int) -> dict[str, np.ndarray]:
+        """The given runs cut at multiples of ``size`` bytes before their anchor; see ``narrower``."""
+        whole = {"at": self.at, "first": self.first, "last": self.last, "text": self.text}
+        return self.narrower({k: v[runs] for k, v in whole.items()}, length, size)
+
+    def narrower(self, ranges: dict[str, np.ndarray], length: int, size: int) -> dict[str, np.ndarray]:
+        """Ranges of positions cut into steps of ``size``.
 
         ``whole`` names the string that covers all strings of a step (0 if it leaves the text), ``part``
         the string they have in common. Both depend on the step's distance from the anchor, so one place
         never meets itself.
         """
-        low, high = (self.at - self.last)[chosen] // STEP, (self.at - self.first)[chosen] // STEP
+        low, high = (ranges["at"] - ranges["last"]) // size, (ranges["at"] - ranges["first"]) // size
         count = high - low + 1
-        run = np.repeat(chosen, count)
         step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
-        near, far = self.at[run] - STEP * step, self.at[run] - STEP * step - STEP + 1
-        inside = (far >= self.offsets[self.text[run]]) & (near + length <= self.offsets[self.text[run] + 1])
-        salt = mix(step.astype(np.uint64) + np.uint64(1))
-        whole = np.where(inside, self.name(np.where(inside, far, 0), np.where(inside, near + length, 0)) ^ salt, np.uint64(0))
-        return {
-            "whole": whole,
-            "part": self.name(near, far + length) ^ salt,
-            "first": np.maximum(self.first[run], far),
-            "last": np.minimum(self.last[run], near),
-            "text": self.text[run],
-        }
-
-
-def _scan(docs: DataFrame, length: int, rows: Callable[[Anchors, np.ndarray], dict[str, np.ndarray]], schema: str) -> DataFrame:
-    """Rows made from the anchors of all texts; ``owner`` is a text's hash."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in split_blocks(batch):
-                anchors = Anchors(part.column("text"), length)
-                if len(anchors.at):
-                    found = rows(anchors, part.column("owner").to_numpy())
-                    yield pa.RecordBatch.from_pydict({k: pa.array(v.astype(np.int64)) for k, v in found.items()})
-
+        at, first, last, text = (np.repeat(ranges[k], count) for k in ("at", "first", "last", "text"))
+        near, far = at - size * step, at - size * step - size + 1
+        inside = (far >= self.offsets[text]) & (near + length <= self.offsets[text + 1])
+        salt = mix(step.astype(np.uint64) + np.uint64(size << 32))
+        whole = self.name(np.where(inside, far, 0), np.where(inside, near + length, 0)) ^ salt
+        part = self.name(near, far + length) ^ salt
+        first, last = np.maximum(first, far), np.minimum(last, near)
+        return {"whole": np.where(inside, whole, np.uint64(0)), "part": part, "at": at, "first": first, "last": last, "text": text}
+
+
+def _scan(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Rows made from all texts; ``owner`` is a text's hash."""
     return docs.select("text", F.xxhash64("text").alias("owner")).mapInArrow(run, schema)
 
 
@@ -134,46 +128,113 @@ def _place(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
 
 
+def _rows(columns: dict[str, np.ndarray], masks: dict[str, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+    """The columns as BIGINT in batches of bounded size; a mask marks nulls."""
+    masks = masks or {}
+    arrays = [pa.array(v.astype(np.int64), mask=masks.get(k)) for k, v in columns.items()]
+    for at in range(0, len(arrays[0]), 1 << 16):
+        yield pa.RecordBatch.from_arrays([a.slice(at, 1 << 16) for a in arrays], list(columns))
+
+
+def _settle(docs: DataFrame, length: int, size: int, wanted: Callable[[Anchors], dict[str, np.ndarray]]) -> DataFrame:
+    """Names the wanted steps and finds the repeated ones.
+
+    Returns two kinds of rows: ``owner, first, last`` of settled steps, and ``part, times`` for the
+    common part of every step, with ``open`` = 1 where the step is not settled. Names met twice in a
+    task are settled there, and only one of them goes on to meet those of other tasks, so a passage
+    that a third of all texts share sends one row per task.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[np.ndarray]] = {k: [] for k in ("whole", "part", "owner", "first", "last")}
+        for batch in batches:
+            for part in split_blocks(batch):
+                anchors = Anchors(part.column("text"), length)
+                if not len(anchors.at):
+                    continue
+                steps = wanted(anchors)
+                begin = anchors.offsets[steps["text"]]
+                steps |= {"owner": part.column("owner").to_numpy()[steps["text"]]}
+                steps |= {"first": steps["first"] - begin, "last": steps["last"] - begin}
+                for k, values in found.items():
+                    values.append(steps[k])
+        if not found["whole"]:
+            return
+        rows = {k: np.concatenate(v) for k, v in found.items()}
+        # A step whose covering string would leave its text has no name; it gets one of its own.
+        rows["whole"] = np.where(rows["whole"] == 0, mix(rows["owner"].view(np.uint64) ^ mix(rows["first"].astype(np.uint64))), rows["whole"])
+        _, place, at, times = np.unique(rows["whole"], return_index=True, return_inverse=True, return_counts=True)
+        twice = times[at] > 1
+        yield from _rows({k: v[twice] for k, v in rows.items()} | {"times": np.zeros(twice.sum())})
+        yield from _rows({k: v[place] for k, v in rows.items()} | {"times": times})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            done = pc.equal(batch.column("times"), 0)
+            yield from out(batch.filter(done), np.ones(pc.sum(done).as_py() or 0, bool), False)
+            rest.append(batch.filter(pc.invert(done)))
+        if rest:
+            table = pa.Table.from_batches(rest).combine_chunks()
+            _, at = np.unique(table.column("whole").to_numpy(), return_inverse=True)
+            total = np.bincount(at, table.column("times").to_numpy())[at] if len(at) else at
+            yield from out(table, total > 1, True)
+
+    def out(rows: pa.RecordBatch | pa.Table, settled: np.ndarray, parts: bool) -> Iterator[pa.RecordBatch]:
+        get = lambda name: rows.column(name).to_numpy()
+        n = int(settled.sum())
+        if n:
+            chosen = {k: get(k)[settled] for k in ("owner", "first", "last")}
+            none = np.zeros(n, np.int64)
+            yield from _rows(chosen | {"part": none, "times": none, "open": none}, {"part": none == 0})
+        if parts and len(settled) and size > 1:
+            none = np.zeros(len(settled), np.int64)
+            chosen = {"owner": none, "first": none, "last": none, "part": get("part"), "times": get("times"), "open": ~settled}
+            yield from _rows(chosen, {"owner": none == 0})
+
+    columns = "owner long, first long, last long, part long, times long"
+    named = _scan(docs, name, "whole long, part long, owner long, first long, last long, times long")
+    path = fresh_dir(docs.sparkSession, "steps")
+    # Settled rows only pass through; they are dealt by their owner.
+    key = F.when(F.col("times") > 0, F.col("whole")).otherwise(F.xxhash64("owner", "first"))
+    named.repartition(key).mapInArrow(meet, f"{columns}, open long").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """Ranges ``first`` to ``last`` of places in a text (``owner``, its hash) where repeated strings start."""
     context = docs.sparkSession.sparkContext
-    grams = _scan(docs, length, lambda a, owner: {"gram": a.gram}, "gram long")
-    common = context.broadcast(sieve(grams.groupBy("gram").count().where("count > 1").select("gram")))
 
-    def steps(a: Anchors, owner: np.ndarray) -> dict[str, np.ndarray]:
-        found = a.steps(np.flatnonzero(common.value[_place(a.gram)]), length)
-        text = found.pop("text")
-        begin = a.offsets[text]
-        return found | {"owner": owner[text], "first": found["first"] - begin, "last": found["last"] - begin}
-
-    # Copies of a text make equal rows, which are added up before they are shuffled.
-    names = ["whole", "part", "owner", "first", "last"]
-    path = fresh_dir(docs.sparkSession, "steps")
-    found = _scan(docs, length, steps, ", ".join(f"{n} long" for n in ("whole", "part", "first", "last", "owner")))
-    found.groupBy(*names).agg(F.count("*").alias("n")).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    twice = found.where("whole <> 0").groupBy("whole").agg(F.sum("n").alias("times")).where("times > 1").select("whole")
-    settled = found.join(twice, "whole", "left_semi").select("owner", "first", "last")
-    # Steps that are not settled may still hold repeated strings if their common part is repeated.
-    parts = found.groupBy("part").agg(F.sum("n").alias("times")).where("times > 1").select("part")
-    open_ = found.join(twice, "whole", "left_anti").select("part").distinct().join(parts, "part", "left_semi")
-    unsettled = context.broadcast(sieve(open_))
-
-    def singles(a: Anchors, owner: np.ndarray) -> dict[str, np.ndarray]:
-        found = a.steps(np.flatnonzero(common.value[_place(a.gram)]), length)
-        look = unsettled.value[_place(found["part"])]
-        first, last, text = (found[k][look] for k in ("first", "last", "text"))
-        count = last - first + 1
-        start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-        text = np.repeat(text, count)
-        return {"name": a.name(start, start + length), "owner": owner[text], "first": start - a.offsets[text]}
-
-    path = fresh_dir(docs.sparkSession, "singles")
-    single = _scan(docs, length, singles, "name long, owner long, first long")
-    single.groupBy("name", "owner", "first").agg(F.count("*").alias("n")).write.parquet(path)
-    single = docs.sparkSession.read.parquet(path)
-    twice = single.groupBy("name").agg(F.sum("n").alias("times")).where("times > 1").select("name")
-    return settled.union(single.join(twice, "name", "left_semi").select("owner", "first", F.col("first").alias("last")))
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for part in split_blocks(batch):
+                anchors = Anchors(part.column("text"), length)
+                if len(anchors.at):
+                    found.append(anchors.gram)
+        gram, times = np.unique(np.concatenate(found), return_counts=True)
+        yield from _rows({"gram": gram, "times": times})
+
+    counted = _scan(docs, grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    tables = [context.broadcast(sieve(counted.where("times > 1").select("gram")))]
+    found = []
+    for level, size in enumerate(STEPS):
+
+        def wanted(anchors: Anchors, level: int = level) -> dict[str, np.ndarray]:
+            """Steps of this level inside steps of the levels before that are still open."""
+            runs = np.flatnonzero(tables[0].value[_place(anchors.gram)])
+            steps = anchors.steps(runs, length, STEPS[0])
+            for above in range(1, level + 1):
+                look = tables[above].value[_place(steps["part"])]
+                steps = anchors.narrower({k: v[look] for k, v in steps.items()}, length, STEPS[above])
+            return steps
+
+        rows = _settle(docs, length, size, wanted)
+        found.append(rows.where("owner is not null").select("owner", "first", "last"))
+        if size > 1:
+            parts = rows.where("part is not null").groupBy("part").agg(F.sum("times").alias("times"), F.max("open").alias("open"))
+            tables.append(context.broadcast(sieve(parts.where("times > 1 and open = 1").select("part"))))
+    return reduce(DataFrame.unionAll, found)
 
 
 def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -182,10 +243,10 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     ``removed`` lists the maximal runs of removed bytes as ``struct(start, end)``. Strings are judged on
     the input, within a text and across texts, and never across the end of a text. Null texts count as
     empty; texts shorter than ``length`` are never touched; repeated rows are copies of each other.
-    Columns of ``docs`` that have the new names already are replaced. ``length`` must exceed ``STEP``.
+    Columns of ``docs`` that have the new names already are replaced. ``length`` must exceed the widest step.
     """
-    if length <= STEP:
-        raise ValueError(f"repeated strings must be longer than {STEP} bytes")
+    if length <= STEPS[0]:
+        raise ValueError(f"repeated strings must be longer than {STEPS[0]} bytes")
     docs = docs.drop("kept", "removed")
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     starts = repeated_starts(texts, length).groupBy("owner").agg(F.collect_set(F.struct("first", "last")).alias("_starts"))

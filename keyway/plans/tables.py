@@ -84,7 +84,12 @@ def bucket_sizes(spark: SparkSession, base_dir: str, buckets: int = 16) -> DataF
     1; sizing buckets by the largest one keeps every writer and bucketed scan within memory.
     """
     rows = read_table(spark, base_dir, "table_rows")
-    per_bucket = rows.groupBy("keyspace_name", "table_name", bucket_of(["first"], buckets).alias("bucket")).agg(
+    # A BIGINT hashes unlike the INT of the same value, so the key takes the type its table has.
+    wide = read_table(spark, base_dir, "target_columns").where("column_name = 'first' AND column_type = 'bigint'")
+    wide = wide.select("keyspace_name", "table_name", F.lit(True).alias("wide")).distinct()
+    typed = rows.join(wide, ["keyspace_name", "table_name"], "left").withColumn("long", F.col("first").cast("bigint"))
+    bucket = F.when(F.col("wide"), bucket_of(["long"], buckets)).otherwise(bucket_of(["first"], buckets))
+    per_bucket = typed.groupBy("keyspace_name", "table_name", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     totals = rows.groupBy("keyspace_name", "table_name").agg(F.count(F.lit(1)).alias("total"))

@@ -82,6 +82,34 @@ def merge_latest_writes(spark: SparkSession, base_dir: str) -> DataFrame:
 LATEST_PER_FIRST_SQL = _SINGLE_KEY_WRITES_CTE + """
 SELECT "first", "second", write_ts, ttl FROM ranked WHERE rn = 1"""
 
+
+def merge_latest_bulk_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The single-key table after all its writes, with the stamps of bulk loads repaired first.
+
+    Bulk loads stamp milliseconds. Taken as microseconds these are decades old and always lose; as
+    what they are, a newer bulk write wins.
+    """
+    row_writes, load_runs, table_rows = _inputs(spark, base_dir)
+    bulk = load_runs.select("load_id", (F.col("mode") == "bulk").alias("bulk"))
+    writes = applicable_writes(row_writes, load_runs, *LATEST).join(bulk, "load_id", "left")
+    micros = F.when(F.col("bulk"), F.col("write_ts") * 1000).otherwise(F.col("write_ts"))
+    writes = writes.withColumn("write_ts", micros).select("load_id", *WRITE_COLUMNS)
+    return latest_per_key(writes.unionByName(stored_rows(table_rows, *LATEST)), ["first"])
+
+
+LATEST_PER_FIRST_IN_MICROS_SQL = """
+WITH writes AS (
+  SELECT w."first", w."second", CASE WHEN r.mode = 'bulk' THEN w.write_ts * 1000 ELSE w.write_ts END AS write_ts, w.ttl
+  FROM row_writes w JOIN load_runs r ON r.load_id = w.load_id
+  WHERE w."first" IS NOT NULL AND w."second" IS NOT NULL
+    AND r.keyspace_name = 'ingest' AND r.table_name = 'latest_by_first'
+  UNION ALL
+  SELECT "first", "second", write_ts, ttl FROM table_rows
+  WHERE keyspace_name = 'ingest' AND table_name = 'latest_by_first'
+)
+SELECT "first", "second", write_ts, ttl FROM writes
+QUALIFY row_number() OVER (PARTITION BY "first" ORDER BY write_ts DESC, "second" DESC, ttl DESC NULLS LAST) = 1"""
+
 # The past time a table is reconstructed at: 2026-11-15T00:00:00Z in microseconds.
 AS_OF_MICROS = 1794700800000000
 

@@ -63,6 +63,10 @@ def _quote(ident: str) -> str:
     return "`" + ident.replace("`", "``") + "`"
 
 
+# Parts that the rows of one partition key are dealt into when they are inserted.
+SALTS = 64
+
+
 @dataclass
 class WriteResult:
     """What a write did: rows appended or rows in the rewritten table."""
@@ -80,14 +84,11 @@ class KeyedStore:
         root: str | None = None,
         namespace: str = "",
         buckets: int = 16,
-        broadcast_rows: int = 4_000_000,
     ):
         self.spark = spark
         self.root = (root or f"{work_dir(spark)}/store").rstrip("/")
         self.namespace = namespace
         self.buckets = int(buckets)
-        # Most incoming keys an upsert broadcasts (two INTs each, about 64 MB in a hash relation).
-        self.broadcast_rows = int(broadcast_rows)
 
     # names -------------------------------------------------------------------------------
     def database(self, keyspace: str) -> str:
@@ -227,9 +228,12 @@ class KeyedStore:
         return require_non_null_key(fitted, spec.key)
 
     def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = False) -> None:
-        # One task per bucket writes one file per bucket for this insert.
+        # A bucket may take files from many tasks, so the rest of the key splits a hot partition key
+        # and Spark chooses as many tasks as the data needs; compaction leaves one file per bucket.
         ident = self.ident(spec.keyspace, spec.table)
-        laid_out = df.repartition(self.buckets, *spec.partition_key)
+        rest = [c for c in spec.column_names if c not in spec.partition_key]
+        salt = [F.pmod(F.hash(*rest), F.lit(SALTS))] if rest else []
+        laid_out = df.repartition(*spec.partition_key, *salt)
         laid_out.write.insertInto(ident, overwrite=overwrite)
         for session in {id(self.spark): self.spark, id(df.sparkSession): df.sparkSession}.values():
             session.catalog.refreshTable(ident)
@@ -247,38 +251,32 @@ class KeyedStore:
     def _append_new_keys(self, spec: TableSpec, records: DataFrame) -> WriteResult:
         """Appends keys the table lacks, so a replay appends nothing.
 
-        Records are deduplicated (combinable, map-side) and staged, which fixes their count. The
-        table is then probed only for those keys: while the staged keys fit
-        ``broadcast_rows`` they are broadcast and the table is scanned in place, with no shuffle
-        of the table and no hot-key reducer; beyond that bound both sides are shuffled on the key.
+        Records are deduplicated (combinable, map-side) and staged, which fixes their size. The
+        table is then probed only for those keys (see :meth:`unseen_rows`).
         """
         key = list(spec.key)
         fitted = self._fit(spec, records)
         path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
         fitted.dropDuplicates(key).write.parquet(path)
         incoming = self.spark.read.parquet(path)
-        n = incoming.count()
-        if n == 0:
+        if incoming.isEmpty():
             remove_own_dir(self.spark, path)
             return WriteResult(f"{spec.keyspace}.{spec.table}", 0)
-        new = self.unseen_rows(spec, incoming, n).select(*fitted.columns)
+        new = self.unseen_rows(spec, incoming).select(*fitted.columns)
         result = self._write_direct(spec, new, overwrite=False)
         remove_own_dir(self.spark, path)
         return result
 
-    def unseen_rows(self, spec: TableSpec, incoming: DataFrame, n: int) -> DataFrame:
-        """Rows of ``incoming`` (``n`` rows, one per key) whose key the table does not hold.
+    def unseen_rows(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
+        """Rows of ``incoming`` (staged, one per key) whose key the table does not hold.
 
-        Up to ``broadcast_rows`` incoming keys are broadcast: the table is scanned in place and
-        probed, then the few matches are broadcast back for the anti-join. Beyond the bound both
-        joins are shuffled on the full key.
+        The table is probed for the incoming keys, and the matches are taken from the batch. Spark
+        broadcasts the keys and the matches while their measured size allows, so a small batch
+        leaves the table in place; beyond that both sides are shuffled on the full key.
         """
         key = list(spec.key)
-        small = n <= self.broadcast_rows
-        keys = incoming.select(*key)
-        existing = self.table(spec.keyspace, spec.table).select(*key)
-        hits = existing.join(F.broadcast(keys) if small else keys, key, "left_semi")
-        return incoming.join(F.broadcast(hits) if small else hits, key, "left_anti")
+        hits = self.table(spec.keyspace, spec.table).select(*key).join(incoming.select(*key), key, "left_semi")
+        return incoming.join(hits, key, "left_anti")
 
     def merge(self, keyspace: str, table: str, records: DataFrame) -> WriteResult:
         """Applies writes so that per key the latest write wins, whatever the arrival order.

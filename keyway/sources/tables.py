@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -12,23 +13,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_lines(
     spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("file_path", "line_no", "value")
 ) -> DataFrame:
-    """The ``text_lines`` columns a job needs, spread over the cores when the scan is small.
-
-    Columns are selected before the spread, so the scan still reads only them.
-    """
-    return spread_small_scan(read_table(spark, base_dir, "text_lines").select(*columns))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spreads a plain scan that arrives in fewer tasks than the cluster has cores.
-
-    A large input already splits into many more tasks than cores and is returned unchanged, so
-    no shuffle is added at scale. A table stored as one unsplittable row group would otherwise
-    parse in a single task; hashing its rows over the cores costs one small shuffle (a hash of
-    every selected column, so no sort is needed to make a retried task repeat its output).
-    Call it on a plain scan: counting the partitions of a plan with shuffles would run them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[df[c] for c in df.columns])
+    """The ``text_lines`` columns a job needs."""
+    return read_table(spark, base_dir, "text_lines").select(*columns)

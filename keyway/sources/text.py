@@ -9,7 +9,10 @@ which prunes whole files before they are read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +25,33 @@ def scan_text_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
     root: str | None = None,
-    with_line_numbers: bool = False,
 ) -> DataFrame:
     """Lines of every data file under ``paths`` (a file, folder, glob, or a list of them).
 
     Returns ``file_path STRING, value STRING``. With ``root`` the path is given relative to it
-    (keeping the leading ``/``); otherwise it is the full URI. Pass a list rather than a
-    comma-joined string: the text source treats a string as a single path.
+    (keeping the leading ``/``), and every path must lie in ``root``, else a ``ValueError`` says which
+    does not; otherwise it is the full URI. Files and folders with hidden names below a given path are
+    skipped, also when a glob matches them. Pass a list rather than a comma-joined string: the text
+    source treats a string as a single path.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    df = spark.read.option("recursiveFileLookup", "true").text(list(paths))
+    given = [qualified(spark, p).rstrip("/") for p in ([paths] if isinstance(paths, str) else paths)]
     full = F.col("_metadata.file_path")
     if root is not None:
         prefix = qualified(spark, root).rstrip("/")
-        rel = F.substring(full, len(prefix) + 1, 1 << 30)
-        df = df.where(full.startswith(prefix) & is_data_path(rel))
-        path_col = rel
-    else:
-        df = df.where(~is_hidden_name(file_name(full)))
-        path_col = full
-    return df.select(path_col.alias("file_path"), F.col("value"))
+        outside = [p for p in given if not f"{p}/".startswith(f"{prefix}/")]
+        if outside:
+            raise ValueError(f"not below {root}: {', '.join(outside)}")
+    df = spark.read.option("recursiveFileLookup", "true").text(given)
+    visible = [
+        (full == base) | (full.startswith(f"{base}/") & is_data_path(F.substring(full, len(base) + 1, 1 << 30)))
+        for base in sorted({_fixed_part(p) for p in given})
+    ]
+    df = df.where(reduce(or_, visible) & ~is_hidden_name(file_name(full)))
+    path = full if root is None else F.substring(full, len(prefix) + 1, 1 << 30)
+    return df.select(path.alias("file_path"), F.col("value"))
+
+
+def _fixed_part(path: str) -> str:
+    """The folder that holds everything a glob can match; a path without a pattern is its own."""
+    at = re.search(r"[*?\[{]", path)
+    return path[: at.start()].rpartition("/")[0] if at else path

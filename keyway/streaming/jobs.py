@@ -27,10 +27,13 @@ from keyway.operators.parse import classify_lines, parse_pairs
 from keyway.operators.stamp import stamp_writes
 from keyway.sources.store import KeyedStore
 
+# A renamed file keeps its old time, and batches arrive days late: no file is ever too old to be read.
+MAX_FILE_AGE = "36500d"
+
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of files as they arrive anywhere below ``folder``; ``_``/``.`` names are skipped."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder).select(F.col("_metadata.file_path").alias("file_path"), "value")
@@ -131,6 +134,7 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType, max_fil
     """A stream of the Parquet files arriving in ``folder``."""
     return (
         spark.readStream.schema(schema)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .parquet(folder)
     )

@@ -94,14 +94,21 @@ def test_unfit_target_and_null_keys_rejected(spark):
         store.upsert("ingest", "pairs", bad)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 4_000_000])
-def test_append_new_keys_both_join_paths(spark, broadcast_rows):
+@pytest.fixture(params=["-1", "10m"])
+def broadcast_bytes(spark, request):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
+
+
+def test_append_new_keys_both_join_paths(spark, broadcast_bytes):
     from keyway.operators.stamp import stamp_writes
     from keyway.sources.catalog import TableSpec
 
     spec = TableSpec("ingest", "pairs", (("first", "int"), ("second", "int")), ("first",), (("second", "asc"),))
     store = I.open_store(spark, "paths")
-    store.broadcast_rows = broadcast_rows
     store.create(spec)
     first = spark.createDataFrame([(1, 3), (1, 2), (1, 2)], "first int, second int")
     second = spark.createDataFrame([(1, 2), (2, 1), (2, 1)], "first int, second int")
@@ -144,18 +151,40 @@ def test_second_resume_changes_nothing(spark):
     assert {k: sorted(map(tuple, store.rows(*k).collect())) for k in specs} == snapshot
 
 
-def test_small_upsert_never_shuffles_the_table(spark):
+def test_small_upsert_never_shuffles_the_table(spark, broadcast_bytes):
     from keyway.operators.stamp import stamp_writes
+    from keyway.session import fresh_dir
 
     base = scale_dir("sf0.01")
     store = I._store_with(spark, base, "probe", restore=[("ingest", "pairs")])
     spec = store.describe("ingest", "pairs")
-    incoming = stamp_writes(spark.createDataFrame([(1, 2), (3, 4)], "first int, second int"))
-    plan = store.unseen_rows(spec, incoming, 2)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "Exchange hashpartitioning" not in plan
-    big = store.unseen_rows(spec, incoming, store.broadcast_rows + 1)._jdf.queryExecution().executedPlan()
-    assert "SortMergeJoin" in big.toString()
+    path = fresh_dir(spark, "incoming")
+    stamp_writes(spark.createDataFrame([(1, 2), (3, 4)], "first int, second int")).write.parquet(path)
+    plan = store.unseen_rows(spec, spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    if broadcast_bytes == "-1":
+        assert "SortMergeJoin" in plan
+    else:
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert "Exchange hashpartitioning" not in plan
+
+
+def test_hot_key_is_written_by_several_tasks(spark):
+    from keyway.operators.stamp import stamp_writes
+    from keyway.sources.catalog import TableSpec
+
+    spec = TableSpec("ingest", "pairs", (("first", "int"), ("second", "int")), ("first",), (("second", "asc"),))
+    store = I.open_store(spark, "hot")
+    store.create(spec)
+    pairs = stamp_writes(spark.range(5000).selectExpr("7 AS first", "cast(id AS int) AS second"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert store.upsert("ingest", "pairs", pairs).rows == 5000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = store.table("ingest", "pairs").select("_metadata.file_path").distinct().count()
+    assert files > 1
+    assert store.upsert("ingest", "pairs", pairs).rows in (0, None)
+    assert store.rows("ingest", "pairs").count() == 5000
 
 
 def test_replay_skips_unfit_targets_with_a_reason(spark):

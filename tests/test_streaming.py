@@ -67,3 +67,19 @@ def test_line_counts_accept_late_files(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).select(
         F.date_format("window_start", "yyyy-MM-dd HH").alias("w"), "lines", "parsed", "rejected").collect())
     assert got == [("2026-11-05 10", 3, 2, 1), ("2026-11-08 10", 1, 1, 0)]
+
+
+def test_old_files_are_read(spark, tmp_path):
+    import os
+    import time
+
+    from keyway.streaming.jobs import landing_stream
+
+    for name, days in (("new.txt", 0), ("old.txt", 10)):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"{name}\n")
+        os.utime(tmp_path / "in" / name, (time.time() - days * 86400,) * 2)
+    lines = landing_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    query = lines.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+    query.option("checkpointLocation", str(tmp_path / "check")).trigger(availableNow=True).start().awaitTermination()
+    assert {r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"new.txt", "old.txt"}

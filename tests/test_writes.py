@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows, duck, scale_dir
 
 CASES = [
     (W.merge_latest_writes, W.LATEST_PER_FIRST_SQL),
+    (W.merge_latest_bulk_normalized, W.LATEST_PER_FIRST_IN_MICROS_SQL),
     (W.table_as_of_time, W.TABLE_AS_OF_SQL),
     (W.tied_write_conflicts, W.TIED_WRITES_SQL),
     (W.superseded_writes, W.SUPERSEDED_WRITES_SQL),
@@ -44,3 +45,17 @@ def test_valid_and_rejected_writes_partition_the_log(spark):
 
     rw, lr, tc = (read_table(spark, base, n) for n in ("row_writes", "load_runs", "target_columns"))
     assert W.valid_writes(rw, lr, tc).count() + W.rejected_writes(rw, lr, tc).count() == rw.count()
+
+
+def test_newer_bulk_write_wins_after_repair(spark, tmp_path):
+    def table(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    table("load_runs", [(1, "ingest", "latest_by_first", "row"), (2, "ingest", "latest_by_first", "bulk")],
+          "load_id long, keyspace_name string, table_name string, mode string")
+    table("row_writes", [(1, 1, 9, 1796083200000000, 0), (2, 1, 5, 1796083200001, None)],
+          "load_id long, first int, second int, write_ts long, ttl int")
+    table("table_rows", [("ingest", "latest_by_first", 1, 7, 5, 0), ("ingest", "latest_by_first", 2, 8, 5, 60)],
+          "keyspace_name string, table_name string, first int, second int, write_ts long, ttl int")
+    got = sorted(map(tuple, W.merge_latest_bulk_normalized(spark, str(tmp_path)).collect()))
+    assert got == [(1, 5, 1796083200001000, None), (2, 8, 5, 60)]

@@ -165,7 +165,10 @@ def _settle(docs: DataFrame, length: int, size: int, wanted: Callable[[Anchors],
         rows["whole"] = np.where(rows["whole"] == 0, mix(rows["owner"].view(np.uint64) ^ mix(rows["first"].astype(np.uint64))), rows["whole"])
         _, place, at, times = np.unique(rows["whole"], return_index=True, return_inverse=True, return_counts=True)
         twice = times[at] > 1
-        yield from _rows({k: v[twice] for k, v in rows.items()} | {"times": np.zeros(twice.sum())})
+        # Copies of a text have the same places, which need to be told once.
+        places = mix(rows["owner"].view(np.uint64) ^ mix(rows["first"].astype(np.uint64)))
+        told = np.flatnonzero(twice)[np.unique(places[twice], return_index=True)[1]]
+        yield from _rows({k: v[told] for k, v in rows.items()} | {"times": np.zeros(len(told))})
         yield from _rows({k: v[place] for k, v in rows.items()} | {"times": times})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,14 +289,16 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Every row stays, if need be with an empty text; a null text becomes an empty one.
     """
 
+    names, schema = docs.columns, docs.schema
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             text = pa.array([x.decode(errors="ignore") for x in batch.column("kept").to_pylist()], pa.string())
-            yield batch.set_column(at, "text", text).select(docs.columns)
+            yield batch.set_column(at, "text", text).select(names)
 
-    left = cut_repeats(docs, length).withColumn("text", F.lit(None).cast("string")).select(*docs.columns, "kept")
-    return left.mapInArrow(decode, docs.schema)
+    left = cut_repeats(docs, length).withColumn("text", F.lit(None).cast("string")).select(*names, "kept")
+    return left.mapInArrow(decode, schema)
 
 
 def cut_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

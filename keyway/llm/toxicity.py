@@ -28,7 +28,7 @@ _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = T
 WORD = re.compile(r"[0-9a-z\u0080-\U0010ffff]+")
 # Words near a hit that report speech, and words that address someone.
 REPORTING = frozenset("said says say wrote writes called quote quoted quotes term word words insult slur reads".split())
-ADDRESSING = frozenset("you your youre u are ur they he she".split())
+ADDRESSING = frozenset("you your yours youre u ur".split())
 FEATURES = ("exact", "misspelled", "quoted", "density")
 
 

@@ -290,14 +290,16 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
 
     names, schema = docs.columns, docs.schema
+    docs = docs.withColumnsRenamed({"kept": "_own_kept", "removed": "_own_removed"})
+    own = docs.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             text = pa.array([x.decode(errors="ignore") for x in batch.column("kept").to_pylist()], pa.string())
-            yield batch.set_column(at, "text", text).select(names)
+            yield batch.set_column(at, "text", text).select(own).rename_columns(names)
 
-    left = cut_repeats(docs, length).withColumn("text", F.lit(None).cast("string")).select(*names, "kept")
+    left = cut_repeats(docs, length).withColumn("text", F.lit(None).cast("string")).select(*own, "kept")
     return left.mapInArrow(decode, schema)
 
 

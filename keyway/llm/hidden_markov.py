@@ -127,37 +127,85 @@ def updated(model: Model, counts: np.ndarray, prior: float = 0.01) -> Model:
     return Model(model.frequent, start / start.sum(), step / step.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
 
-def first_model(texts: list[str], states: int, rounds: int, max_frequent: int = 2000, seed: int = 5) -> Model:
-    """A model fitted to a bounded sample, from which the rounds over the whole corpus start."""
-    column = pa.array(texts, pa.string())
-    words, counts = np.unique(find_words(column).hash, return_counts=True)
-    frequent = np.sort(words[counts * max_frequent > counts.sum()])
+def frequent_words(docs: DataFrame, max_frequent: int = 2000) -> np.ndarray:
+    """Hashes, in ascending order, of the words that are more than one in ``max_frequent`` of all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for part in split_blocks(batch):
+                for found, own in zip((words, counts), np.unique(find_words(part.column("text")).hash, return_counts=True)):
+                    found.append(own)
+        word, at = np.unique(np.concatenate(words), return_inverse=True)
+        times = np.bincount(at, np.concatenate(counts), len(word)).astype(np.int64)
+        # The row without a word has the number of all words.
+        columns = [pa.array([*word.view(np.int64).tolist(), None], pa.int64()), pa.array(np.append(times, times.sum()))]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "times"])
+
+    counted = docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    top = counted.orderBy(F.desc("times")).limit(max_frequent + 1).collect()
+    total = sum(r["times"] for r in top if r["word"] is None)
+    frequent = [r["word"] for r in top if r["word"] is not None and r["times"] * max_frequent > total]
+    return np.sort(np.array(frequent, np.int64).view(np.uint64))
+
+
+def first_model(frequent: np.ndarray, states: int, seed: int = 5) -> Model:
+    """The model that training starts from: lasting states with random classes."""
     classes = len(frequent) + ENDINGS + 1
     rng = np.random.default_rng(seed)
     step = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     emit = rng.dirichlet(np.ones(classes), states) + 1 / classes
-    model = Model(frequent, np.full(states, 1 / states), step, emit / emit.sum(1, keepdims=True))
-    tokens = model.read(column)
-    for _ in range(rounds if texts else 0):
-        model = updated(model, expected_counts(model, tokens.kind, tokens.first))
-    return model
+    return Model(frequent, np.full(states, 1 / states), step / step.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
+
 
+def write_classes(docs: DataFrame, model: Model, size: int = 1 << 21) -> DataFrame:
+    """The word classes of all texts, written once for all rounds.
 
-def train(docs: DataFrame, states: int = 8, rounds: int = 2, sample_docs: int = 600, sample_rounds: int = 25) -> Model:
+    A row has about ``size`` words: ``kinds`` of texts end to end, and their ``lengths``. Texts of
+    similar length share a row, so that many run side by side up to their ends.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def pack(held: list[Tokens]) -> Iterator[pa.RecordBatch]:
+        kind, length = np.concatenate([t.kind for t in held]), np.concatenate([np.diff(t.first) for t in held])
+        order = np.argsort(length, kind="stable")
+        begin, length = (np.cumsum(length) - length)[order], length[order]
+        ends = np.cumsum(length)
+        for texts in np.split(np.arange(len(order)), np.flatnonzero(np.diff(ends // size)) + 1):
+            own = length[texts]
+            at = np.arange(own.sum()) + np.repeat(begin[texts] - np.cumsum(own) + own, own)
+            row = [pa.array([x.tobytes()]) for x in (kind[at].astype(np.uint16), own.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(row, ["kinds", "lengths"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[Tokens] = []
+        for batch in batches:
+            for part in split_blocks(batch):
+                held.append(shared.value.read(part.column("text")))
+                if sum(len(t.kind) for t in held) > 4 * size:
+                    yield from pack(held)
+                    held = []
+        if held:
+            yield from pack(held)
+
+    path = fresh_dir(docs.sparkSession, "word-classes")
+    docs.select("text").mapInArrow(read, "kinds binary, lengths binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def train(docs: DataFrame, states: int = 8, rounds: int = 27) -> Model:
     """Baum-Welch rounds over every text of ``docs``; each task adds up its counts before sending them."""
-    total = docs.count()
-    spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample_docs / max(total, 1)))
-    sample = [r["text"] or "" for r in docs.where(spot).select("text").collect()]
-    model = first_model(sorted(sample), states, sample_rounds)
-    for _ in range(rounds if total else 0):
+    model = first_model(frequent_words(docs), states)
+    classes = write_classes(docs, model)
+    for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            model, counts = shared.value, 0.0
+            counts = 0.0
             for batch in batches:
-                for part in split_blocks(batch):
-                    tokens = model.read(part.column("text"))
-                    counts = counts + expected_counts(model, tokens.kind, tokens.first)
+                for kinds, lengths in zip(batch.column("kinds"), batch.column("lengths")):
+                    first = np.concatenate([[0], np.cumsum(np.frombuffer(lengths.as_buffer(), np.int64))])
+                    counts = counts + expected_counts(shared.value, np.frombuffer(kinds.as_buffer(), np.uint16), first)
             if isinstance(counts, np.ndarray):
                 packed = [x.tobytes() for x in np.array_split(counts, _SLICES)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(packed)], ["slice", "counts"])
@@ -167,7 +215,9 @@ def train(docs: DataFrame, states: int = 8, rounds: int = 2, sample_docs: int =
             yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["slice", "counts"])
 
         schema = "slice int, counts binary"
-        rows = docs.select("text").mapInArrow(expect, schema).groupBy("slice").applyInArrow(add, schema).collect()
+        rows = classes.mapInArrow(expect, schema).groupBy("slice").applyInArrow(add, schema).collect()
+        if not rows:
+            break
         model = updated(model, np.concatenate([np.frombuffer(r["counts"]) for r in sorted(rows)]))
     return model
 

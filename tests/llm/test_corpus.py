@@ -8,12 +8,14 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyway.llm import hidden_markov, near_copies, pieces, repeats, token_files
+from keyway.llm.blocks import find_words
 from keyway.session import fresh_dir
 
 
@@ -77,6 +79,24 @@ def test_forward_and_baum_welch_counts():
     assert np.allclose(hidden_markov.expected_counts(model, kind, first), counts)
 
 
+def test_frequent_words_are_those_of_all_texts(spark, empty):
+    rows = [(i, f"w{i} x{i} y{i}" + " often" * (i % 50 == 0)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    often = find_words(pa.array(["often"])).hash
+    assert hidden_markov.frequent_words(docs, 200).tolist() == often.tolist()
+    assert hidden_markov.frequent_words(docs, 100).tolist() == []
+    assert len(hidden_markov.frequent_words(empty)) == 0
+
+
+def test_training_reads_every_text(docs, texts):
+    got = hidden_markov.train(docs, states=2, rounds=3)
+    want = hidden_markov.first_model(hidden_markov.frequent_words(docs), 2)
+    tokens = want.read(pa.array([t for _, t in texts], pa.string()))
+    for _ in range(3):
+        want = hidden_markov.updated(want, hidden_markov.expected_counts(want, tokens.kind, tokens.first))
+    assert np.allclose(got.step, want.step) and np.allclose(got.emit, want.emit)
+
+
 def test_language_model_scores(docs, empty, texts):
     held = F.col("doc_id") % 7 == 2
     got = hidden_markov.score_texts(docs, held, chunk_docs=20).collect()

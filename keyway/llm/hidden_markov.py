@@ -11,6 +11,7 @@ occurs in all training texts.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from keyway.session import fresh_dir
 ENDINGS = 1024
 END_HASH = np.uint64(0xE4D0F7EC7A11AB1E)
 _SLICES = 16
+# Words between two divisions that keep products of probabilities in the range of a double.
+_RESCALE = 8
 
 
 @dataclass
@@ -81,43 +84,42 @@ def log_likelihood(model: Model, kind: np.ndarray, first: np.ndarray) -> np.ndar
     return out
 
 
-def expected_counts(model: Model, kind: np.ndarray, first: np.ndarray, window: int = 64) -> np.ndarray:
-    """Baum-Welch counts of first states, steps and classes, in one flat array.
+def expected_counts(model: Model, kind: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Baum-Welch counts of first states, steps and classes over whole texts, in one flat array.
 
-    Texts are read in windows, so that many run side by side. A window inside a text begins with the
-    mean state instead of the one before it; only that one step of 64 is not counted.
+    There must be a text, and none without a word or end. All texts advance together, so texts of
+    similar length take the least time.
     """
     states, classes = model.emit.shape
-    pieces = -(-np.diff(first) // window)
-    begin = np.repeat(first[:-1], pieces) + window * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    length = np.minimum(window, np.repeat(first[1:], pieces) - begin)
-    order, running = _in_step(length)
-    begin = begin[order]
-    heads = np.isin(begin, first[:-1])
-    mean = np.linalg.matrix_power(model.step, 64)[0]
-    emit, forward, scales = model.emit.T.copy(), [], []
-    state = np.where(heads[:, None], model.start, mean)
-    for t, n in enumerate(running):
-        state = (state[:n] @ model.step if t else state[:n]) * emit[kind[begin[:n] + t]]
-        scales.append(state.sum(1, keepdims=True))
-        state = state / scales[-1]
-        forward.append(state)
-    start, step, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((states, classes))
-    seen, weight, back = [], [], np.ones((0, states))
+    order, running = _in_step(np.diff(first))
+    begin, edge = first[:-1][order], np.concatenate([[0], np.cumsum(running)]).tolist()
+    # The first word of every text, then the second of those that have one, and so on.
+    seen = kind[np.concatenate([begin[:n] + t for t, n in enumerate(running)])]
+    emit = model.emit.T.copy()[seen]
+    forward = np.empty_like(emit)
+    for t, (a, b) in enumerate(itertools.pairwise(edge)):
+        now = forward[a:b]
+        if t:
+            np.matmul(forward[edge[t - 1] : edge[t - 1] + b - a], model.step, out=now)
+        else:
+            now[:] = model.start
+        now *= emit[a:b]
+        if t % _RESCALE == 0:
+            scale = now.sum(1, keepdims=True)
+            now /= scale
+            emit[a:b] /= scale
+    last = np.array(edge)[np.diff(first)[order] - 1] + np.arange(len(order))
+    ends = 1 / forward[last].sum(1, keepdims=True)
+    step, turn, back = np.zeros((states, states)), model.step.T.copy(), np.empty((0, states))
     for t in range(len(running) - 1, -1, -1):
-        now = np.ones((running[t], states))
-        if len(back):
-            now[: len(back)] = back @ model.step.T
-        seen.append(kind[begin[: running[t]] + t])
-        weight.append(forward[t] * now)
-        back = emit[seen[-1]] * now / scales[t]
+        a, b = edge[t], edge[t + 1]
+        after = np.concatenate([back @ turn, np.repeat(ends[len(back) : b - a], states, 1)])
+        back = emit[a:b] * after
         if t:
-            step += forward[t - 1][: running[t]].T @ back
-    if len(running):
-        start = weight[-1][heads].sum(0)
-        seen, weight = np.concatenate(seen), np.concatenate(weight)
-        emitted = np.stack([np.bincount(seen, weight[:, k], classes) for k in range(states)])
-    return np.concatenate([start, (step * model.step).ravel(), emitted.ravel()])
+            step += forward[edge[t - 1] : edge[t - 1] + b - a].T @ back
+        forward[a:b] *= after
+    emitted = np.stack([np.bincount(seen, weight, classes) for weight in forward.T])
+    return np.concatenate([forward[: edge[1]].sum(0), (step * model.step).ravel(), emitted.ravel()])
 
 
 def updated(model: Model, counts: np.ndarray, prior: float = 0.01) -> Model:

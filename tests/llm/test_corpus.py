@@ -79,6 +79,23 @@ def test_forward_and_baum_welch_counts():
     assert np.allclose(hidden_markov.expected_counts(model, kind, first), counts)
 
 
+def test_baum_welch_counts_cover_long_texts():
+    rng = np.random.default_rng(2)
+    k, m, n = 3, 5, 300
+    model = hidden_markov.Model(np.zeros(0, np.uint64), rng.dirichlet(np.ones(k)), rng.dirichlet(np.ones(k), k), rng.dirichlet(np.ones(m), k))
+    kind = rng.integers(0, m, n)
+    forward, back = [model.start * model.emit[:, kind[0]]], [np.ones(k)]
+    for x in kind[1:]:
+        forward.append(forward[-1] @ model.step * model.emit[:, x])
+    for x in kind[:0:-1]:
+        back.insert(0, model.step @ (model.emit[:, x] * back[0]))
+    total = forward[-1].sum()
+    steps = sum(np.outer(f, model.emit[:, x] * b) for f, x, b in zip(forward, kind[1:], back[1:])) * model.step / total
+    got = hidden_markov.expected_counts(model, kind, np.array([0, n]))
+    assert np.allclose(got[:k], forward[0] * back[0] / total)
+    assert np.allclose(got[k : k + k * k].reshape(k, k), steps) and math.isclose(steps.sum(), n - 1)
+
+
 def test_frequent_words_are_those_of_all_texts(spark, empty):
     rows = [(i, f"w{i} x{i} y{i}" + " often" * (i % 50 == 0)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)

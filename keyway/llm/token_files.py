@@ -63,14 +63,17 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_str(tokenizer)
-        self.whole.encode_special_tokens = True
+        # Tokens that are matched in the text as they stand, such as an end mark that a document quotes.
+        added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
+        if any(" " in text or re.search(_LETTER_STOP, text) for text in added):
+            raise ValueError("this tokenizer has added tokens that would be split")
         apart = [i for w in ("An", ",", "other", "word", ".") for i in self._ids(w)]
         if self._ids("An, other  word.") != apart:
             raise ValueError("this tokenizer does not encode words independently of the white space around them")
         self.merges = Tokenizer(self.whole.model)
         self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         probes = ["Other", "Été", "straße", "x", "UNDO", "señor"]
-        self.direct = all(self._ids(w) == self.merges.encode(w.lower(), add_special_tokens=False).ids for w in probes)
+        self.direct = not any(map(_LATIN.fullmatch, added)) and all(self._ids(w) == self.merges.encode(w.lower(), add_special_tokens=False).ids for w in probes)
 
     def _ids(self, text: str) -> list[int]:
         return self.whole.encode(text, add_special_tokens=False).ids

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from keyway.llm import hidden_markov, near_copies, pieces, repeats, token_files
 from keyway.llm.blocks import find_words
+from keyway.llm.chunk_table import ChunkTable
 from keyway.session import fresh_dir
 
 
@@ -136,6 +137,19 @@ def test_pieces_equal_the_library(docs, empty, texts):
     assert pieces.encode_pieces(empty, path).count() == 0
 
 
+def test_added_tokens_keep_their_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    library = Tokenizer.from_file(path)
+    # Made-up texts that quote the marks of the tokenizer.
+    quotes = ["foo <|endoftext|> bar", "end.<|endoftext|>An other", "<|startoftext|><|endoftext|>,", "<|ENDOFTEXT|> <|endoftext |>"]
+    with open(path, encoding="utf-8") as file:
+        table = ChunkTable(token_files.WordEncoder(file.read()))
+    ids, first = token_files.encode_words(pa.array(quotes), table)
+    got = [ids[a:b].tolist() for a, b in itertools.pairwise(first)]
+    assert got == [library.encode(text, add_special_tokens=False).ids for text in quotes]
+    assert got[0] == [23435, 49407, 2411]
+
+
 def test_token_files_hold_the_library_ids(spark, docs, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)

@@ -240,13 +240,14 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     return reduce(DataFrame.unionAll, found)
 
 
-def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataFrame:
     """``docs`` with its columns, ``kept`` (the UTF-8 bytes left of ``text``) and ``removed``.
 
     ``removed`` lists the maximal runs of removed bytes as ``struct(start, end)``. Strings are judged on
     the input, within a text and across texts, and never across the end of a text. Null texts count as
     empty; texts shorter than ``length`` are never touched; repeated rows are copies of each other.
     Columns of ``docs`` that have the new names already are replaced. ``length`` must exceed the widest step.
+    Runs of fewer than ``min_words`` words stay; a word that a run cuts through counts.
     """
     if length <= STEPS[0]:
         raise ValueError(f"repeated strings must be longer than {STEPS[0]} bytes")
@@ -275,15 +276,21 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                     np.add.at(edge, starts.values.field("last").to_numpy() + length, -1)
                     gone = np.cumsum(edge)[:-1] > 0
                     change = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]))).tolist()
+                    runs = []
+                    for a, b in zip(change[::2], change[1::2]):
+                        if min_words and len(own[a:b].tobytes().split()) < min_words:
+                            gone[a:b] = False
+                        else:
+                            runs.append({"start": a, "end": b})
                     kept.append(own[~gone].tobytes())
-                    removed.append([{"start": a, "end": b} for a, b in zip(change[::2], change[1::2])])
+                    removed.append(runs)
                 columns = [*part.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, kind)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return joined.mapInArrow(cut, schema)
 
 
-def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataFrame:
     """``docs`` with the repeated passages cut from ``text``; a character that loses a byte goes whole.
 
     Every row stays, if need be with an empty text; a null text becomes an empty one.
@@ -299,7 +306,7 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             text = pa.array([x.decode(errors="ignore") for x in batch.column("kept").to_pylist()], pa.string())
             yield batch.set_column(at, "text", text).select(own).rename_columns(names)
 
-    left = cut_repeats(docs, length).withColumn("text", F.lit(None).cast("string")).select(*own, "kept")
+    left = cut_repeats(docs, length, min_words).withColumn("text", F.lit(None).cast("string")).select(*own, "kept")
     return left.mapInArrow(decode, schema)
 
 

@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from keyway.llm import hidden_markov, near_copies, pieces, repeats, token_files
 from keyway.llm.blocks import find_words
 from keyway.llm.chunk_table import ChunkTable
@@ -56,6 +57,13 @@ def test_repeated_bytes(docs, empty, texts):
     assert repeats.cut_repeats(empty).count() == 0
 
 
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    short, fewer = " ".join("abcdefghijklmnopq" * 3), " ".join(f"lengthy{i}" for i in range(48))
+    rows = [(1, f"One. {short} !"), (2, f"Two; {short} ?"), (3, f"Three. {fewer} !"), (4, f"Four; {fewer} ?")]
+    left = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text.split() for r in left.collect()} == {1: ["One.!"], 2: ["Two;?"], **{i: t.split() for i, t in rows[2:]}}
+
+
 def test_forward_and_baum_welch_counts():
     rng = np.random.default_rng(1)
     k, m = 3, 4

@@ -38,6 +38,13 @@ def test_near_duplicate_groups(docs, empty, texts, tile_shingles):
     assert near_copies.near_duplicates(empty).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_near_copies_when_ids_repeat(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "xyz")
+    rows = [(1, one), (1, one), (2, two), (3, two + " end"), (3, three), (4, None), (None, three + " end")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, one), (2, two), (3, three), (4, None)])
+
+
 def test_repeated_bytes(docs, empty, texts):
     length, times, want = 80, Counter(), Counter()
     data = [(i, (text or "").encode()) for i, text in texts]

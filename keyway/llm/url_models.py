@@ -33,6 +33,14 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_shape(url: Column) -> Column:
+    """The whole address with digits alike and its scheme and host in ASCII lower case; null is empty."""
+    url = F.coalesce(url, F.lit(""))
+    front = F.regexp_extract(url, "(?s)^.*?://[^/?#]*", 0)
+    rest = F.substring(url, F.char_length(front) + 1, F.char_length(url))
+    return F.regexp_replace(F.concat(F.translate(front, UPPER, LOWER), rest), "[0-9]", "0")
+
+
 def match_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """The longest fitting rule as ``struct(rule, verdict)``, null where none fits."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -80,16 +88,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     Returns ``page_id, host, path, rule, verdict, score``. Rules decide where one fits; elsewhere an
     address is allowed when its score (log-likelihood difference per character) reaches the
     threshold that separates the rule-decided addresses best if both groups' scores are normal. If
-    the rules decide only one way, or nothing, the threshold is 0. A null address, or one without
-    ``://``, has an empty host and path and is scored as an empty string. Repeated rows get equal
-    verdicts, and an empty table gives an empty result.
+    the rules decide only one way, or nothing, the threshold is 0. Scores are of the whole address, its
+    query and fragment included. A null address, or one without ``://``, has an empty host and path; null
+    is scored as an empty string. Repeated rows get equal verdicts, and an empty table gives an empty result.
     """
     host, path = split_url(F.col("url"))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), url_shape(F.col("url")).alias("shape"))
     parsed = parsed.withColumn("hit", match_rule(F.col("host"), F.col("path"), rules))
-    parsed = parsed.select(
-        "page_id", "host", "path", "hit", F.regexp_replace(F.concat("host", "path"), "[0-9]", "0").alias("shape")
-    )
     # One row per distinct shape, so that a host with many alike addresses is scored once.
     shapes = parsed.groupBy("shape").agg(
         F.count_if(F.col("hit.verdict") == "allow").alias("n_allow"),

@@ -55,6 +55,13 @@ def test_url_rules(spark):
     assert url_models.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_whole_addresses_are_scored(spark):
+    urls = ["http://a.com/?good=yes", "http://b.net/es/?bad=ads", "http://c.org/?good=yes", "HTTP://C.org/?bad=ads", "good=yes", "bad=ads", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    score = {r.page_id: r.score for r in url_models.judge_urls(pages).collect()}
+    assert len(score) == len(urls) and score[2] > score[3] and score[4] > score[5]
+
+
 def test_automaton_accepts_one_edit():
     terms = [toxicity.Term("rascal", True, 1), toxicity.Term("gru", False, 0)]
     machine = toxicity.build_automaton(terms)

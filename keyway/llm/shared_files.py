@@ -34,3 +34,9 @@ def map_file(uri: str) -> pa.Buffer:
             return file.read_buffer()
     with store.open_input_file(path) as file:
         return file.read_buffer()
+
+
+def open_shared(uri: str) -> pa.NativeFile:
+    """A file to read in pieces: memory-mapped on a local or mounted disk, by ranges elsewhere."""
+    store, path = locate(uri)
+    return pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)

@@ -64,10 +64,12 @@ def find_notices(texts: DataFrame, key: list[str], places: DataFrame, min_share:
     holds). Diagonals at most ``max_shift`` apart are one span. A span needs ``min_share`` of the runs, and no
     more than half as many words again as the notice.
     """
-    hashes = F.transform("words", lambda w, i: F.xxhash64(w, *_run("words", i)[1:]))
-    runs = texts.select(*key, "words", F.posexplode(hashes).alias("at", "hash"))
-    # The notices are a constant of this module, so their side is small. Equal hashes are compared word by word.
-    met = runs.join(F.broadcast(places), "hash").where(F.array(*_run("words", F.col("at"))) == F.col("run"))
+    # With the outer form no filter on the split texts is inferred, which would split them twice.
+    runs = texts.select(*key, "words", F.posexplode_outer("words").alias("at", "word")).withColumn("hash", F.xxhash64(*_run("words", F.col("at"))))
+    # The notices are a constant of this module, so their side is small. Where hashes meet, the words are compared;
+    # written as two bounds, the comparison stays out of the keys of the join.
+    own = [(x, F.col("run")[k]) for k, x in enumerate(_run("words", F.col("at")))]
+    met = runs.join(F.broadcast(places), "hash").where(reduce(lambda a, b: a & b, [(x >= y) & (x <= y) for x, y in own]))
     votes = met.groupBy(*key, "notice", "label", "runs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("place").alias("places")
     )

@@ -16,7 +16,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +81,8 @@ class Aligner:
         self.bytes_a = {i: bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for i, t in tokens}
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(t[3:5], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(names)]
+        self.size_a, self.size_b = {i: len(t) for i, t in self.bytes_a.items()}, [len(t) for t in self.bytes_b]
+        self.name = [str(i) for i in range(max(len(self.bytes_b), tokens[-1][0] + 1))]
         self.mark, self.limit = self.b.piece_to_id("▁"), limit
         self.place: dict[str, int] = {}
         self._clear()
@@ -97,35 +99,44 @@ class Aligner:
         self.counts = np.zeros((0, 5), np.int64)
         self.start, self.links = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def _align(self, a: list[int], b: list[int], text: bytes) -> tuple[str, list[int], int]:
-        """The groups of a chunk as text, the keys of its linked pairs, and the number of groups; no group
-        if the tokens do not give the text back."""
-        one, two = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(one) != text or b"".join(two) != text:
-            return "", [], 0
-        width = len(self.bytes_b)
-        if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", [a[0] * width + b[0]], 1
+    def _align(self, a: list[int], b: list[int]) -> tuple[str, list[int], int]:
+        """The groups of a chunk as text, the keys of its linked pairs, and the number of groups."""
+        width, name = len(self.bytes_b), self.name
+        if len(a) == 1 or len(b) == 1:
+            text = f"{','.join([name[i] for i in a])}|{','.join([name[i] for i in b])}"
+            return text, [p * width + q for p in a for q in b], 1
+        ends = [[*accumulate([size[i] for i in ids])] for size, ids in ((self.size_a, a), (self.size_b, b))]
         groups, links, i, j = [], [], 0, 0
-        for x, y in common_ends(np.cumsum([*map(len, one)]).tolist(), np.cumsum([*map(len, two)]).tolist()):
-            own, other = a[i : x + 1], b[j : y + 1]
-            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            links += [p * width + q for p in own for q in other]
+        for x, y in common_ends(*ends):
+            if x == i and y == j:
+                groups.append(f"{name[a[x]]}|{name[b[y]]}")
+                links.append(a[x] * width + b[y])
+            else:
+                own, other = a[i : x + 1], b[j : y + 1]
+                groups.append(f"{','.join([name[k] for k in own])}|{','.join([name[k] for k in other])}")
+                links += [p * width + q for p in own for q in other]
             i, j = x + 1, y + 1
         return ";".join(groups), links, len(groups)
 
+    def _changed(self, chunks: list[str], first: list[list[int]], second: list[list[int]]) -> set[int]:
+        """Places of the chunks that the tokens of one tokenizer do not give back."""
+        found = [(self.bytes_a, first), (self.bytes_b, second)]
+        own = [f" {c}".encode() for c in chunks]
+        return {k for known, ids in found for k, (x, text) in enumerate(zip(ids, own)) if b"".join([known[i] for i in x]) != text}
+
     def _add(self, chunks: list[str]) -> None:
-        first = self.a.encode_batch_fast([" " + c for c in chunks], add_special_tokens=False)
+        first = [e.ids for e in self.a.encode_batch_fast([" " + c for c in chunks], add_special_tokens=False)]
         # The library puts a marker in front; a chunk that is nothing but this marker comes as "".
         second = [ids if c else [self.mark] for c, ids in zip(chunks, self.b.encode(chunks, num_threads=1))]
-        counts, links = [], []
-        for chunk, a, b in zip(chunks, (e.ids for e in first), second):
-            name, keys, groups = self._align(a, b, f" {chunk}".encode())
-            self.place[chunk] = len(self.place)
-            self.names.append(name)
-            counts.append((len(a), len(b), groups, len(keys), not groups))
-            links += [self.pair.setdefault(k, len(self.pair)) for k in keys]
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
+        changed = self._changed(chunks, first, second)
+        found = [("", [], 0) if k in changed else self._align(a, b) for k, (a, b) in enumerate(zip(first, second))]
+        names, keys, groups = zip(*found)
+        self.place.update(zip(chunks, range(len(self.place), len(self.place) + len(chunks))))
+        self.names += names
+        counts = [[*map(len, first)], [*map(len, second)], groups, [*map(len, keys)], [not n for n in groups]]
+        pair = self.pair
+        links = [pair.setdefault(k, len(pair)) for own in keys for k in own]
+        self.counts = np.concatenate([self.counts, np.array(counts, np.int64).T])
         self.links = np.concatenate([self.links, np.array(links, np.int32)])
         self.start = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
 

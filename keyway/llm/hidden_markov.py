@@ -85,7 +85,12 @@ def log_likelihood(model: Model, kind: np.ndarray, first: np.ndarray) -> np.ndar
 
 
 def expected_counts(model: Model, kind: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of first states, steps and classes over whole texts, in one flat array.
+    """Baum-Welch counts of first states, steps and classes over whole texts, in one flat array."""
+    return counts_and_likelihood(model, kind, first)[:-1]
+
+
+def counts_and_likelihood(model: Model, kind: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The expected counts, followed by the natural-log probability of all texts under the model.
 
     There must be a text, and none without a word or end. All texts advance together, so texts of
     similar length take the least time.
@@ -96,7 +101,7 @@ def expected_counts(model: Model, kind: np.ndarray, first: np.ndarray) -> np.nda
     # The first word of every text, then the second of those that have one, and so on.
     seen = kind[np.concatenate([begin[:n] + t for t, n in enumerate(running)])]
     emit = model.emit.T.copy()[seen]
-    forward = np.empty_like(emit)
+    forward, likelihood = np.empty_like(emit), 0.0
     for t, (a, b) in enumerate(itertools.pairwise(edge)):
         now = forward[a:b]
         if t:
@@ -108,8 +113,10 @@ def expected_counts(model: Model, kind: np.ndarray, first: np.ndarray) -> np.nda
             scale = now.sum(1, keepdims=True)
             now /= scale
             emit[a:b] /= scale
+            likelihood += np.log(scale).sum()
     last = np.array(edge)[np.diff(first)[order] - 1] + np.arange(len(order))
     ends = 1 / forward[last].sum(1, keepdims=True)
+    likelihood -= np.log(ends).sum()
     step, turn, back = np.zeros((states, states)), model.step.T.copy(), np.empty((0, states))
     for t in range(len(running) - 1, -1, -1):
         a, b = edge[t], edge[t + 1]
@@ -119,7 +126,7 @@ def expected_counts(model: Model, kind: np.ndarray, first: np.ndarray) -> np.nda
             step += forward[edge[t - 1] : edge[t - 1] + b - a].T @ back
         forward[a:b] *= after
     emitted = np.stack([np.bincount(seen, weight, classes) for weight in forward.T])
-    return np.concatenate([forward[: edge[1]].sum(0), (step * model.step).ravel(), emitted.ravel()])
+    return np.concatenate([forward[: edge[1]].sum(0), (step * model.step).ravel(), emitted.ravel(), [likelihood]])
 
 
 def updated(model: Model, counts: np.ndarray, prior: float = 0.01) -> Model:
@@ -195,9 +202,13 @@ def write_classes(docs: DataFrame, model: Model, size: int = 1 << 21) -> DataFra
     return docs.sparkSession.read.parquet(path)
 
 
-def train(docs: DataFrame, states: int = 8, rounds: int = 27) -> Model:
-    """Baum-Welch rounds over every text of ``docs``; each task adds up its counts before sending them."""
-    model = first_model(frequent_words(docs), states)
+def train(docs: DataFrame, states: int = 8, rounds: int = 27, min_gain: float = 0.002) -> Model:
+    """Baum-Welch rounds over every text of ``docs``; each task adds up its counts before sending them.
+
+    Training ends when a round has raised the log likelihood of the texts by less than ``min_gain`` of it, or
+    after ``rounds``.
+    """
+    model, before = first_model(frequent_words(docs), states), -np.inf
     classes = write_classes(docs, model)
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -207,7 +218,7 @@ def train(docs: DataFrame, states: int = 8, rounds: int = 27) -> Model:
             for batch in batches:
                 for kinds, lengths in zip(batch.column("kinds"), batch.column("lengths")):
                     first = np.concatenate([[0], np.cumsum(np.frombuffer(lengths.as_buffer(), np.int64))])
-                    counts = counts + expected_counts(shared.value, np.frombuffer(kinds.as_buffer(), np.uint16), first)
+                    counts = counts + counts_and_likelihood(shared.value, np.frombuffer(kinds.as_buffer(), np.uint16), first)
             if isinstance(counts, np.ndarray):
                 packed = [x.tobytes() for x in np.array_split(counts, _SLICES)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(packed)], ["slice", "counts"])
@@ -220,7 +231,11 @@ def train(docs: DataFrame, states: int = 8, rounds: int = 27) -> Model:
         rows = classes.mapInArrow(expect, schema).groupBy("slice").applyInArrow(add, schema).collect()
         if not rows:
             break
-        model = updated(model, np.concatenate([np.frombuffer(r["counts"]) for r in sorted(rows)]))
+        counts = np.concatenate([np.frombuffer(r["counts"]) for r in sorted(rows)])
+        model = updated(model, counts[:-1])
+        if counts[-1] - before < -min_gain * counts[-1]:
+            break
+        before = counts[-1]
     return model
 
 

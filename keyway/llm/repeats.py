@@ -1,24 +1,28 @@
-"""Cut passages that occur more than once in the corpus, to the byte.
+"""Cut passages that occur more than once in the corpus, to the byte or to the word.
 
-A byte goes when it lies in a string of ``length`` bytes that also starts anywhere else. Sorting all
-suffixes of a corpus takes many times its size, so only a sample of positions is shuffled:
+A byte goes when it lies in a string of ``length`` bytes that also starts anywhere else; a word likewise,
+with runs of words. A text is a sequence of such units here. Sorting all suffixes of a corpus takes many
+times its size, so only a sample of positions is shuffled:
 
-1. Sample: of the grams that begin in a string of ``length`` bytes, the one with the smallest hash is
+1. Sample: of the grams that begin in a string of ``length`` units, the one with the smallest hash is
    its anchor. Equal strings have their anchor at the same offset, which is what a difference cover is
    used for, with far fewer positions.
-2. Names: positions with one anchor are taken in steps of 64. The string that covers a whole step is
-   named by a 64-bit fingerprint; equal names settle all positions of the step at once.
+2. Names: positions with one anchor are taken in steps (of 64 bytes or 8 words). The string that covers a
+   whole step is named by a 64-bit fingerprint; equal names settle all positions of the step at once.
 3. Rest: where only the part common to all strings of a step is repeated, at the ends of a repeated
-   passage, steps of 8 and then single positions are named in the same way.
+   passage, narrower steps and then single positions are named in the same way.
 
-Tables of fixed size say which names are worth looking at; a wrong yes costs a row, never a result.
+Bit tables say which names are worth looking at. They grow with the number of names up to a bound; a wrong
+yes costs a row, never a result.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +31,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyway.llm.blocks import mix, powers, split_blocks, utf8
+from keyway.llm.blocks import find_words, mix, powers, split_blocks, utf8
 from keyway.session import fresh_dir
 
-STEPS = (64, 8, 1)
-_SIEVE_BITS, _SLICES = 25, 16
+# Widths of the steps by unit.
+STEPS = {"byte": (64, 8, 1), "word": (8, 1)}
+# A bit table has 2 to this power places: the least, and what a task can hold.
+_SIEVE_BITS, _SLICES = (20, 30), 16
 _BYTE = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class Anchors:
     """Fingerprints of a block of texts, and the runs of positions that have one anchor."""
 
-    def __init__(self, texts: pa.Array, length: int):
-        data, self.offsets = utf8(texts)
-        n, gram = len(data), max(1, length * 8 // 25)
+    def __init__(self, texts: pa.Array, length: int, unit: str = "byte"):
+        if unit == "word":
+            words = find_words(texts)
+            values, self.offsets = words.hash, words.first
+        else:
+            data, self.offsets = utf8(texts)
+            values = _BYTE[data]
+        n, gram = len(values), max(1, length * 8 // 25)
         up, self.back = powers(n + 1)
-        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[:n])])
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:n])])
         room = np.diff(self.offsets) - length + 1
         full = np.flatnonzero(room > 0)
         start = np.arange(room[full].sum()) + np.repeat(self.offsets[full] - np.cumsum(room[full]) + room[full], room[full])
@@ -72,7 +83,7 @@ class Anchors:
         return mix((self.total[end] - self.total[start]) * self.back[start] + (end - start).astype(np.uint64))
 
     def steps(self, runs: np.ndarray, length: int, size: int) -> dict[str, np.ndarray]:
-        """The given runs cut at multiples of ``size`` bytes before their anchor; see ``narrower``."""
+        """The given runs cut at multiples of ``size`` units before their anchor; see ``narrower``."""
         whole = {"at": self.at, "first": self.first, "last": self.last, "text": self.text}
         return self.narrower({k: v[runs] for k, v in whole.items()}, length, size)
 
@@ -101,31 +112,50 @@ def _scan(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return docs.select("text", F.xxhash64("text").alias("owner")).mapInArrow(run, schema)
 
 
-def sieve(keys: DataFrame) -> np.ndarray:
-    """A bit table of the single BIGINT column of ``keys``, of the same size for any number of rows."""
+@dataclass(frozen=True)
+class Sieve:
+    """A bit table of names: ``holds`` is never wrong about a name it was built with."""
+
+    power: int
+    bits: np.ndarray
+
+    def holds(self, names: np.ndarray) -> np.ndarray:
+        at = names >> np.uint64(64 - self.power)
+        return self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1 > 0
+
+
+def sieve(names: DataFrame, power: int | None = None) -> Sieve:
+    """A bit table of the single BIGINT column of ``names``.
+
+    By default it has 32 to 64 places a name, between 2^20 and 2^30 of them, so its size is bounded.
+    """
+    if power is None:
+        path = fresh_dir(names.sparkSession, "names")
+        names.write.parquet(path)
+        names = names.sparkSession.read.parquet(path)
+        power = min(max(names.count().bit_length() + 5, _SIEVE_BITS[0]), _SIEVE_BITS[1])
+    size = (1 << power) // 8 // _SLICES
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << _SIEVE_BITS, bool)
-        for batch in batches:
-            bits[_place(batch.column(0).to_numpy().view(np.uint64))] = True
-        packed = [zlib.compress(np.packbits(x).tobytes(), 1) for x in np.split(bits, _SLICES)]
+        found = np.unique(np.concatenate([np.zeros(0, np.uint64), *(b.column(0).to_numpy().view(np.uint64) for b in batches)]) >> np.uint64(64 - power))
+        edges = np.searchsorted(found, np.arange(_SLICES + 1, dtype=np.uint64) << np.uint64(power) >> np.uint64(4))
+        packed = []
+        for k, (a, b) in enumerate(pairwise(edges)):
+            at, bits = found[a:b] - np.uint64(k * size * 8), np.zeros(size, np.uint8)
+            np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(128) >> (at & np.uint64(7)).astype(np.uint8))
+            packed.append(zlib.compress(bits.tobytes(), 1))
         yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(packed)], ["slice", "bits"])
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros((1 << _SIEVE_BITS) // _SLICES // 8, np.uint8)
+        bits = np.zeros(size, np.uint8)
         for batch in batches:
             for packed in batch.column("bits"):
                 bits |= np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits.tobytes()])], ["slice", "bits"])
 
     schema = "slice int, bits binary"
-    rows = keys.mapInArrow(mark, schema).groupBy("slice").applyInArrow(merge, schema).collect()
-    bits = b"".join(r["bits"] for r in sorted(rows)) or bytes((1 << _SIEVE_BITS) // 8)
-    return np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
-
-
-def _place(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
+    rows = names.mapInArrow(mark, schema).groupBy("slice").applyInArrow(merge, schema).collect()
+    return Sieve(power, np.frombuffer(b"".join(r["bits"] for r in sorted(rows)) or bytes(size * _SLICES), np.uint8))
 
 
 def _rows(columns: dict[str, np.ndarray], masks: dict[str, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
@@ -136,7 +166,7 @@ def _rows(columns: dict[str, np.ndarray], masks: dict[str, np.ndarray] | None =
         yield pa.RecordBatch.from_arrays([a.slice(at, 1 << 16) for a in arrays], list(columns))
 
 
-def _settle(docs: DataFrame, length: int, size: int, wanted: Callable[[Anchors], dict[str, np.ndarray]]) -> DataFrame:
+def _settle(docs: DataFrame, read: Callable[[pa.Array], Anchors], size: int, wanted: Callable[[Anchors], dict[str, np.ndarray]]) -> DataFrame:
     """Names the wanted steps and finds the repeated ones.
 
     Returns two kinds of rows: ``owner, first, last`` of settled steps, and ``part, times`` for the
@@ -149,7 +179,7 @@ def _settle(docs: DataFrame, length: int, size: int, wanted: Callable[[Anchors],
         found: dict[str, list[np.ndarray]] = {k: [] for k in ("whole", "part", "owner", "first", "last")}
         for batch in batches:
             for part in split_blocks(batch):
-                anchors = Anchors(part.column("text"), length)
+                anchors = read(part.column("text"))
                 if not len(anchors.at):
                     continue
                 steps = wanted(anchors)
@@ -204,56 +234,61 @@ def _settle(docs: DataFrame, length: int, size: int, wanted: Callable[[Anchors],
     return docs.sparkSession.read.parquet(path)
 
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
+def repeated_starts(docs: DataFrame, length: int, unit: str = "byte", table_power: int | None = None) -> DataFrame:
     """Ranges ``first`` to ``last`` of places in a text (``owner``, its hash) where repeated strings start."""
-    context = docs.sparkSession.sparkContext
+    context, widths = docs.sparkSession.sparkContext, STEPS[unit]
+
+    def read(texts: pa.Array) -> Anchors:
+        return Anchors(texts, length, unit)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.zeros(0, np.uint64)]
         for batch in batches:
             for part in split_blocks(batch):
-                anchors = Anchors(part.column("text"), length)
+                anchors = read(part.column("text"))
                 if len(anchors.at):
                     found.append(anchors.gram)
         gram, times = np.unique(np.concatenate(found), return_counts=True)
         yield from _rows({"gram": gram, "times": times})
 
     counted = _scan(docs, grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    tables = [context.broadcast(sieve(counted.where("times > 1").select("gram")))]
+    tables = [context.broadcast(sieve(counted.where("times > 1").select("gram"), table_power))]
     found = []
-    for level, size in enumerate(STEPS):
+    for level, size in enumerate(widths):
 
         def wanted(anchors: Anchors, level: int = level) -> dict[str, np.ndarray]:
             """Steps of this level inside steps of the levels before that are still open."""
-            runs = np.flatnonzero(tables[0].value[_place(anchors.gram)])
-            steps = anchors.steps(runs, length, STEPS[0])
+            runs = np.flatnonzero(tables[0].value.holds(anchors.gram))
+            steps = anchors.steps(runs, length, widths[0])
             for above in range(1, level + 1):
-                look = tables[above].value[_place(steps["part"])]
-                steps = anchors.narrower({k: v[look] for k, v in steps.items()}, length, STEPS[above])
+                look = tables[above].value.holds(steps["part"])
+                steps = anchors.narrower({k: v[look] for k, v in steps.items()}, length, widths[above])
             return steps
 
-        rows = _settle(docs, length, size, wanted)
+        rows = _settle(docs, read, size, wanted)
         found.append(rows.where("owner is not null").select("owner", "first", "last"))
         if size > 1:
             parts = rows.where("part is not null").groupBy("part").agg(F.sum("times").alias("times"), F.max("open").alias("open"))
-            tables.append(context.broadcast(sieve(parts.where("times > 1 and open = 1").select("part"))))
+            tables.append(context.broadcast(sieve(parts.where("times > 1 and open = 1").select("part"), table_power)))
     return reduce(DataFrame.unionAll, found)
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, unit: str = "byte", table_power: int | None = None) -> DataFrame:
     """``docs`` with its columns, ``kept`` (the UTF-8 bytes left of ``text``) and ``removed``.
 
     ``removed`` lists the maximal runs of removed bytes as ``struct(start, end)``. Strings are judged on
     the input, within a text and across texts, and never across the end of a text. Null texts count as
     empty; texts shorter than ``length`` are never touched; repeated rows are copies of each other.
     Columns of ``docs`` that have the new names already are replaced. ``length`` must exceed the widest step.
-    Runs of fewer than ``min_words`` words stay; a word that a run cuts through counts.
+
+    With ``unit`` "word", runs of ``length`` words are looked for, equal but for ASCII case and white space, and
+    go from their first word to their last. ``table_power`` sets the size of the bit tables; it changes no result.
     """
-    if length <= STEPS[0]:
-        raise ValueError(f"repeated strings must be longer than {STEPS[0]} bytes")
+    if length <= STEPS[unit][0]:
+        raise ValueError(f"repeated strings must be longer than {STEPS[unit][0]} {unit}s")
     docs = docs.drop("kept", "removed")
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    starts = repeated_starts(texts, length).groupBy("owner").agg(F.collect_set(F.struct("first", "last")).alias("_starts"))
+    starts = repeated_starts(texts, length, unit, table_power).groupBy("owner").agg(F.collect_set(F.struct("first", "last")).alias("_starts"))
     joined = docs.withColumn("_owner", F.xxhash64(F.coalesce("text", F.lit(""))))
     joined = joined.join(starts.withColumnRenamed("owner", "_owner"), "_owner", "left").select(*docs.columns, "_starts")
     run_type = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
@@ -264,6 +299,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataF
         for batch in batches:
             for part in split_blocks(batch):
                 data, offsets = utf8(part.column("text"))
+                words = find_words(part.column("text")) if unit == "word" else None
                 kept, removed = [], []
                 for i, starts in enumerate(part.column("_starts")):
                     own = data[offsets[i] : offsets[i + 1]]
@@ -272,16 +308,15 @@ def cut_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataF
                         removed.append([])
                         continue
                     edge = np.zeros(len(own) + 1, np.int64)
-                    np.add.at(edge, starts.values.field("first").to_numpy(), 1)
-                    np.add.at(edge, starts.values.field("last").to_numpy() + length, -1)
+                    begin, end = starts.values.field("first").to_numpy(), starts.values.field("last").to_numpy() + length
+                    if words is not None:
+                        at = words.first[i]
+                        begin, end = words.start[at + begin] - offsets[i], words.end[at + end - 1] - offsets[i]
+                    np.add.at(edge, begin, 1)
+                    np.add.at(edge, end, -1)
                     gone = np.cumsum(edge)[:-1] > 0
                     change = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]))).tolist()
-                    runs = []
-                    for a, b in zip(change[::2], change[1::2]):
-                        if min_words and len(own[a:b].tobytes().split()) < min_words:
-                            gone[a:b] = False
-                        else:
-                            runs.append({"start": a, "end": b})
+                    runs = [{"start": a, "end": b} for a, b in zip(change[::2], change[1::2])]
                     kept.append(own[~gone].tobytes())
                     removed.append(runs)
                 columns = [*part.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, kind)]
@@ -290,7 +325,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataF
     return joined.mapInArrow(cut, schema)
 
 
-def drop_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 400, unit: str = "byte") -> DataFrame:
     """``docs`` with the repeated passages cut from ``text``; a character that loses a byte goes whole.
 
     Every row stays, if need be with an empty text; a null text becomes an empty one.
@@ -306,7 +341,7 @@ def drop_repeats(docs: DataFrame, length: int = 400, min_words: int = 0) -> Data
             text = pa.array([x.decode(errors="ignore") for x in batch.column("kept").to_pylist()], pa.string())
             yield batch.set_column(at, "text", text).select(own).rename_columns(names)
 
-    left = cut_repeats(docs, length, min_words).withColumn("text", F.lit(None).cast("string")).select(*own, "kept")
+    left = cut_repeats(docs, length, unit).withColumn("text", F.lit(None).cast("string")).select(*own, "kept")
     return left.mapInArrow(decode, schema)
 
 

@@ -38,8 +38,9 @@ from keyway.llm.shared_files import map_file, replacing
 from keyway.session import fresh_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# A token never spans a Latin letter and a stop after it, so a space put between changes no id.
-_LETTER_STOP = "([A-Za-zÀ-ÖØ-öø-ɏ])([.,;:!?])"
+# A token never spans a Latin letter and a stop after it, so a space put between changes no id. Not so for
+# U+0130, whose lower case ends in a combining dot that the tokenizer joins to the stop.
+_LETTER_STOP = "([A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,;:!?])"
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 

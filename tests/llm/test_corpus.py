@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -45,7 +48,8 @@ def test_pipeline_keeps_one_row_of_near_copies_when_ids_repeat(spark):
     assert Counter(map(tuple, left.collect())) == Counter([(1, one), (2, two), (3, three), (4, None)])
 
 
-def test_repeated_bytes(docs, empty, texts):
+@pytest.mark.parametrize("table_power", [None, 7])
+def test_repeated_bytes(docs, empty, texts, table_power):
     length, times, want = 80, Counter(), Counter()
     data = [(i, (text or "").encode()) for i, text in texts]
     for _, b in data:
@@ -56,7 +60,7 @@ def test_repeated_bytes(docs, empty, texts):
             if times[b[k : k + length]] > 1:
                 gone[k : k + length] = True
         want[(i, np.frombuffer(b, np.uint8)[~gone].tobytes())] += 1
-    got = repeats.cut_repeats(docs, length)
+    got = repeats.cut_repeats(docs, length, table_power=table_power)
     assert Counter((r.doc_id, bytes(r.kept)) for r in got.collect()) == want
     assert got.where("size(removed) > 0").count() > 3
     left = repeats.drop_repeats(docs, length)
@@ -64,11 +68,45 @@ def test_repeated_bytes(docs, empty, texts):
     assert repeats.cut_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("table_power", [None, 7])
+def test_repeated_words(docs, empty, texts, table_power):
+    length, times, want = 12, Counter(), Counter()
+    word = re.compile(rb"[^\t-\r ]+")
+    data = [(i, (text or "").encode()) for i, text in texts]
+    runs = lambda b: [tuple(m.group().lower() for m in found[k : k + length]) for found in [[*word.finditer(b)]] for k in range(len(found) - length + 1)]
+    for _, b in data:
+        times.update(runs(b))
+    for i, b in data:
+        found, gone = [*word.finditer(b)], np.zeros(len(b), bool)
+        for k, run in enumerate(runs(b)):
+            if times[run] > 1:
+                gone[found[k].start() : found[k + length - 1].end()] = True
+        want[(i, np.frombuffer(b, np.uint8)[~gone].tobytes())] += 1
+    got = repeats.cut_repeats(docs, length, "word", table_power)
+    assert Counter((r.doc_id, bytes(r.kept)) for r in got.collect()) == want
+    assert got.where("size(removed) > 0").count() > 3
+    assert repeats.cut_repeats(empty, length, "word").count() == 0
+
+
+def test_planted_passages_go_and_clean_texts_stay(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+    passages = [words(n) for n in (49, 55, 300)]  # with the line ends, 393 bytes are not enough
+    # Other letters on either side, so that no passage goes on by chance.
+    hosts = [(i, f"{words(80)}{chr(65 + i)}\n{passages[i % 3]}\n{chr(65 + i)}{words(40)}") for i in range(12)]
+    clean = [(100 + i, words(200)) for i in range(20)]
+    df = spark.createDataFrame(hosts + clean, "doc_id long, text string").repartition(4)
+    for r in repeats.cut_repeats(df).collect():
+        text = dict(hosts + clean)[r.doc_id]
+        gone = r.doc_id < 100 and r.doc_id % 3
+        assert bytes(r.kept).decode() == (text.replace(f"\n{passages[r.doc_id % 3]}\n", "") if gone else text)
+
+
 def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
     short, fewer = " ".join("abcdefghijklmnopq" * 3), " ".join(f"lengthy{i}" for i in range(48))
     rows = [(1, f"One. {short} !"), (2, f"Two; {short} ?"), (3, f"Three. {fewer} !"), (4, f"Four; {fewer} ?")]
     left = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
-    assert {r.doc_id: r.text.split() for r in left.collect()} == {1: ["One.!"], 2: ["Two;?"], **{i: t.split() for i, t in rows[2:]}}
+    assert {r.doc_id: r.text.split() for r in left.collect()} == {1: ["One.", "!"], 2: ["Two;", "?"], **{i: t.split() for i, t in rows[2:]}}
 
 
 def test_forward_and_baum_welch_counts():
@@ -130,6 +168,27 @@ def test_training_reads_every_text(docs, texts):
     assert np.allclose(got.step, want.step) and np.allclose(got.emit, want.emit)
 
 
+def test_training_ends_when_more_rounds_change_little(spark):
+    rng = random.Random(2)
+    kinds = [[f"{k}{i}" for i in range(30)] for k in "abc"]
+    rows = [(i, " ".join(rng.choice(kinds[(i + t) % 3]) for t in range(60))) for i in range(300)]
+    docs = spark.createDataFrame(rows[:250], "doc_id long, text string").repartition(3)
+    per_word = []
+    for rounds, gain in ((27, 0.002), (27, 0.0)):
+        model = hidden_markov.train(docs, states=4, rounds=rounds, min_gain=gain)
+        held = model.read(pa.array([t for _, t in rows[250:]]))
+        per_word.append(hidden_markov.log_likelihood(model, held.kind, held.first).sum() / len(held.kind))
+    assert per_word[0] == pytest.approx(per_word[1], rel=0.02)
+
+
+def test_likelihood_comes_with_the_counts():
+    rng = np.random.default_rng(3)
+    model = hidden_markov.Model(np.zeros(0, np.uint64), rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(5), 3))
+    kind, first = rng.integers(0, 5, 400), np.array([0, 1, 30, 400])
+    got = hidden_markov.counts_and_likelihood(model, kind, first)[-1]
+    assert got == pytest.approx(hidden_markov.log_likelihood(model, kind, first).sum())
+
+
 def test_language_model_scores(docs, empty, texts):
     held = F.col("doc_id") % 7 == 2
     got = hidden_markov.score_texts(docs, held, chunk_docs=20).collect()
@@ -156,13 +215,13 @@ def test_added_tokens_keep_their_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
     # Made-up texts that quote the marks of the tokenizer.
-    quotes = ["foo <|endoftext|> bar", "end.<|endoftext|>An other", "<|startoftext|><|endoftext|>,", "<|ENDOFTEXT|> <|endoftext |>"]
+    quotes = ["\u0130: \u0130stanbul\u0130, o\u0130.", "foo <|endoftext|> bar", "end.<|endoftext|>An other", "<|startoftext|><|endoftext|>,", "<|ENDOFTEXT|> <|endoftext |>"]
     with open(path, encoding="utf-8") as file:
         table = ChunkTable(token_files.WordEncoder(file.read()))
     ids, first = token_files.encode_words(pa.array(quotes), table)
     got = [ids[a:b].tolist() for a, b in itertools.pairwise(first)]
     assert got == [library.encode(text, add_special_tokens=False).ids for text in quotes]
-    assert got[0] == [23435, 49407, 2411]
+    assert got[1] == [23435, 49407, 2411]
 
 
 def test_token_files_hold_the_library_ids(spark, docs, empty, texts):
@@ -171,8 +230,8 @@ def test_token_files_hold_the_library_ids(spark, docs, empty, texts):
     files = token_files.write_token_files(docs, path, fresh_dir(spark, "tokens"), 2, 3)
     rows = sorted(token_files.token_digests(spark, files, docs.schema["doc_id"].dataType).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == sorted(i for i, _ in texts)
-    sizes = Counter((i, len(library.encode(t or "", add_special_tokens=False).ids) + 1) for i, t in texts)
-    assert Counter((r.doc_id, r.n_tokens) for r in rows) == sizes
+    ids = [(i, np.array([*library.encode(t or "", add_special_tokens=False).ids, 2], "<u4")) for i, t in texts]
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in rows) == Counter((i, len(x), zlib.crc32(x)) for i, x in ids)
     assert [r.start for r in rows] == [0, *itertools.accumulate(r.n_tokens for r in rows)][:-1]
     none = token_files.write_token_files(empty, path, fresh_dir(spark, "tokens"), 2, 3)
     assert token_files.token_digests(spark, none, docs.schema["doc_id"].dataType).count() == 0

@@ -15,8 +15,6 @@ from keyway.llm import near_copies, pieces, repeats, tilings, toxicity
 from keyway.session import fresh_dir
 
 PASSAGE_WORDS = 51
-# So many words have a byte each at least, and one between every two.
-SHORTEST_PASSAGE = 2 * PASSAGE_WORDS - 1
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of over 50 words that occur more than once; every document stays, with what is left
     of its text."""
-    left = repeats.drop_repeats(docs, length=SHORTEST_PASSAGE, min_words=PASSAGE_WORDS)
+    left = repeats.drop_repeats(docs, PASSAGE_WORDS, "word")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)

@@ -31,9 +31,9 @@ class ChunkTable:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Encoded]], limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.place: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.int32)
         self.used = 0
@@ -60,7 +60,7 @@ class ChunkTable:
         coded = chunks.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.place) + len(distinct) > self.limit:
-            self._clear()
+            self.clear()
         new = [c for c in distinct if c not in self.place]
         for group in self.encode(new) if new else ():
             self._add(*group)

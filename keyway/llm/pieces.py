@@ -1,7 +1,7 @@
 """SentencePiece ids of whole texts, and the texts back from the ids.
 
 No piece of the model may run from a character into a following white-space marker, so the chunks
-that begin at a marker are segmented independently. Each distinct chunk is segmented once per worker
+that begin at a marker are segmented independently. Each distinct chunk is segmented once per task
 and its ids are put together by position, which gives what the library gives for the whole text.
 """
 
@@ -79,9 +79,12 @@ def _encoded(
     batches: Iterator[pa.RecordBatch], model: bytes, end_id: bool
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, sentencepiece.SentencePieceProcessor]]:
     encoder = _encoder(model)
-    for batch in batches:
-        for part in split_blocks(batch):
-            yield part, *encoder.encode(part.column("text"), end_id), encoder.model
+    try:
+        for batch in batches:
+            for part in split_blocks(batch):
+                yield part, *encoder.encode(part.column("text"), end_id), encoder.model
+    finally:  # the worker lives on and needs its memory for other steps
+        encoder.table.clear()
 
 
 def _id_lists(ids: np.ndarray, first: np.ndarray) -> list[list[int]]:

@@ -1,6 +1,6 @@
 """Bulk mode: stamp, stage sorted files, then load the staged data into the target.
 
-Unlike row mode, a bulk load first writes every row to a staging folder of its own,
+Unlike row mode, a bulk load first writes every distinct record to a staging folder of its own,
 ``<staging_root>/<keyspace>/<table>-<unique id>``, clustered by the partition key (each key in one
 file) and sorted by the full key, the layout a store's bulk loader streams most cheaply. Only when
 the whole dataset is staged is it loaded, so a failure while staging leaves the table untouched
@@ -52,12 +52,12 @@ def bulk_load(
     Writes are stamped in microseconds with ttl 0. Returns the staging path and row counts.
     """
     spec = store.require_fit(keyspace, table)
-    stamped = stamp_writes(records.select("first", "second"), write_ts=write_ts, ttl=0)
+    stamped = stamp_writes(records.select("first", "second").distinct(), write_ts=write_ts, ttl=0)
     path = staging_dir_for(staging_root, keyspace, table)
     clustering = [c for c, _ in spec.clustering if c in stamped.columns]
     staged = stage_sorted(stamped, path, spec.partition_key, clustering, store.buckets)
     staged_rows = staged.count()
-    result = store.upsert(keyspace, table, staged)
+    result = store.upsert(keyspace, table, staged, staged=True)
     deleted = False
     if delete_staged:
         remove_own_dir(store.spark, path)

@@ -73,6 +73,39 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a new file that appears under its name only when complete."""
+    fs, p = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.rename(draft, p):
+        raise OSError(f"cannot write {path}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

@@ -10,7 +10,8 @@ Every table also stores ``write_ts BIGINT`` (microseconds) and ``ttl INT`` with
 wide-column store keeps a write time and time to live per cell. Writes follow the store's rules:
 
 - a table whose columns are all key columns is a set: new keys are appended, known keys add
-  nothing (:meth:`KeyedStore.upsert`), so a replayed load changes nothing;
+  nothing (:meth:`KeyedStore.upsert`), so a replayed load changes nothing. Only where a newer write
+  changes when a known row expires is the table rewritten with the newer write time and ttl;
 - any other table keeps the latest write per key (:meth:`KeyedStore.merge`): like the store's own
   log-structured tables, a merge appends the batch's winning writes and reads resolve the latest
   write per key (:meth:`KeyedStore.current`); :meth:`KeyedStore.compact` folds the appends into one
@@ -20,22 +21,37 @@ Catalog identifiers are case-insensitive, so names are encoded losslessly: a cap
 becomes ``_`` plus the letter and ``_`` becomes ``__`` (``Ingest`` -> ``_ingest``). A store can
 carry a namespace prefix so that separate runs never share tables.
 
-Both write paths assume one writer per table at a time.
+A table's definition and the folder of its files are also kept below the store's root, one small
+file per change. Any application that opens a store on the same root finds the tables there, whatever
+its own catalog holds. A rewrite goes to a new folder beside the old one, and the table is switched to
+it once it is complete, so a failed write leaves the old rows readable.
+
+All write paths assume one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyway.operators.conform import SchemaMismatch, conform_by_name
 from keyway.operators.keys import latest_per_key, require_non_null_key
-from keyway.session import path_exists, remove_own_dir, work_dir
+from keyway.session import (
+    list_names,
+    make_dirs,
+    path_exists,
+    qualified,
+    read_small_file,
+    remove_own_dir,
+    work_dir,
+    write_small_file,
+)
 from keyway.sources.catalog import SPARK_TYPES, TableSpec
 
 META_COLUMNS = (("write_ts", "BIGINT"), ("ttl", "INT"))
@@ -63,10 +79,6 @@ def _quote(ident: str) -> str:
     return "`" + ident.replace("`", "``") + "`"
 
 
-# Parts that the rows of one partition key are dealt into when they are inserted.
-SALTS = 64
-
-
 @dataclass
 class WriteResult:
     """What a write did: rows appended or rows in the rewritten table."""
@@ -76,7 +88,10 @@ class WriteResult:
 
 
 class KeyedStore:
-    """Keyed tables below ``root``, one catalog database per keyspace."""
+    """Keyed tables below ``root``, one catalog database per keyspace.
+
+    ``buckets`` applies to the tables that this store creates; others keep their own number.
+    """
 
     def __init__(
         self,
@@ -86,9 +101,14 @@ class KeyedStore:
         buckets: int = 16,
     ):
         self.spark = spark
-        self.root = (root or f"{work_dir(spark)}/store").rstrip("/")
+        self.root = qualified(spark, root or f"{work_dir(spark)}/store").rstrip("/")
         self.namespace = namespace
         self.buckets = int(buckets)
+        # Per table: the number of the definition this session uses, its bucket count, and the folders
+        # made by this object, oldest first.
+        self._version: dict[str, int] = {}
+        self._buckets: dict[str, int] = {}
+        self._made: dict[str, list[str]] = {}
 
     # names -------------------------------------------------------------------------------
     def database(self, keyspace: str) -> str:
@@ -102,11 +122,26 @@ class KeyedStore:
         db = self.database(keyspace)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)} LOCATION '{self.root}/{db}'")
 
+    def _definitions(self, keyspace: str, table: str) -> str:
+        # A keyspace name has no dot, so this folder never meets a keyspace's own.
+        return f"{self.root}/definitions.d/{self.database(keyspace)}/{encode_name(table)}"
+
     def exists(self, keyspace: str, table: str) -> bool:
-        db = self.database(keyspace)
-        if not self.spark.catalog.databaseExists(db):
+        """Whether the store holds the table. One that another application created or rewrote is
+        registered in this session's catalog as it stands now."""
+        folder = self._definitions(keyspace, table)
+        found = [int(name.removesuffix(".json")) for name in list_names(self.spark, folder) if name.endswith(".json")]
+        if not found:
             return False
-        return self.spark.catalog.tableExists(f"{_quote(db)}.{_quote(encode_name(table))}")
+        ident = self.ident(keyspace, table)
+        if self._version.get(ident) != max(found):
+            record = json.loads(read_small_file(self.spark, f"{folder}/{max(found)}.json"))
+            columns = {k: tuple(tuple(c) for c in record[k]) for k in ("columns", "clustering")}
+            keys = {k: tuple(record[k]) for k in ("partition_key", "regular")}
+            spec = TableSpec(record["keyspace"], record["table"], **columns, **keys)
+            self._register(spec, record["buckets"], record["location"])
+            self._version[ident] = max(found)
+        return True
 
     def create(self, spec: TableSpec) -> None:
         """Creates the keyspace and table; a no-op when the same definition already exists."""
@@ -115,14 +150,20 @@ class KeyedStore:
             if have != spec:
                 raise SchemaMismatch(f"{spec.keyspace}.{spec.table} exists with another definition")
             return
+        location = self._new_folder(spec)
+        make_dirs(self.spark, location)
+        self._register(spec, self.buckets, location)
+        self._publish(spec, location)
+
+    def _new_folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{self.database(spec.keyspace)}/{encode_name(spec.table)}-{uuid.uuid4().hex[:12]}"
+
+    def _register(self, spec: TableSpec, buckets: int, location: str) -> None:
+        """Makes this session's catalog hold the table with its files in ``location``."""
+        ident = self.ident(spec.keyspace, spec.table)
         self.create_keyspace(spec.keyspace)
         cols = [f"{_quote(n)} {SPARK_TYPES[t]}" for n, t in spec.columns]
         cols += [f"{_quote(n)} {t}" for n, t in META_COLUMNS if n not in spec.column_names]
-        sort = list(spec.partition_key)
-        for name, order in spec.clustering:
-            if order != "asc":
-                break
-            sort.append(name)
         props = {
             "keyspace": spec.keyspace,
             "table": spec.table,
@@ -133,18 +174,39 @@ class KeyedStore:
         }
         tblprops = ", ".join(f"'{PROP}{k}' = '{v}'" for k, v in props.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.ident(spec.keyspace, spec.table)} ({', '.join(cols)}) "
+            f"CREATE TABLE IF NOT EXISTS {ident} ({', '.join(cols)}) "
             f"USING parquet OPTIONS (compression 'none') "
             f"CLUSTERED BY ({', '.join(_quote(c) for c in spec.partition_key)}) "
-            f"SORTED BY ({', '.join(_quote(c) for c in sort)}) INTO {self.buckets} BUCKETS "
-            f"TBLPROPERTIES ({tblprops})"
+            f"SORTED BY ({', '.join(_quote(c) for c in _sort_columns(spec))}) INTO {buckets} BUCKETS "
+            f"LOCATION '{location}' TBLPROPERTIES ({tblprops})"
         )
+        self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(ident)
+        self._buckets[ident] = buckets
+
+    def _publish(self, spec: TableSpec, location: str) -> None:
+        """Notes the table's definition and folder where other applications look for them.
+
+        Of the folders made by this object the one before stays, for readers that still use it;
+        older ones are removed.
+        """
+        ident = self.ident(spec.keyspace, spec.table)
+        number = self._version.get(ident, 0) + 1
+        folder = self._definitions(spec.keyspace, spec.table)
+        make_dirs(self.spark, folder)
+        record = asdict(spec) | {"buckets": self._buckets[ident], "location": location}
+        write_small_file(self.spark, f"{folder}/{number}.json", json.dumps(record))
+        self._version[ident] = number
+        made = self._made.setdefault(ident, [])
+        made.append(location)
+        while len(made) > 2:
+            remove_own_dir(self.spark, made.pop(0))
 
     def describe(self, keyspace: str, table: str) -> TableSpec:
         """The definition stored with the table; raises :class:`TargetNotFound` when absent."""
-        if not self.spark.catalog.databaseExists(self.database(keyspace)):
-            raise TargetNotFound(f"keyspace {keyspace!r} does not exist")
         if not self.exists(keyspace, table):
+            if not list_names(self.spark, self._definitions(keyspace, table).rpartition("/")[0]):
+                raise TargetNotFound(f"keyspace {keyspace!r} does not exist")
             raise TargetNotFound(f"table {keyspace}.{table} does not exist")
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(keyspace, table)}").collect()
         props = {r.key[len(PROP):]: r.value for r in rows if r.key.startswith(PROP)}
@@ -227,46 +289,64 @@ class KeyedStore:
         fitted = conform_by_name(with_meta, target, key=spec.key, target_name=f"{spec.keyspace}.{spec.table}")
         return require_non_null_key(fitted, spec.key)
 
-    def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = False) -> None:
-        # A bucket may take files from many tasks, so the rest of the key splits a hot partition key
-        # and Spark chooses as many tasks as the data needs; compaction leaves one file per bucket.
-        ident = self.ident(spec.keyspace, spec.table)
-        rest = [c for c in spec.column_names if c not in spec.partition_key]
-        salt = [F.pmod(F.hash(*rest), F.lit(SALTS))] if rest else []
-        laid_out = df.repartition(*spec.partition_key, *salt)
-        laid_out.write.insertInto(ident, overwrite=overwrite)
-        for session in {id(self.spark): self.spark, id(df.sparkSession): df.sparkSession}.values():
-            session.catalog.refreshTable(ident)
+    def _by_bucket(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """``df`` with the rows of a bucket in one task, so that a write leaves few files.
+
+        Spark splits a bucket that outgrows the advisory partition size, as a hot partition key's
+        does, and joins small ones.
+        """
+        count = self._buckets[self.ident(spec.keyspace, spec.table)]
+        bucket = F.pmod(F.hash(*spec.partition_key), F.lit(count))
+        return df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
 
     def is_key_only(self, spec: TableSpec) -> bool:
         return set(spec.column_names) <= set(spec.key)
 
-    def upsert(self, keyspace: str, table: str, records: DataFrame) -> WriteResult:
-        """Applies records the way the store would: set semantics or latest write wins."""
+    def upsert(self, keyspace: str, table: str, records: DataFrame, staged: bool = False) -> WriteResult:
+        """Applies records the way the store would: set semantics or latest write wins.
+
+        ``staged`` says that ``records`` are read from files that hold each key once, so they need
+        not be reduced and staged again.
+        """
         spec = self.describe(keyspace, table)
         if self.is_key_only(spec):
-            return self._append_new_keys(spec, records)
+            return self._append_new_keys(spec, records, staged)
         return self.merge(keyspace, table, records)
 
-    def _append_new_keys(self, spec: TableSpec, records: DataFrame) -> WriteResult:
+    def _append_new_keys(self, spec: TableSpec, records: DataFrame, staged: bool) -> WriteResult:
         """Appends keys the table lacks, so a replay appends nothing.
 
-        Records are deduplicated (combinable, map-side) and staged, which fixes their size. The
-        table is then probed only for those keys (see :meth:`unseen_rows`).
+        Records are reduced to the latest write per key (combinable, map-side) and staged, which
+        fixes their size. The table is then probed only for those keys (see :meth:`unseen_rows`).
         """
-        key = list(spec.key)
-        fitted = self._fit(spec, records)
-        path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
-        fitted.dropDuplicates(key).write.parquet(path)
-        incoming = self.spark.read.parquet(path)
-        if incoming.isEmpty():
+        fitted, path = self._fit(spec, records), None
+        if not staged:
+            path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
+            latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns).write.parquet(path)
+            fitted = self.spark.read.parquet(path)
+        name = f"{spec.keyspace}.{spec.table}"
+        if fitted.isEmpty():
+            result = WriteResult(name, 0)
+        elif not self.outdated_rows(spec, fitted).isEmpty():
+            result = self.merge(spec.keyspace, spec.table, fitted)
+        else:
+            result = self._append(spec, self.unseen_rows(spec, fitted).select(*fitted.columns))
+        if path:
             remove_own_dir(self.spark, path)
-            return WriteResult(f"{spec.keyspace}.{spec.table}", 0)
-        new = self.unseen_rows(spec, incoming).select(*fitted.columns)
-        result = self._write_direct(spec, new, overwrite=False)
-        remove_own_dir(self.spark, path)
         return result
 
+    def outdated_rows(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
+        """Keys of ``incoming`` (one row each) whose newer write changes when a stored row expires.
+
+        Between two writes without a ttl nothing changes that a reader could see, and these are
+        most: both filters reach the scans, which skip what holds no ttl.
+        """
+        key = list(spec.key)
+        new = incoming.select(*key, F.col("write_ts").alias("_ts"), F.col("ttl").alias("_ttl"))
+        stored = self.table(spec.keyspace, spec.table).select(*key, "write_ts", "ttl")
+        expiring = stored.where("ttl > 0").join(new, key)
+        return expiring.unionByName(stored.join(new.where("_ttl > 0"), key)).where("_ts > write_ts").select(*key)
+
     def unseen_rows(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
         """Rows of ``incoming`` (staged, one per key) whose key the table does not hold.
 
@@ -291,68 +371,66 @@ class KeyedStore:
         values = [c for c in spec.column_names if c not in spec.key]
         if not self.is_key_only(spec):
             winners = latest_per_key(fitted, list(spec.key), values=values)
-            return self._write_direct(spec, winners.select(*fitted.columns), overwrite=False)
+            return self._append(spec, winners.select(*fitted.columns))
         stored = self.table(keyspace, table).select(*fitted.columns)
         merged = latest_per_key(stored.unionByName(fitted), list(spec.key), values=values)
-        return self._write_staged(spec, merged.select(*fitted.columns), overwrite=True)
+        return self._replace(spec, self._by_bucket(spec, merged.select(*fitted.columns)))
 
     def restore(self, keyspace: str, table: str, rows: DataFrame) -> WriteResult:
         """Replaces the table's contents with ``rows`` (a snapshot with write time and ttl)."""
         spec = self.describe(keyspace, table)
-        return self._write_direct(spec, self._fit(spec, rows), overwrite=True)
+        return self._replace(spec, self._by_bucket(spec, self._fit(spec, rows)))
 
     def compact(self, keyspace: str, table: str) -> str:
-        """Rewrites the table into exactly one sorted file per bucket and switches to it.
+        """Rewrites the table into exactly one sorted file per bucket; returns its new location."""
+        spec = self.describe(keyspace, table)
+        count = self._buckets[self.ident(keyspace, table)]
+        self._replace(spec, self.current(keyspace, table).repartition(count, *spec.partition_key))
+        return self.location(keyspace, table)
+
+    def _append(self, spec: TableSpec, df: DataFrame) -> WriteResult:
+        """Adds ``df`` to the table's files; they appear only when the whole job has succeeded."""
+        ident = self.ident(spec.keyspace, spec.table)
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        self._by_bucket(spec, counted).write.insertInto(ident)
+        for session in {id(self.spark): self.spark, id(df.sparkSession): df.sparkSession}.values():
+            session.catalog.refreshTable(ident)
+        return WriteResult(f"{spec.keyspace}.{spec.table}", _observed_rows(seen))
+
+    def _replace(self, spec: TableSpec, df: DataFrame) -> WriteResult:
+        """Makes ``df`` the table's contents: written to a new folder, to which the table then switches.
 
-        The compacted copy is written beside the table under a new folder; the table's location
-        is switched only once the copy is complete, so readers see either the old files or the
-        new ones, never a half-written table. Returns the new location.
+        ``df`` may read the rows it replaces, and until the switch every reader sees these.
         """
-        spec = self.describe(keyspace, table)
-        db = self.database(keyspace)
-        name = encode_name(table)
-        tag = uuid.uuid4().hex[:12]
-        location = f"{self.root}/{db}/{name}-compacted-{tag}"
-        holder = f"{_quote(db)}.{_quote(name + '__compacting_' + tag)}"
-        sort = list(spec.partition_key) + [c for c, o in spec.clustering if o == "asc"]
-        current = self.current(keyspace, table)
+        ident = self.ident(spec.keyspace, spec.table)
+        location = self._new_folder(spec)
+        holder = f"{_quote(self.database(spec.keyspace))}.{_quote('writing__' + uuid.uuid4().hex)}"
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         (
-            current.repartition(self.buckets, *spec.partition_key)
+            df.observe(seen, F.count(F.lit(1)).alias("rows"))
             .write.format("parquet")
             .option("compression", "none")
             .option("path", location)
-            .bucketBy(self.buckets, *spec.partition_key)
-            .sortBy(*sort)
+            .bucketBy(self._buckets[ident], *spec.partition_key)
+            .sortBy(*_sort_columns(spec))
             .saveAsTable(holder)
         )
-        self.spark.sql(f"ALTER TABLE {self.ident(keyspace, table)} SET LOCATION '{location}'")
         self.spark.sql(f"DROP TABLE {holder}")
-        self.spark.catalog.refreshTable(self.ident(keyspace, table))
-        return location
-
-    def _write_direct(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> WriteResult:
-        """Inserts ``df`` straight into the table, counting rows as they are written.
-
-        Used when ``df`` does not read the rows it replaces: appends of new keys (the commit
-        protocol publishes the new files only when the job succeeds) and restores from a snapshot.
-        """
-        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        self._insert(spec, df.observe(seen, F.count(F.lit(1)).alias("rows")), overwrite=overwrite)
+        self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(ident)
+        self._publish(spec, location)
         return WriteResult(f"{spec.keyspace}.{spec.table}", _observed_rows(seen))
 
-    def _write_staged(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> WriteResult:
-        """Writes ``df`` to a new folder below the shared work folder, then into the table.
 
-        Staging cuts the lineage, so the table can be rewritten from data that no longer depends
-        on it. The staged copy is removed once the table write succeeds and kept when it fails.
-        """
-        path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        staged = self.spark.read.parquet(path)
-        rows = staged.count()
-        self._insert(spec, staged, overwrite=overwrite)
-        remove_own_dir(self.spark, path)
-        return WriteResult(f"{spec.keyspace}.{spec.table}", rows)
+def _sort_columns(spec: TableSpec) -> list[str]:
+    """The leading part of the key that ascends: Spark sorts the files of a bucket in no other order."""
+    ascending = list(spec.partition_key)
+    for name, order in spec.clustering:
+        if order != "asc":
+            break
+        ascending.append(name)
+    return ascending
 
 
 def buckets_for(expected_bytes: int, target_file_bytes: int = 512 * 1024 * 1024) -> int:

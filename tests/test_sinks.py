@@ -176,11 +176,14 @@ def test_hot_key_is_written_by_several_tasks(spark):
     store = I.open_store(spark, "hot")
     store.create(spec)
     pairs = stamp_writes(spark.range(5000).selectExpr("7 AS first", "cast(id AS int) AS second"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         assert store.upsert("ingest", "pairs", pairs).rows == 5000
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for name in settings:
+            spark.conf.unset(name)
     files = store.table("ingest", "pairs").select("_metadata.file_path").distinct().count()
     assert files > 1
     assert store.upsert("ingest", "pairs", pairs).rows in (0, None)

@@ -218,6 +218,8 @@ def upsert_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     for ks, tb in MERGED_TABLES:
         incoming = W.applicable_writes(row_writes, load_runs, ks, tb).select(*W.WRITE_COLUMNS)
         store.merge(ks, tb, incoming)
+        if (ks, tb) == W.LATEST:  # fold the appended winners into the rows they replace
+            store.compact(ks, tb)
         rows = store.current(ks, tb).select(
             F.lit(ks).alias("keyspace_name"),
             F.lit(tb).alias("table_name"),
@@ -248,6 +250,33 @@ WITH w AS (
 SELECT keyspace_name, table_name, "first", "second", write_ts, ttl FROM ranked WHERE rn = 1"""
 
 
+def apply_valid_writes(
+    store: KeyedStore, row_writes: DataFrame, load_runs: DataFrame, target_columns: DataFrame, side_table: str
+) -> DataFrame:
+    """Merges the writes that pass every check into their targets, which ``store`` must hold.
+
+    The others are appended to the folder ``side_table`` with the first check that fails, and returned.
+    """
+    spark, path = store.spark, fresh_dir(store.spark, "checked-writes")
+    W.classify_writes(row_writes, load_runs, target_columns).write.parquet(path)
+    checked = spark.read.parquet(path)
+    checked.where("reason IS NOT NULL").select("load_id", *W.WRITE_COLUMNS, "reason").write.mode("append").parquet(side_table)
+    valid = checked.where("reason IS NULL")
+    for t in valid.select("keyspace_name", "table_name").distinct().collect():  # one row per table
+        named = (F.col("keyspace_name") == t.keyspace_name) & (F.col("table_name") == t.table_name)
+        store.merge(t.keyspace_name, t.table_name, valid.where(named).select(*W.WRITE_COLUMNS))
+    return spark.read.parquet(side_table)
+
+
+def merge_valid_writes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The write log merged into the catalog's tables; returns the writes that could not be applied."""
+    target_columns = read_table(spark, base_dir, "target_columns")
+    store = open_store(spark, "valid")
+    create_catalog_tables(store, target_columns)
+    tables = (read_table(spark, base_dir, name) for name in ("row_writes", "load_runs"))
+    return apply_valid_writes(store, *tables, target_columns, fresh_dir(spark, "rejected-writes"))
+
+
 def bulk_stage_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed records bulk-loaded into ``ingest.pairs``: stamped, staged sorted, then loaded."""
     store = _store_with(spark, base_dir, "bulk", restore=[W.PAIRS])
@@ -368,16 +397,16 @@ def replayed_rows(load_runs: DataFrame, text_lines: DataFrame, target_columns: D
     return set_rows.unionByName(latest)
 
 
-def rebuild_tables_from_load_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def rebuild_tables_from_load_log(spark: SparkSession, base_dir: str, skipped_path: str | None = None) -> DataFrame:
     """Every target table rebuilt from scratch by replaying the successful loads of the log.
 
-    Loads whose target does not fit are skipped and reported in a side table (see
-    :func:`skipped_loads`). Each rebuilt table is written to a fresh store; replaying again
+    Loads whose target does not fit are skipped and reported in ``skipped_path``, a new folder (see
+    :func:`skipped_loads`); without it, below the work folder. Each rebuilt table is written to a fresh store; replaying again
     overwrites it with the same rows.
     """
     load_runs = read_table(spark, base_dir, "load_runs")
     target_columns = read_table(spark, base_dir, "target_columns")
-    skipped_loads(load_runs, target_columns).write.parquet(fresh_dir(spark, "skipped-loads"))
+    skipped_loads(load_runs, target_columns).write.parquet(skipped_path or fresh_dir(spark, "skipped-loads"))
     rows = replayed_rows(load_runs, read_lines(spark, base_dir), target_columns)
     staged_path = fresh_dir(spark, "replayed")
     rows.write.parquet(staged_path)
@@ -463,15 +492,17 @@ def resume_loads(
     plan_path = fresh_dir(spark, "resume-plan")
     resume_plan(log, text_lines, target_columns).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    started = int(time.time() * 1_000_000)
+    started, staging_root = int(time.time() * 1_000_000), fresh_dir(spark, "staging")
     to_load = plan.where(F.col("outcome") == "loaded").select("input_path", "keyspace_name", "table_name", "mode")
     lines = _load_lines(text_lines).join(to_load.select("input_path"), "input_path", "left_semi")
     records = parse_pairs(lines, keep=("input_path",)).join(to_load, "input_path")
-    for t in to_load.select("keyspace_name", "table_name").distinct().collect():
-        per_target = records.where(
-            (F.col("keyspace_name") == t.keyspace_name) & (F.col("table_name") == t.table_name)
-        ).select("first", "second")
-        store.upsert(t.keyspace_name, t.table_name, stamp_writes(per_target, write_ts=started))
+    for t in to_load.select("keyspace_name", "table_name", "mode").distinct().collect():
+        named = (F.col("keyspace_name") == t.keyspace_name) & (F.col("table_name") == t.table_name)
+        per_target = records.where(named & (F.col("mode") == t.mode)).select("first", "second")
+        if t.mode == "bulk":
+            bulk_load(store, t.keyspace_name, t.table_name, per_target, staging_root, write_ts=started)
+        else:
+            store.upsert(t.keyspace_name, t.table_name, stamp_writes(per_target, write_ts=started))
     next_id = (log.agg(F.max("load_id")).first()[0] or 0) + 1
     attempts = plan.select(
         (F.lit(next_id) + F.monotonically_increasing_id()).alias("load_id"),

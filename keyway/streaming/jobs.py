@@ -71,6 +71,7 @@ def start_latest_merge(
     checkpoint: str,
     key: Sequence[str] = ("first",),
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keeps the latest write per key of a stream of ``(first, second, write_ts, ttl)`` writes.
 
@@ -78,6 +79,7 @@ def start_latest_merge(
     ``max(struct)`` aggregation whose state lives in the state store across restarts. In update
     mode each micro-batch emits only the keys whose winner changed; they are merged into the
     table, which keeps the greater of stored and incoming, so order and replays do not matter.
+    Every ``compact_every`` batches the table is rewritten with one row per key.
     """
     spec = store.require_fit(keyspace, table)
     values = [c for c in spec.column_names if c not in key]
@@ -86,8 +88,10 @@ def start_latest_merge(
     latest = valid.groupBy(*key).agg(F.max(winner_struct(order)).alias("_w"))
     flat = latest.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order])
 
-    def write(batch: DataFrame, _epoch: int) -> None:
+    def write(batch: DataFrame, epoch: int) -> None:
         store.merge(keyspace, table, batch)
+        if (epoch + 1) % compact_every == 0:
+            store.compact(keyspace, table)
 
     writer = flat.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -229,3 +229,35 @@ ODD_CASES = [
 def test_sink_on_odd_rows(spark, query, sql):
     base = scale_dir("odd")
     assert_same_rows(query(spark, base), duck(base), sql)
+
+
+def test_only_valid_writes_are_merged(spark):
+    from keyway.session import fresh_dir
+
+    columns = I.read_table(spark, scale_dir("sf0.01"), "target_columns")
+    store = I.open_store(spark, "checked")
+    I.create_catalog_tables(store, columns)
+    loads = spark.createDataFrame([(1, "ingest", "pairs"), (2, "ingest", "renamed")], "load_id long, keyspace_name string, table_name string")
+    log = [(1, 1, 2, 10, 0), (1, None, 2, 10, 0), (1, 3, 4, 10, -1), (2, 5, 6, 10, 0), (9, 7, 8, 10, 0)]
+    writes = spark.createDataFrame(log, "load_id long, first int, second int, write_ts long, ttl int")
+    rejected = I.apply_valid_writes(store, writes, loads, columns, fresh_dir(spark, "side"))
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_ttl", "null_key", "unfit_target", "unknown_load"]
+    assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == [(1, 2)]
+
+
+def test_a_resumed_bulk_load_is_a_bulk_load(spark, monkeypatch):
+    from keyway.session import fresh_dir
+
+    columns = I.read_table(spark, scale_dir("sf0.01"), "target_columns")
+    store = I.open_store(spark, "modes")
+    I.create_catalog_tables(store, columns)
+    lines = spark.createDataFrame([("/a/1", 1, "1 2"), ("/b/1", 1, "3 4")], "file_path string, line_no long, value string")
+    runs = spark.createDataFrame(
+        [(1, "ingest", "pairs", "row", "/a/", "stopped"), (2, "ingest", "pairs", "bulk", "/b/", "failed")],
+        "load_id long, keyspace_name string, table_name string, mode string, input_path string, status string",
+    ).selectExpr("*", "timestamp'2026-10-01' started_at", "cast(null AS timestamp) finished_at")
+    staged, bulk = [], I.bulk_load
+    monkeypatch.setattr(I, "bulk_load", lambda *a, **k: staged.append(bulk(*a, **k)))
+    I.resume_loads(spark, runs, lines, columns, store, fresh_dir(spark, "attempts"))
+    assert [tuple(r)[:2] for r in spark.read.parquet(staged[0].staging_dir).collect()] == [(3, 4)] and len(staged) == 1
+    assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == [(1, 2), (3, 4)]

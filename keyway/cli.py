@@ -108,11 +108,14 @@ def read_rows(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{args.keyspace}.{args.table} is in {args.output}")
 
 
+def parse_args(argv: list[str]) -> argparse.Namespace:
+    """The options of a call; ``load`` is meant when no command is named."""
+    named = not argv or argv[0] in (*COMMANDS, "-h", "--help")
+    return parser().parse_args(argv if named else ["load", *argv])
+
+
 def main(argv: list[str] | None = None) -> int:
-    given = list(sys.argv[1:] if argv is None else argv)
-    if given and given[0] not in (*COMMANDS, "-h", "--help"):
-        given.insert(0, "load")
-    args = parser().parse_args(given)
+    args = parse_args(sys.argv[1:] if argv is None else argv)
     run = {"create": create_table, "load": load_files, "read": read_rows}[args.command]
     try:
         run(build_session(f"keyway-{args.command}"), args)

@@ -71,7 +71,7 @@ def byte_level_alphabet() -> dict[str, int]:
 class Aligner:
     """Two tokenizers and a table of the chunks aligned so far; ``trim`` starts it anew beyond ``limit`` chunks."""
 
-    def __init__(self, byte_level: str, pieces: bytes, limit: int = 1_000_000):
+    def __init__(self, byte_level: str, pieces: bytes, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True

@@ -6,31 +6,39 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyway.session import work_dir
+from keyway.session import fresh_dir
 
 
 def connected(links: DataFrame) -> DataFrame:
     """The components of undirected ``links`` (``a``, ``b``, both BIGINT).
 
     Returns ``id`` and ``root``, the smallest id of its component, for every id that is not itself a
-    root. Alternates large-star and small-star steps until nothing changes, which takes few rounds
-    even for long chains. Every round is a set of combinable aggregations whose outcome is
-    checkpointed to the shared folder.
+    root. Alternates large-star and small-star steps until every component is a star around its root,
+    which takes few rounds even for long chains. Every round is a set of combinable aggregations whose
+    outcome is written to the shared folder.
     """
-    work_dir(links.sparkSession)
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-    edges, seen = edges.distinct().checkpoint(), None
-    while True:
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
-        if found == seen or not found[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        seen = found
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"))
+    while not _only_stars(edges):
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        low = edges.groupBy("a").agg(F.min("b").alias("m"))
-        up = edges.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = up.union(low).distinct().checkpoint()
+        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
+        pairs = F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
+        edges = _written(small.select(F.inline(pairs)).where("a <> b").distinct())
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).distinct()
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    path = fresh_dir(edges.sparkSession, "links")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.parquet(path)
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every id that has a smaller neighbour has just one, which has none itself."""
+    ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("to")), F.struct(F.col("b").alias("id"), F.lit(None).alias("to")))
+    ids = edges.select(F.inline(ends)).groupBy("id").agg(F.min("to").alias("low"), F.max("to").alias("high"), F.count("*").alias("n"), F.count("to").alias("up"))
+    return not ids.agg(F.max((F.col("low") < F.col("high")) | F.col("up").between(1, F.col("n") - 1))).first()[0]
 
 
 def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -198,14 +198,16 @@ def learn_lexicon(sample: Sequence[tuple[str, int]], min_share: float = 0.02, ma
     wholes: Counter = Counter()
     clean_words: Counter = Counter()
     size = Counter(label for _, label in sample)
-    for text, label in sample:
-        words = {w for w in WORD.findall(text.lower()) if len(w) >= 3}
-        counts[label].update({w[:k] for w in words for k in range(3, min(len(w), 15) + 1)})
-        if label:
-            wholes.update(words)
-        else:
-            clean_words.update(words)
     least = max(3, min_share * size[1])
+    for wanted in (1, 0):
+        for text in (text for text, label in sample if label == wanted):
+            words = {w for w in WORD.findall(text.lower()) if len(w) >= 3}
+            begins = {w[:k] for w in words for k in range(3, min(len(w), 15) + 1)}
+            # In clean texts only the beginnings count that enough toxic ones have.
+            counts[wanted].update(begins if wanted else begins & counts[1].keys())
+            (wholes if wanted else clean_words).update(words)
+        if wanted:
+            counts[1] = Counter({p: n for p, n in counts[1].items() if n >= least})
 
     def typical(p: str) -> bool:
         return counts[1][p] >= least and counts[1][p] * (size[0] + 1) > 20 * (counts[0][p] + 0.5) * (size[1] + 1)

@@ -19,12 +19,13 @@ def connected(links: DataFrame) -> DataFrame:
     """
     edges = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"))
     while not _only_stars(edges):
-        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        small = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
-        pairs = F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
-        edges = _written(small.select(F.inline(pairs)).where("a <> b").distinct())
+        # Every id moves from its smaller neighbour to that one's smallest neighbour,
+        low = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+        moved = edges.join(low, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
+        # then the smaller neighbours of an id, and the id itself, to the smallest of them.
+        least = moved.join(moved.groupBy("a").agg(F.min("b").alias("m")), "a")
+        edges = least.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
+        edges = _written(edges.distinct())
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).distinct()
 
 
@@ -36,8 +37,8 @@ def _written(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every id that has a smaller neighbour has just one, which has none itself."""
-    ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("to")), F.struct(F.col("b").alias("id"), F.lit(None).alias("to")))
-    ids = edges.select(F.inline(ends)).groupBy("id").agg(F.min("to").alias("low"), F.max("to").alias("high"), F.count("*").alias("n"), F.count("to").alias("up"))
+    ends = edges.select(F.col("a").alias("id"), F.col("b").alias("to")).union(edges.select("b", F.lit(None)))
+    ids = ends.groupBy("id").agg(F.min("to").alias("low"), F.max("to").alias("high"), F.count("*").alias("n"), F.count("to").alias("up"))
     return not ids.agg(F.max((F.col("low") < F.col("high")) | F.col("up").between(1, F.col("n") - 1))).first()[0]
 
 

@@ -34,11 +34,15 @@ FEATURES = ("exact", "misspelled", "quoted", "density")
 
 @dataclass(frozen=True)
 class Term:
-    """A lexicon entry: the start of a word, or a whole word; ``edits`` misspellings are tolerated."""
+    """A lexicon entry: the start of a word, or a whole word.
+
+    ``slack`` says which misspelling is tolerated: 0 none, 1 one edit behind the first letter, 2 one edit
+    anywhere.
+    """
 
     text: str
     whole: bool
-    edits: int
+    slack: int
 
 
 @dataclass(frozen=True)
@@ -55,57 +59,68 @@ class Automaton:
 def build_automaton(terms: Sequence[Term]) -> Automaton:
     """Intersects the lexicon's trie with Levenshtein automata and makes the result deterministic.
 
-    A state of the search is a set of (trie node, edits spent); edits are insertions, deletions and
-    substitutions of a byte. An empty lexicon gives an automaton without hits.
+    An edit inserts, leaves out or replaces a byte, or swaps two neighbours. A state of the search is a
+    set of (trie node, byte still owed by a swap or -1) with the slack that each has used: an edit at the
+    first byte uses 2, any other 1, and only one is made. An empty lexicon gives an automaton without hits.
     """
     nodes: list[dict[int, int]] = [{}]
-    spare, ends = [0], [None]
+    slack, ends = [0], [None]
     for term in terms:
         at = 0
-        spare[0] = max(spare[0], term.edits)
+        slack[0] = max(slack[0], term.slack)
         for b in term.text.encode():
             if b not in nodes[at]:
                 nodes[at][b] = len(nodes)
                 nodes.append({})
-                spare.append(0)
+                slack.append(0)
                 ends.append(None)
             at = nodes[at][b]
-            spare[at] = max(spare[at], term.edits)
+            slack[at] = max(slack[at], term.slack)
         ends[at] = term
     letters = sorted({b for node in nodes for b in node})
     letter = np.zeros(256, np.int64)
     letter[letters] = np.arange(1, len(letters) + 1)
 
-    def closed(items: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-        todo = list(items)
-        while todo:  # a byte of the term may be missing from the word
-            at, edits = todo.pop()
-            for to in nodes[at].values():
-                if edits < spare[to] and at and (to, edits + 1) not in items:
-                    items.add((to, edits + 1))
-                    todo.append((to, edits + 1))
-        best: dict[int, int] = {}
-        for at, edits in items:
-            best[at] = min(edits, best.get(at, 9))
-        return frozenset(best.items())
-
-    def after(state: frozenset[tuple[int, int]], b: int) -> frozenset[tuple[int, int]]:
-        items = set()
-        for at, edits in state:
+    def after(state: frozenset[tuple[int, int, int]], b: int) -> frozenset[tuple[int, int, int]]:
+        best: dict[tuple[int, int], int] = {}
+
+        def reach(at: int, owed: int, used: int) -> None:
+            if used <= slack[at]:
+                best[at, owed] = min(used, best.get((at, owed), used))
+
+        for at, owed, used in state:
+            if owed >= 0:
+                if owed == b:
+                    reach(at, -1, used)
+                continue
             end = ends[at]
-            if end is not None and not end.whole and edits <= end.edits:
-                items.add((at, edits))
+            if end is not None and not end.whole and used <= end.slack:
+                reach(at, -1, used)
+            if b in nodes[at]:
+                reach(nodes[at][b], -1, used)
+            if used:
+                continue
+            edit = 1 if at else 2
+            reach(at, -1, edit)
             for c, to in nodes[at].items():
-                if c == b:
-                    items.add((to, edits))
-                elif edits < spare[to] and at:  # the first byte must be right
-                    items.add((to, edits + 1))
-            if at and edits < spare[at]:
-                items.add((at, edits + 1))
-        return closed(items)
-
-    start = closed({(0, 0)})
-    known, todo, step, label = {frozenset(): 0, start: 1}, deque([start]), [[0] * (len(letters) + 1)], [0, 0]
+                reach(to, -1, edit)
+                if b in nodes[to]:
+                    reach(nodes[to][b], -1, edit)  # c is left out
+                    reach(nodes[to][b], c, edit)  # c follows b
+        return frozenset((at, owed, used) for (at, owed), used in best.items())
+
+    def label_of(state: frozenset[tuple[int, int, int]]) -> int:
+        found = [0 if used else 1 for at, owed, used in state if owed < 0 and ends[at] and used <= ends[at].slack]
+        last = any(
+            ends[to] and ends[to].slack >= (1 if at else 2)
+            for at, owed, used in state
+            if owed < 0 and not used
+            for to in nodes[at].values()
+        )  # the term's last byte is left out
+        return 1 if 1 in found else 2 if found or last else 0
+
+    start = frozenset({(0, -1, 0)})
+    known, todo, step = {frozenset(): 0, start: 1}, deque([start]), [[0] * (len(letters) + 1)]
     order = [frozenset(), start]
     while todo:
         state = todo.popleft()
@@ -118,12 +133,8 @@ def build_automaton(terms: Sequence[Term]) -> Automaton:
                 todo.append(to)
             row.append(known[to])
         step.append(row)
-    label = [
-        min((1 + (e > 0) for at, e in state if ends[at] is not None and e <= ends[at].edits), default=0)
-        for state in order
-    ]
     table = np.array(step, np.int32)
-    return Automaton(letter, table, np.array(label, np.int8), (table == np.arange(len(table))[:, None]).all(1))
+    return Automaton(letter, table, np.array([label_of(state) for state in order], np.int8), (table == np.arange(len(table))[:, None]).all(1))
 
 
 def run_automaton(machine: Automaton, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -191,8 +202,8 @@ def learn_lexicon(sample: Sequence[tuple[str, int]], min_share: float = 0.02, ma
     """Word beginnings that mark toxic texts, from ``(text, label)`` pairs.
 
     A beginning counts when at least ``min_share`` of the toxic texts have a word with it and clean
-    ones hardly do. It is lengthened while that loses next to none of its texts. A term keeps one
-    edit of tolerance only if no more clean texts than before are hit with it.
+    ones hardly do. It is lengthened while that loses next to none of its texts. A term of four letters or
+    more keeps as much slack as hits next to no further clean texts.
     """
     counts = {0: Counter(), 1: Counter()}
     wholes: Counter = Counter()
@@ -226,22 +237,18 @@ def learn_lexicon(sample: Sequence[tuple[str, int]], min_share: float = 0.02, ma
         else:
             todo += longer
     found = sorted(found, key=lambda p: (-counts[1][p], p))[:max_terms]
-    by_letter: dict[str, list[str]] = {}
-    for w in clean_words:
-        by_letter.setdefault(w[0], []).append(w)
+    alike = sorted(clean_words)
+    data, offsets = utf8(pa.array(alike, pa.string()))
+    texts = np.array([clean_words[w] for w in alike])
     terms = []
     for p in found:
         whole = wholes[p] >= 0.95 * counts[1][p]
-        loose = Term(p, whole, 1)
-        if len(p) >= 5:
-            machine = build_automaton([loose])
-            alike = by_letter.get(p[0], [])
-            data, offsets = utf8(pa.array(alike, pa.string()))
-            labels = run_automaton(machine, data, offsets[:-1], offsets[1:])
-            texts = sum(clean_words[alike[i]] for i in np.flatnonzero(labels == 2))
-            terms.append(loose if texts <= 0.0005 * size[0] else Term(p, whole, 0))
-        else:
-            terms.append(Term(p, whole, 0))
+        for slack in (2, 1, 0) if len(p) >= 4 else (0,):
+            term = Term(p, whole, slack)
+            labels = run_automaton(build_automaton([term]), data, offsets[:-1], offsets[1:]) if slack else np.zeros(0)
+            if texts[np.flatnonzero(labels == 2)].sum() <= 0.0005 * size[0]:
+                terms.append(term)
+                break
     return terms
 
 

@@ -34,11 +34,16 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def url_shape(url: Column) -> Column:
-    """The whole address with digits alike and its scheme and host in ASCII lower case; null is empty."""
+    """What the models read of an address: all but the last label of its host and a port after it.
+
+    Rules often decide by that label (``com``), so models that saw it would learn little else. Digits are
+    alike, scheme and host are in ASCII lower case, and null is empty.
+    """
     url = F.coalesce(url, F.lit(""))
     front = F.regexp_extract(url, "(?s)^.*?://[^/?#]*", 0)
     rest = F.substring(url, F.char_length(front) + 1, F.char_length(url))
-    return F.regexp_replace(F.concat(F.translate(front, UPPER, LOWER), rest), "[0-9]", "0")
+    kept = F.regexp_replace(F.translate(front, UPPER, LOWER), r"\.[^.]*$", "")
+    return F.regexp_replace(F.concat(kept, rest), "[0-9]", "0")
 
 
 def match_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
@@ -88,8 +93,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     Returns ``page_id, host, path, rule, verdict, score``. Rules decide where one fits; elsewhere an
     address is allowed when its score (log-likelihood difference per character) reaches the
     threshold that separates the rule-decided addresses best if both groups' scores are normal. If
-    the rules decide only one way, or nothing, the threshold is 0. Scores are of the whole address, its
-    query and fragment included. A null address, or one without ``://``, has an empty host and path; null
+    the rules decide only one way, or nothing, the threshold is 0. Scores are of the address without
+    its host's last label, query and fragment included. A null address, or one without ``://``, has an empty host and path; null
     is scored as an empty string. Repeated rows get equal verdicts, and an empty table gives an empty result.
     """
     host, path = split_url(F.col("url"))

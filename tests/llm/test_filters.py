@@ -62,6 +62,39 @@ def test_whole_addresses_are_scored(spark):
     assert len(score) == len(urls) and score[2] > score[3] and score[4] > score[5]
 
 
+def test_address_scores_equal_direct_counts(spark):
+    rng = random.Random(5)
+    hosts = [f"{rng.choice('abc')}{rng.choice('xyz')}.{end}" for end in ("com", "net", "org") for _ in range(6)]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['es', 'fr', 'en'])}/{rng.randint(1, 99)}?q={rng.choice('ab')}" for _ in range(80)]
+    urls += [urls[0], None, "", "no address", "http://Localhost:80/a"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_models.judge_urls(pages).collect()}
+    assert len(got) == len(urls)
+
+    def grams(url: str | None) -> list[str]:
+        front, mark, rest = (url or "").partition("://")
+        host = re.match("[^/?#]*", rest)[0]
+        shape = front + mark + (host.lower().rpartition(".")[0] or host.lower()) + rest[len(host) :]
+        padded = "^^^" + re.sub("[0-9]", "0", shape) + "$"
+        return [padded[k : k + 4] for k in range(len(padded) - 3)]
+
+    seen = {"allow": Counter(), "block": Counter()}
+    for i, url in enumerate(urls):
+        if got[i].rule:
+            seen[got[i].verdict].update(g[k:] for g in grams(url) for k in range(3))
+            seen[got[i].verdict].update("<" + g[k:3] for g in grams(url) for k in range(3))
+
+    def log_p(side: str, gram: str) -> float:
+        p = 1 / 64
+        for k in (2, 1, 0):
+            p = (seen[side][gram[k:]] + 2 * p) / (seen[side]["<" + gram[k:3]] + 2)
+        return np.log(p)
+
+    for i, url in enumerate(urls):
+        gains = [log_p("allow", g) - log_p("block", g) for g in grams(url)]
+        assert np.isclose(got[i].score, np.mean(gains)), url
+
+
 def test_automaton_accepts_one_edit():
     terms = [toxicity.Term("rascal", True, 1), toxicity.Term("gru", False, 0)]
     machine = toxicity.build_automaton(terms)
@@ -71,6 +104,41 @@ def test_automaton_accepts_one_edit():
     assert toxicity.run_automaton(machine, data, end - [len(w) for w in words], end).tolist() == list(words.values())
 
 
+def _edits(a: str, b: str) -> int:
+    """Insertions, deletions, replacements and swaps of neighbours that lead from ``a`` to ``b``."""
+    cost = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1) if not i * j}
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            cost[i, j] = min(cost[i - 1, j] + 1, cost[i, j - 1] + 1, cost[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
+                cost[i, j] = min(cost[i, j], cost[i - 2, j - 2] + 1)
+    return cost[len(a), len(b)]
+
+
+def test_misspellings_equal_edit_distance():
+    rng = random.Random(11)
+    for _ in range(60):
+        texts = {"".join(rng.choices("abc", k=rng.randint(3, 5))) for _ in range(4)}
+        terms = [toxicity.Term(t, rng.random() < 0.5, rng.randint(0, 2)) for t in sorted(texts)]
+        words = ["".join(rng.choices("abcd", k=rng.randint(1, 7))) for _ in range(200)]
+
+        def label(word: str) -> int:
+            best = 0
+            for t in terms:
+                for w in [word] if t.whole else [word[:k] for k in range(1, len(word) + 1)]:
+                    if w == t.text:
+                        return 1
+                    near = t.slack == 2 and _edits(w, t.text) <= 1
+                    if near or t.slack and w[0] == t.text[0] and _edits(w[1:], t.text[1:]) <= 1:
+                        best = 2
+            return best
+
+        data = np.frombuffer("".join(words).encode(), np.uint8)
+        end = np.cumsum([len(w) for w in words])
+        got = toxicity.run_automaton(toxicity.build_automaton(terms), data, end - [len(w) for w in words], end)
+        assert got.tolist() == [label(w) for w in words]
+
+
 def test_quotation_is_told_from_abuse():
     # Made-up lines around a hit.
     assert toxicity.is_quoted('The review said "what a ', '" and closed.')

@@ -273,7 +273,9 @@ def repeated_starts(docs: DataFrame, length: int, unit: str = "byte", table_powe
     return reduce(DataFrame.unionAll, found)
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, unit: str = "byte", table_power: int | None = None) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, length: int = 400, unit: str = "byte", table_power: int | None = None, decode: bool = False
+) -> DataFrame:
     """``docs`` with its columns, ``kept`` (the UTF-8 bytes left of ``text``) and ``removed``.
 
     ``removed`` lists the maximal runs of removed bytes as ``struct(start, end)``. Strings are judged on
@@ -283,6 +285,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, unit: str = "byte", table_po
 
     With ``unit`` "word", runs of ``length`` words are looked for, equal but for ASCII case and white space, and
     go from their first word to their last. ``table_power`` sets the size of the bit tables; it changes no result.
+    With ``decode``, ``kept`` is a string; a character that loses a byte goes whole.
     """
     if length <= STEPS[unit][0]:
         raise ValueError(f"repeated strings must be longer than {STEPS[unit][0]} {unit}s")
@@ -292,7 +295,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, unit: str = "byte", table_po
     joined = docs.withColumn("_owner", F.xxhash64(F.coalesce("text", F.lit(""))))
     joined = joined.join(starts.withColumnRenamed("owner", "_owner"), "_owner", "left").select(*docs.columns, "_starts")
     run_type = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.BinaryType())]).add("removed", T.ArrayType(run_type))
+    schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.StringType() if decode else T.BinaryType())]).add("removed", T.ArrayType(run_type))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -319,7 +322,8 @@ def cut_repeats(docs: DataFrame, length: int = 400, unit: str = "byte", table_po
                     runs = [{"start": a, "end": b} for a, b in zip(change[::2], change[1::2])]
                     kept.append(own[~gone].tobytes())
                     removed.append(runs)
-                columns = [*part.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, kind)]
+                left = pa.array([x.decode(errors="ignore") for x in kept], pa.string()) if decode else pa.array(kept, pa.binary())
+                columns = [*part.columns[:-1], left, pa.array(removed, kind)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return joined.mapInArrow(cut, schema)
@@ -330,19 +334,10 @@ def drop_repeats(docs: DataFrame, length: int = 400, unit: str = "byte") -> Data
 
     Every row stays, if need be with an empty text; a null text becomes an empty one.
     """
-
-    names, schema = docs.columns, docs.schema
+    names = docs.columns
     docs = docs.withColumnsRenamed({"kept": "_own_kept", "removed": "_own_removed"})
-    own = docs.columns
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
-            text = pa.array([x.decode(errors="ignore") for x in batch.column("kept").to_pylist()], pa.string())
-            yield batch.set_column(at, "text", text).select(own).rename_columns(names)
-
-    left = cut_repeats(docs, length, unit).withColumn("text", F.lit(None).cast("string")).select(*own, "kept")
-    return left.mapInArrow(decode, schema)
+    left = cut_repeats(docs, length, unit, decode=True)
+    return left.withColumn("text", F.col("kept")).select(docs.columns).toDF(*names)
 
 
 def cut_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 1. A first scan notes each text's number of shingles and a fingerprint of its shingle set, and counts
    shingles in a table of fixed size.
-2. Two sets of the wanted similarity share at least one of their rarest shingles (a fifth of them at
-   0.8). These are shuffled, and sets that share one fall into one family. Texts in no family have no
-   near copy and are done.
+2. Two sets of the wanted similarity share several of their rarest shingles (of about a fifth of them at
+   0.8). These are shuffled, and sets that share enough of them fall into one family. Texts in no family
+   have no near copy and are done.
 3. A family is cut into tiles of sets of similar size. In a tile, bit counts of hashed bitmaps bound
    the overlap of two sets from above, and only pairs within reach are intersected.
 
@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from keyway.llm.blocks import find_words, mix, shingle_hashes, split_blocks
 from keyway.llm.components import connected, local_roots
+from keyway.llm.id_filter import maybe_in
 from keyway.session import fresh_dir
 
 _BITS, _SLICES = 22, 16
+# A shingle of so many sets or fewer is looked at pair by pair.
+_FEW = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -101,8 +104,31 @@ def chains(
     return order, np.flatnonzero(np.concatenate([[True], ~near])[: len(keys)]), most, np.flatnonzero(near) + 1
 
 
+def shared_needed(n: np.ndarray) -> np.ndarray:
+    """How many of their rarest shingles two near copies share at least, by the size of the smaller one."""
+    return 1 + n // 40
+
+
+def entry_pairs(sizes: np.ndarray, begin: np.ndarray, count: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of every two entries of a chain (``count`` entries from ``begin`` on) that are similar in size."""
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for step in range(1, int(count.max(initial=1))):
+        left = count > step
+        begin, count = begin[left], count[left]
+        at = np.arange((count - step).sum()) + np.repeat(begin - np.cumsum(count - step) + count - step, count - step)
+        at = at[100 * sizes[at] >= percent * sizes[at + step]]
+        a.append(at)
+        b.append(at + step)
+    return np.concatenate(a), np.concatenate(b)
+
+
 def family_links(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """Links ``a``-``b`` between fingerprints whose sets share one of their rarest shingles."""
+    """Links ``a``-``b`` between fingerprints whose sets share enough of their rarest shingles.
+
+    Unrelated texts of a large corpus share a rare shingle or two by chance, so one alone links no pair:
+    the shingles that a pair shares are counted. Only a shingle of more than ``_FEW`` sets links all of
+    them at once, as their pairs would be too many.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +141,8 @@ def family_links(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -
                     # Rare places first, ties in hash order: one order for all texts.
                     order = steps[(hashes >> np.uint64(64 - _BITS)).astype(np.int64)].astype(np.uint64)
                     order = (order << np.uint64(56)) | (mix(hashes) >> np.uint64(8))
-                    need = len(hashes) - (percent * len(hashes) + 99) // 100 + 1
+                    need = len(hashes) - (percent * len(hashes) + 99) // 100 + int(shared_needed(len(hashes)))
+                    need = min(need, len(hashes))
                     keys.append(np.partition(order, need - 1)[:need])
                     needs.append(need)
                     prints.append(fingerprint(hashes))
@@ -124,41 +151,76 @@ def family_links(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -
             sizes = np.repeat(np.array(sizes, np.int64), needs)
             yield from merged(np.concatenate(keys).view(np.int64), np.repeat(np.array(prints, np.int64), needs), sizes)
 
+    def distinct(keys: np.ndarray, prints: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+        """Entries without those that repeat a key and print."""
+        order = np.lexsort((prints, keys))
+        k, p = keys[order], prints[order]
+        order = order[np.concatenate([[True], (k[1:] != k[:-1]) | (p[1:] != p[:-1])])[: len(k)]]
+        return [x[order] for x in (keys, prints, *more)]
+
     def merged(keys: np.ndarray, prints: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One row per shingle and chain of sizes, and a link from every print to its local root."""
-        nodes, at = np.unique(prints, return_inverse=True)
+        """One row per shingle and set. Of a shingle with many sets one row per chain of sizes is left,
+        with a link from every print to its local root."""
+        keys, prints, sizes = distinct(keys, prints, sizes)
         order, begin, most, linked = chains(keys, sizes, sizes, percent)
-        keys, at, sizes = keys[order], at[order], sizes[order]
-        root = local_roots(len(nodes), at[linked], at[linked - 1])
+        keys, prints, sizes = keys[order], prints[order], sizes[order]
+        count = np.diff(np.append(begin, len(keys)))
+        many = np.repeat(count > _FEW, count)
+        nodes, at = np.unique(prints[many], return_inverse=True)
+        place = np.cumsum(many) - 1
+        linked = linked[many[linked]]
+        root = local_roots(len(nodes), at[place[linked]], at[place[linked - 1]])
         inner = np.flatnonzero(root != np.arange(len(nodes)))
-        span = sizes[begin] << 32 | most[np.append(begin[1:], len(keys)) - 1]
-        link = np.arange(len(begin) + len(inner)) >= len(begin)
-        key = np.concatenate([keys[begin], nodes[inner]])
-        a = np.concatenate([nodes[root[at[begin]]], nodes[inner]])
-        b = pa.array(np.concatenate([np.zeros(len(begin), np.int64), nodes[root[inner]]]), mask=~link)
+        few, begin, last = np.flatnonzero(~many), begin[count > _FEW], (begin + count - 1)[count > _FEW]
+        # A span of sizes is negative where it stands for many sets.
+        span = np.concatenate([sizes[few] << 32 | sizes[few], -(sizes[begin] << 32 | most[last])])
+        link = np.arange(len(span) + len(inner)) >= len(span)
+        key = np.concatenate([keys[few], keys[begin], nodes[inner]])
+        a = np.concatenate([prints[few], nodes[root[at[place[begin]]]], nodes[inner]])
+        b = pa.array(np.concatenate([np.zeros(len(span), np.int64), nodes[root[inner]]]), mask=~link)
         sizes = pa.array(np.concatenate([span, np.zeros(len(inner), np.int64)]), mask=link)
         for k in range(0, len(key), 1 << 16):
             part = slice(k, k + (1 << 16))
             yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(a[part]), b[part], sizes[part]], ["key", "a", "b", "sizes"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> Iterator[pa.RecordBatch]:
+            columns = [np.minimum(a, b), np.maximum(a, b), needed.astype(np.int64)]
+            for k in range(0, len(a), 1 << 16):
+                yield pa.RecordBatch.from_arrays([pa.array(x[k : k + (1 << 16)]) for x in columns], ["a", "b", "needed"])
+
         keys, prints, sizes = ([np.zeros(0, np.int64)] for _ in range(3))
         for batch in batches:
             link = batch.column("b").is_valid()
-            yield batch.filter(link).select(["a", "b"])
+            a, b = (batch.filter(link).column(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in "ab")
+            yield from links(a, b, np.zeros(len(a)))
             rest = batch.filter(pc.invert(link))
             for values, name in ((keys, "key"), (prints, "a"), (sizes, "sizes")):
                 values.append(rest.column(name).to_numpy(zero_copy_only=False).astype(np.int64))
-        nodes, at = np.unique(np.concatenate(prints), return_inverse=True)
-        keys, sizes = np.concatenate(keys), np.concatenate(sizes)
-        order, _, _, linked = chains(keys, sizes >> 32, sizes & 0xFFFFFFFF, percent)
-        at = at[order]
-        root = local_roots(len(nodes), at[linked], at[linked - 1])
+        keys, prints, sizes = (np.concatenate(x) for x in (keys, prints, sizes))
+        # The same set comes from several tasks; a row for many sets goes on standing for them.
+        single = sizes > 0
+        once = distinct(keys[single], prints[single], sizes[single])
+        keys, prints, sizes = (np.concatenate([x, y[~single]]) for x, y in zip(once, (keys, prints, sizes)))
+        low, high = abs(sizes) >> 32, abs(sizes) & 0xFFFFFFFF
+        order, begin, _, linked = chains(keys, low, high, percent)
+        prints, low, heavy = prints[order], low[order], sizes[order] < 0
+        count = np.diff(np.append(begin, len(prints)))
+        many = count > _FEW
+        if len(begin):
+            many |= np.logical_or.reduceat(heavy, begin)
+        a, b = entry_pairs(low, begin[~many], count[~many], percent)
+        yield from links(prints[a], prints[b], shared_needed(low[a]))
+        linked = linked[np.repeat(many, count)[linked]]
+        nodes, at = np.unique(np.concatenate([prints[linked], prints[linked - 1]]), return_inverse=True)
+        root = local_roots(len(nodes), *np.split(at, 2))
         inner = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[inner]), pa.array(nodes[root[inner]])], ["a", "b"])
+        yield from links(nodes[inner], nodes[root[inner]], np.zeros(len(inner)))
 
     rows = docs.select("text").mapInArrow(rarest, "key long, a long, b long, sizes long")
-    return rows.repartition("key").mapInArrow(join, "a long, b long")
+    found = rows.repartition("key").mapInArrow(join, "a long, b long, needed long")
+    found = found.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("needed").alias("needed"))
+    return found.where("n >= needed").select("a", "b")
 
 
 def tile_links(prints: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -219,15 +281,18 @@ def near_copy_links(docs: DataFrame, wanted: DataFrame, size: int, percent: int,
             a, b = tile_links(np.array(prints, np.int64), sets, percent)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    volume = wanted.groupBy("family").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias("blocks"))
+    large = wanted.groupBy("family").agg((F.sum("n_shingles") > tile_shingles).alias("large"))
     # Near copies differ in size by less than one band, so each goes to its own band and to the next.
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)) + 1e-9)
-    found = wanted.join(volume, "family").withColumn(
-        "band", F.explode(F.when(F.col("blocks") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long"))))
+    found = wanted.join(large, "family").withColumn(
+        "band", F.explode(F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long"))))
     )
+    volume = found.groupBy("family", "band").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias("blocks"))
+    found = found.join(volume, ["family", "band"])
     own = F.pmod("print", "blocks")
     found = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = [F.col("family"), F.col("band"), F.least(own, "other").alias("x"), F.greatest(own, "other").alias("y")]
+    docs = docs.where(maybe_in(wanted, "doc_id"))  # most texts have no near copy and stay where they are
     found = docs.join(found.select("doc_id", *tile, "print"), "doc_id").drop("doc_id")
     return found.groupBy("family", "band", "x", "y").applyInArrow(compare, "a long, b long")
 
@@ -250,7 +315,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tile_shin
     families = roots.union(roots.select("root", "root").distinct()).toDF("print", "family")
     # One document stands for all that have the same set.
     wanted = sets.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    wanted = wanted.join(families, "print")
+    path = fresh_dir(spark, "families")
+    wanted.join(families, "print").write.parquet(path)
+    wanted = spark.read.parquet(path)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     links = connected(near_copy_links(texts, wanted, size, percent, tile_shingles))
     grouped = sets.join(links.toDF("print", "root"), "print", "left")

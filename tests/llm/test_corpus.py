@@ -21,6 +21,7 @@ import corpus_pipeline
 from keyway.llm import hidden_markov, near_copies, pieces, repeats, token_files
 from keyway.llm.blocks import find_words
 from keyway.llm.chunk_table import ChunkTable
+from keyway.llm.id_filter import maybe_in
 from keyway.session import fresh_dir
 
 
@@ -41,6 +42,28 @@ def test_near_duplicate_groups(docs, empty, texts, tile_shingles):
     assert near_copies.near_duplicates(empty).count() == 0
 
 
+def test_one_rare_shingle_in_common_makes_no_family(spark):
+    words = [f"word{i}" for i in range(6200)]
+    texts = [" ".join(words[200 * i : 200 * i + 205]) for i in range(30)]  # each ends as the next one begins
+    texts.append(texts[0] + " end")
+    sets = [set(x.tolist()) for x in near_copies.shingle_sets(pa.array(texts), 5)]
+    rarity = np.ones(1 << 22, np.uint8)
+    common = [x for a, b in itertools.pairwise(sets[:30]) for x in a & b]
+    rarity[[x >> 42 for x in common]] = 0
+    df = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(3)
+    assert len(common) == 29
+    prints = {near_copies.fingerprint(np.unique(np.array([*sets[i]], np.uint64))) for i in (0, 30)}
+    assert [{*r} for r in near_copies.family_links(df, 5, 80, rarity).collect()] == [prints]
+
+
+def test_id_filter_keeps_every_id_and_few_others(spark):
+    ids = spark.range(-500, 500).union(spark.createDataFrame([(None,)], "id long"))
+    rows = spark.range(-5000, 5000).union(spark.createDataFrame([(None,)], "id long"))
+    left = {r.id for r in rows.where(maybe_in(ids, "id")).collect()}
+    assert left >= {*range(-500, 500)} and len(left) < 1010 and None not in left
+    assert rows.where(maybe_in(ids.limit(0), "id")).count() == 0
+
+
 def test_pipeline_keeps_one_row_of_near_copies_when_ids_repeat(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "xyz")
     rows = [(1, one), (1, one), (2, two), (3, two + " end"), (3, three), (4, None), (None, three + " end")]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyway.llm import near_copies, pieces, repeats, tilings, toxicity
+from keyway.llm.id_filter import maybe_in
 from keyway.session import fresh_dir
 
 PASSAGE_WORDS = 51
@@ -30,10 +31,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_copies.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    path = fresh_dir(spark, "copy-groups")
+    groups.select(F.col("doc_id").alias("_row"), "component_id").write.parquet(path)
+    groups = spark.read.parquet(path)
+    copied = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = groups.distinct().join(copied, "component_id")
     smallest = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(keyed.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(smallest.alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    # Texts without a copy, the most by far, stay where they are.
+    maybe = maybe_in(members, "_row")
+    rows = keyed.where(maybe)
+    kept = members.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(smallest.alias("_row"))
+    alone = groups.join(copied, "component_id", "left_anti").select("_row").where(maybe)
+    left = rows.join(kept.select("_row").union(alone), "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.where(~maybe).union(left.select(keyed.columns)).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def bulk_load(
     stamped = stamp_writes(records.select("first", "second").distinct(), write_ts=write_ts, ttl=0)
     path = staging_dir_for(staging_root, keyspace, table)
     clustering = [c for c, _ in spec.clustering if c in stamped.columns]
-    staged = stage_sorted(stamped, path, spec.partition_key, clustering, store.buckets)
+    # A task sorts one file, so there are as many as a shuffle has partitions and not only one per bucket.
+    files = max(store.buckets, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+    staged = stage_sorted(stamped, path, spec.partition_key, clustering, files)
     staged_rows = staged.count()
     result = store.upsert(keyspace, table, staged, staged=True)
     deleted = False

@@ -91,3 +91,11 @@ def test_row_load_sets_bad_lines_aside(spark, tmp_path):
     bad = sorted((r.value, r.reason) for r in spark.read.parquet(side).collect())
     assert bad == [("", "too_few_fields"), ("1,2", "too_few_fields"), ("2147483648 1", "bad_field")]
     assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == EXPECTED
+
+
+def test_staged_files_grow_in_number_with_the_partitions_of_a_shuffle(spark, tmp_path):
+    store = _store(spark, "parts")
+    records = spark.range(4000).selectExpr("cast(id as int) first", "cast(id % 7 as int) second")
+    done = bulk_load(store, "ingest", "pairs", records, str(tmp_path / "stage"))
+    files = [f for f in os.listdir(done.staging_dir) if f.startswith("part-")]
+    assert len(files) == int(spark.conf.get("spark.sql.shuffle.partitions")) > store.buckets

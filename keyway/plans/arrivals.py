@@ -36,15 +36,19 @@ def new_arrivals(landing_files: DataFrame, load_runs: DataFrame, keyspace: str,
     return left.groupBy("file_path").agg(F.max("modified_at").alias("arrived"))
 
 
-def pairs_per_file(text_lines: DataFrame) -> DataFrame:
-    """Per file and pair the number of distinct lines that give it; rejected lines are under null.
+def distinct_lines(text_lines: DataFrame) -> DataFrame:
+    """Every distinct line with its pair, or null for a rejected one.
 
     Lines are parsed before they meet, so a hash stands for the text in the shuffle.
     """
     line = F.xxhash64("value").alias("line")
     parsed = classify_lines(text_lines, keep=("file_path", "line_no", "value"))
-    distinct = parsed.select("file_path", "line_no", line, "first", "second").distinct()
-    return distinct.groupBy("file_path", "first", "second").agg(F.count(F.lit(1)).alias("lines"))
+    return parsed.select("file_path", "line_no", line, "first", "second").distinct()
+
+
+def pairs_per_file(text_lines: DataFrame) -> DataFrame:
+    """Per file and pair the number of distinct lines that give it; rejected lines are under null."""
+    return distinct_lines(text_lines).groupBy("file_path", "first", "second").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def load_arrivals(

@@ -13,7 +13,7 @@ from keyway.functions import parse as P
 from keyway.operators.parse import classify_lines, quarantine_bad_lines
 from keyway.operators.stamp import stamp_writes
 from keyway.plans import writes as W
-from keyway.plans.arrivals import PAIRS, pairs_per_file
+from keyway.plans.arrivals import PAIRS, distinct_lines
 from keyway.plans.ingest import _store_with, open_store
 from keyway.plans.parse_sql import PARSED_LINES_CTE
 from keyway.session import fresh_dir
@@ -41,15 +41,15 @@ def load_lines(store: KeyedStore, lines: DataFrame, target: TableSpec = PAIRS, s
     store.require_fit(target.keyspace, target.table)
     store.create(side)
     path = fresh_dir(store.spark, "parsed")
-    pairs_per_file(lines).write.parquet(path)
+    distinct_lines(lines).select("first", "second").write.parquet(path)
     parsed = store.spark.read.parquet(path)
     store.upsert(side.keyspace, side.table, quarantine_bad_lines(lines, keep=("file_path", "line_no")))
     store.upsert(target.keyspace, target.table, stamp_writes(parsed.where("first IS NOT NULL").select("first", "second")))
     given = F.col("first").isNotNull()
-    loaded, rejected = parsed.agg(F.sum(F.when(given, F.col("lines"))), F.sum(F.when(~given, F.col("lines")))).first()
+    loaded, rejected = parsed.agg(F.count_if(given), F.count_if(~given)).first()
     return {
-        "loaded_lines": loaded or 0,
-        "rejected_lines": rejected or 0,
+        "loaded_lines": loaded,
+        "rejected_lines": rejected,
         "target_rows": store.rows(target.keyspace, target.table).count(),
         "side_rows": store.rows(side.keyspace, side.table).count(),
     }

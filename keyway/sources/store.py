@@ -318,8 +318,13 @@ class KeyedStore:
 
         Records are reduced to the latest write per key (combinable, map-side) and staged, which
         fixes their size. The table is then probed only for those keys (see :meth:`unseen_rows`).
+        An empty table has nothing to compare them with and takes them at once.
         """
         fitted, path = self._fit(spec, records), None
+        if self.table(spec.keyspace, spec.table).isEmpty():
+            rows = fitted if staged else latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns)
+            result = self._append(spec, rows)
+            return WriteResult(result.table, result.rows or 0)
         if not staged:
             path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
             latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns).write.parquet(path)

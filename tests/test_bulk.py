@@ -99,3 +99,14 @@ def test_staged_files_grow_in_number_with_the_partitions_of_a_shuffle(spark, tmp
     done = bulk_load(store, "ingest", "pairs", records, str(tmp_path / "stage"))
     files = [f for f in os.listdir(done.staging_dir) if f.startswith("part-")]
     assert len(files) == int(spark.conf.get("spark.sql.shuffle.partitions")) > store.buckets
+
+
+def test_an_empty_table_takes_records_without_a_comparison(spark, monkeypatch):
+    store = _store(spark, "first")
+    unseen, asked = store.unseen_rows, []
+    monkeypatch.setattr(store, "unseen_rows", lambda *a: asked.append(a) or unseen(*a))
+    records = spark.createDataFrame([(1, 2, 5, 0), (1, 2, 9, 0), (3, 4, 5, 0)], "first int, second int, write_ts long, ttl int")
+    assert store.upsert("ingest", "pairs", records.limit(0)).rows == 0
+    assert store.upsert("ingest", "pairs", records).rows == 2 and not asked
+    assert not store.upsert("ingest", "pairs", records).rows and asked
+    assert sorted(map(tuple, store.current("ingest", "pairs").collect())) == [(1, 2, 9, 0), (3, 4, 5, 0)]

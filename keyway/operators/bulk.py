@@ -32,9 +32,12 @@ def staging_dir_for(staging_root: str, keyspace: str, table: str) -> str:
     return f"{staging_root.rstrip('/')}/{keyspace}/{table}-{uuid.uuid4()}"
 
 
-def stage_sorted(df: DataFrame, path: str, partition_key, clustering, files: int) -> DataFrame:
-    """Writes ``df`` clustered by ``partition_key`` and sorted by key into ``files`` files."""
-    cluster_by_key(df, partition_key, clustering, files).write.parquet(path)
+def stage_sorted(df: DataFrame, path: str, partition_key, clustering) -> DataFrame:
+    """Writes ``df`` clustered by ``partition_key`` and sorted by key.
+
+    A task sorts one file, so the number of files follows the size of the data.
+    """
+    cluster_by_key(df, partition_key, clustering).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -55,9 +58,7 @@ def bulk_load(
     stamped = stamp_writes(records.select("first", "second").distinct(), write_ts=write_ts, ttl=0)
     path = staging_dir_for(staging_root, keyspace, table)
     clustering = [c for c, _ in spec.clustering if c in stamped.columns]
-    # A task sorts one file, so there are as many as a shuffle has partitions and not only one per bucket.
-    files = max(store.buckets, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
-    staged = stage_sorted(stamped, path, spec.partition_key, clustering, files)
+    staged = stage_sorted(stamped, path, spec.partition_key, clustering)
     staged_rows = staged.count()
     result = store.upsert(keyspace, table, staged, staged=True)
     deleted = False

@@ -62,10 +62,14 @@ def cluster_by_key(
     df: DataFrame,
     partition_key: Sequence[str],
     clustering: Sequence[str],
-    n: int,
+    n: int | None = None,
 ) -> DataFrame:
-    """``n`` partitions, each partition key in exactly one, rows sorted by key then clustering."""
-    return df.repartition(n, *partition_key).sortWithinPartitions(*partition_key, *clustering)
+    """``n`` partitions, each partition key in exactly one, rows sorted by key then clustering.
+
+    Without ``n`` their number follows the size of the data.
+    """
+    dealt = df.repartition(n, *partition_key) if n else df.repartition(*partition_key)
+    return dealt.sortWithinPartitions(*partition_key, *clustering)
 
 
 def merge_latest(

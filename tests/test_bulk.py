@@ -95,8 +95,13 @@ def test_row_load_sets_bad_lines_aside(spark, tmp_path):
 
 def test_staged_files_grow_in_number_with_the_partitions_of_a_shuffle(spark, tmp_path):
     store = _store(spark, "parts")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # would leave one file of so few rows
+    spark.conf.set(joined, "false")
     records = spark.range(4000).selectExpr("cast(id as int) first", "cast(id % 7 as int) second")
-    done = bulk_load(store, "ingest", "pairs", records, str(tmp_path / "stage"))
+    try:
+        done = bulk_load(store, "ingest", "pairs", records, str(tmp_path / "stage"))
+    finally:
+        spark.conf.unset(joined)
     files = [f for f in os.listdir(done.staging_dir) if f.startswith("part-")]
     assert len(files) == int(spark.conf.get("spark.sql.shuffle.partitions")) > store.buckets
 

@@ -362,8 +362,15 @@ FROM table_rows WHERE keyspace_name = 'ingest' AND table_name = 'pairs'"""
 # Replays of the load log
 
 
-def _load_lines(text_lines: DataFrame) -> DataFrame:
-    """Each (file_path, line_no) once, with the directory that holds the file."""
+def _load_lines(text_lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Each (file_path, line_no) once, with the directory that holds the file.
+
+    ``only`` names the directories wanted by ``input_path``, one short row each; lines of others are left
+    out before the shuffle.
+    """
+    if only is not None:
+        found = text_lines.withColumn("input_path", P.parent_dir(F.col("file_path")))
+        text_lines = found.join(F.broadcast(only.select("input_path")), "input_path", "left_semi")
     lines = text_lines.groupBy("file_path", "line_no").agg(F.min("value").alias("value"))
     return lines.withColumn("input_path", P.parent_dir(F.col("file_path")))
 
@@ -449,7 +456,7 @@ def resume_plan(load_runs: DataFrame, text_lines: DataFrame, target_columns: Dat
     todo = fitting_loads(latest_attempts(load_runs), target_columns).where(
         F.coalesce(F.col("status"), F.lit("")) != "succeeded"
     )
-    lines = _load_lines(text_lines).join(todo.select("input_path"), "input_path", "left_semi")
+    lines = _load_lines(text_lines, only=todo)
     classified = classify_lines(lines, keep=("input_path",))
     stats = classified.groupBy("input_path").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -494,7 +501,7 @@ def resume_loads(
     plan = spark.read.parquet(plan_path)
     started, staging_root = int(time.time() * 1_000_000), fresh_dir(spark, "staging")
     to_load = plan.where(F.col("outcome") == "loaded").select("input_path", "keyspace_name", "table_name", "mode")
-    lines = _load_lines(text_lines).join(to_load.select("input_path"), "input_path", "left_semi")
+    lines = _load_lines(text_lines, only=to_load)
     records = parse_pairs(lines, keep=("input_path",)).join(to_load, "input_path")
     for t in to_load.select("keyspace_name", "table_name", "mode").distinct().collect():
         named = (F.col("keyspace_name") == t.keyspace_name) & (F.col("table_name") == t.table_name)

@@ -261,3 +261,11 @@ def test_a_resumed_bulk_load_is_a_bulk_load(spark, monkeypatch):
     I.resume_loads(spark, runs, lines, columns, store, fresh_dir(spark, "attempts"))
     assert [tuple(r)[:2] for r in spark.read.parquet(staged[0].staging_dir).collect()] == [(3, 4)] and len(staged) == 1
     assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == [(1, 2), (3, 4)]
+
+
+def test_a_replay_shuffles_only_lines_of_the_directories_it_reads(spark):
+    rows = [("/a/1/x.txt", 1, "1 2"), ("/a/1/x.txt", 1, "1 2"), ("/a/2/y.txt", 1, "3 4")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, value string")
+    wanted = spark.createDataFrame([("/a/1/",)], "input_path string")
+    found = I._load_lines(lines, only=wanted).select("file_path", "line_no", "value", "input_path")
+    assert [tuple(r) for r in found.collect()] == [("/a/1/x.txt", 1, "1 2", "/a/1/")]

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyway.functions import parse as P
-from keyway.operators.parse import classify_lines, quarantine_bad_lines
+from keyway.operators.parse import classify_lines
 from keyway.operators.stamp import stamp_writes
 from keyway.plans import writes as W
-from keyway.plans.arrivals import PAIRS, distinct_lines
+from keyway.plans.arrivals import PAIRS
 from keyway.plans.ingest import _store_with, open_store
 from keyway.plans.parse_sql import PARSED_LINES_CTE
 from keyway.session import fresh_dir
@@ -30,6 +30,26 @@ REJECTED = TableSpec(
 )
 
 
+def lines_or_rejects(lines: DataFrame) -> DataFrame:
+    """Every distinct line as its pair ``first``, ``second``, or as ``rejected``: where it stood, its text and the reason.
+
+    Each line is parsed once for both, and only rejected lines carry their text through the shuffle.
+    """
+    bad = F.col("first").isNull()
+    reason = F.when(F.col("n_tokens") < 2, "too_few_fields").otherwise("bad_field")
+    parsed = classify_lines(lines, keep=("file_path", "line_no", "value")).select(
+        "file_path",
+        "line_no",
+        F.xxhash64("value").alias("line"),
+        "first",
+        "second",
+        F.when(bad, F.col("value")).alias("value"),
+        F.when(bad, reason).alias("reason"),
+    )
+    rejected = F.when(F.col("reason").isNotNull(), F.struct("file_path", "line_no", "value", "reason"))
+    return parsed.distinct().select("first", "second", rejected.alias("rejected"))
+
+
 def load_lines(store: KeyedStore, lines: DataFrame, target: TableSpec = PAIRS, side: TableSpec = REJECTED) -> dict[str, int]:
     """Upserts the pairs of ``lines`` into ``target`` and puts every line without one into ``side``.
 
@@ -41,9 +61,9 @@ def load_lines(store: KeyedStore, lines: DataFrame, target: TableSpec = PAIRS, s
     store.require_fit(target.keyspace, target.table)
     store.create(side)
     path = fresh_dir(store.spark, "parsed")
-    distinct_lines(lines).select("first", "second").write.parquet(path)
+    lines_or_rejects(lines).write.parquet(path)
     parsed = store.spark.read.parquet(path)
-    store.upsert(side.keyspace, side.table, quarantine_bad_lines(lines, keep=("file_path", "line_no")))
+    store.upsert(side.keyspace, side.table, parsed.where("rejected IS NOT NULL").select("rejected.*"), staged=True)
     store.upsert(target.keyspace, target.table, stamp_writes(parsed.where("first IS NOT NULL").select("first", "second")))
     given = F.col("first").isNotNull()
     loaded, rejected = parsed.agg(F.count_if(given), F.count_if(~given)).first()
@@ -92,10 +112,11 @@ def repair_comma_lines(store: KeyedStore, target: TableSpec = PAIRS, side: Table
     """
     rejected = store.current(side.keyspace, side.table)
     tried = rejected.withColumn("repaired", comma_repaired(F.col("value")))
-    tried = classify_lines(tried, "repaired", keep=rejected.columns)
     path = fresh_dir(store.spark, "repaired")
-    tried.where("first IS NOT NULL").write.parquet(path)
-    repaired = store.spark.read.parquet(path)
+    # Written before it is filtered: a filter on the pair would parse each line again for every use of its fields.
+    classify_lines(tried, "repaired", keep=rejected.columns).write.parquet(path)
+    tried = store.spark.read.parquet(path)
+    repaired = tried.where("first IS NOT NULL")
     if not repaired.isEmpty():
         store.upsert(target.keyspace, target.table, stamp_writes(repaired.select("first", "second")))
         store.restore(side.keyspace, side.table, tried.where("first IS NULL").select(rejected.columns))

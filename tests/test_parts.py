@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyway.plans import ingest as I
 from keyway.plans import layouts as L
@@ -91,3 +92,18 @@ def test_a_stopped_bulk_load_reads_only_what_is_left(spark, monkeypatch):
     assert L.load_parts(store, "ingest", "pairs", path, attempt=3) == 0
     assert asked == [[0], [1], [1, 2], [3]]
     assert store.rows("ingest", "pairs").count() == 80
+
+
+def test_comma_lines_are_tried_once(spark, monkeypatch):
+    """However the result is filtered later, each rejected line is split and converted one time."""
+    tried = spark.sparkContext.accumulator(0)
+
+    def repaired(value):
+        tried.add(1)
+        return value.replace(",", " ")
+
+    monkeypatch.setattr(R, "comma_repaired", F.udf(repaired))
+    store = _store(spark, "triedonce")
+    R.load_lines(store, spark.createDataFrame([("/a", n, f"{n},{n}") for n in range(5)] + [("/a", 5, "x")], LINES))
+    assert R.repair_comma_lines(store).count() == 5
+    assert tried.value == 6

@@ -10,8 +10,8 @@ Every table also stores ``write_ts BIGINT`` (microseconds) and ``ttl INT`` with
 wide-column store keeps a write time and time to live per cell. Writes follow the store's rules:
 
 - a table whose columns are all key columns is a set: new keys are appended, known keys add
-  nothing (:meth:`KeyedStore.upsert`), so a replayed load changes nothing. Only where a newer write
-  changes when a known row expires is the table rewritten with the newer write time and ttl;
+  nothing (:meth:`KeyedStore.upsert`), so a replayed load changes nothing. Where a newer write
+  changes when a known row expires, the table is rewritten with the newest write time and ttl per key;
 - any other table keeps the latest write per key (:meth:`KeyedStore.merge`): like the store's own
   log-structured tables, a merge appends the batch's winning writes and reads resolve the latest
   write per key (:meth:`KeyedStore.current`); :meth:`KeyedStore.compact` folds the appends into one
@@ -41,7 +41,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyway.operators.conform import SchemaMismatch, conform_by_name
-from keyway.operators.keys import latest_per_key, require_non_null_key
+from keyway.operators.keys import dedup_primary_key, latest_per_key, require_non_null_key
+from keyway.operators.stamp import stamp_writes
 from keyway.session import (
     list_names,
     make_dirs,
@@ -56,6 +57,8 @@ from keyway.sources.catalog import SPARK_TYPES, TableSpec
 
 META_COLUMNS = (("write_ts", "BIGINT"), ("ttl", "INT"))
 PROP = "keyway."
+# Rows of a bucket that one task sorts when the number of rows is known before they are written.
+TASK_ROWS = 500_000
 
 
 class TargetNotFound(LookupError):
@@ -299,6 +302,18 @@ class KeyedStore:
         bucket = F.pmod(F.hash(*spec.partition_key), F.lit(count))
         return df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
 
+    def _in_slots(self, spec: TableSpec, df: DataFrame, rows: int) -> DataFrame:
+        """``df`` of about ``rows`` rows with a column ``_slot``, the rows of a slot in one task.
+
+        A slot is a bucket or, in a large table, a part of one. A key lies in one slot, so rows can be
+        grouped by slot and key where they are.
+        """
+        count = self._buckets[self.ident(spec.keyspace, spec.table)]
+        parts = -(-max(rows, 1) // (count * TASK_ROWS))
+        bucket = F.pmod(F.hash(*spec.partition_key), F.lit(count))
+        slot = bucket * parts + F.pmod(F.xxhash64(*spec.key), F.lit(parts))
+        return df.withColumn("_slot", slot.cast("int")).repartitionById(count * parts, F.col("_slot"))
+
     def is_key_only(self, spec: TableSpec) -> bool:
         return set(spec.column_names) <= set(spec.key)
 
@@ -310,36 +325,72 @@ class KeyedStore:
         """
         spec = self.describe(keyspace, table)
         if self.is_key_only(spec):
-            return self._append_new_keys(spec, records, staged)
+            return self._append_new_keys(spec, records, staged, staged)
         return self.merge(keyspace, table, records)
 
-    def _append_new_keys(self, spec: TableSpec, records: DataFrame, staged: bool) -> WriteResult:
+    def upsert_records(self, keyspace: str, table: str, records: DataFrame, write_ts: int | None = None) -> WriteResult:
+        """Upserts parsed ``(first, second)`` records, all with one write time and without a ttl.
+
+        As their writes tie, the records of a key-only table are reduced to different ones before they
+        are stamped, which takes a hash table where choosing between writes takes a sort.
+        """
+        spec = self.describe(keyspace, table)
+        if self.is_key_only(spec):
+            different = stamp_writes(dedup_primary_key(records, spec.key), write_ts=write_ts, ttl=0)
+            return self._append_new_keys(spec, different, True, False)
+        return self.merge(keyspace, table, stamp_writes(records, write_ts=write_ts, ttl=0))
+
+    def _append_new_keys(self, spec: TableSpec, records: DataFrame, unique: bool, staged: bool) -> WriteResult:
         """Appends keys the table lacks, so a replay appends nothing.
 
-        Records are reduced to the latest write per key (combinable, map-side) and staged, which
-        fixes their size. The table is then probed only for those keys (see :meth:`unseen_rows`).
+        Records are reduced to the latest write per key (combinable, map-side) unless they are
+        ``unique``, and staged, which fixes their size. The table is then probed only for those keys (see :meth:`unseen_rows`).
         An empty table has nothing to compare them with and takes them at once.
         """
         fitted, path = self._fit(spec, records), None
+        if not unique:
+            fitted = latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns)
         if self.table(spec.keyspace, spec.table).isEmpty():
-            rows = fitted if staged else latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns)
-            result = self._append(spec, rows)
+            result = self._append(spec, fitted)
             return WriteResult(result.table, result.rows or 0)
         if not staged:
             path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
-            latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns).write.parquet(path)
+            fitted.write.parquet(path)
             fitted = self.spark.read.parquet(path)
-        name = f"{spec.keyspace}.{spec.table}"
-        if fitted.isEmpty():
+        name, incoming = f"{spec.keyspace}.{spec.table}", fitted.count()
+        if not incoming:
             result = WriteResult(name, 0)
-        elif not self.outdated_rows(spec, fitted).isEmpty():
-            result = self.merge(spec.keyspace, spec.table, fitted)
+        elif self._renews(spec, fitted, incoming):
+            result = self._renew(spec, fitted, incoming)
         else:
-            result = self._append(spec, self.unseen_rows(spec, fitted).select(*fitted.columns))
+            result = self._append(spec, self.unseen_rows(spec, fitted).select(*fitted.columns), incoming)
         if path:
             remove_own_dir(self.spark, path)
         return result
 
+    def _renews(self, spec: TableSpec, incoming: DataFrame, count: int) -> bool:
+        """Whether the table is to be rewritten with ``incoming`` rather than appended to.
+
+        It is when a stored row expires at another time after the newer write. To look for such a row
+        shuffles a large batch, and to find its unseen keys shuffles both sides again. So where a batch is a
+        quarter of the table or more and the table holds rows that expire, it is rewritten at once.
+        """
+        stored = self.table(spec.keyspace, spec.table)
+        if count >= TASK_ROWS and 4 * count >= stored.count() and not stored.where("ttl > 0").isEmpty():
+            return True
+        return not self.outdated_rows(spec, incoming).isEmpty()
+
+    def _renew(self, spec: TableSpec, incoming: DataFrame, count: int) -> WriteResult:
+        """Rewrites a key-only table with the latest write of each key, its own or that of ``incoming``.
+
+        Both hold a key once, so there is nothing to combine before the shuffle: rows go straight to the
+        task that writes them.
+        """
+        stored = self.table(spec.keyspace, spec.table).select(*incoming.columns)
+        both = self._in_slots(spec, stored.unionByName(incoming), stored.count() + count)
+        latest = latest_per_key(both, ["_slot", *spec.key], values=())
+        return self._replace(spec, latest.select(*incoming.columns))
+
     def outdated_rows(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
         """Keys of ``incoming`` (one row each) whose newer write changes when a stored row expires.
 
@@ -349,8 +400,10 @@ class KeyedStore:
         key = list(spec.key)
         new = incoming.select(*key, F.col("write_ts").alias("_ts"), F.col("ttl").alias("_ttl"))
         stored = self.table(spec.keyspace, spec.table).select(*key, "write_ts", "ttl")
-        expiring = stored.where("ttl > 0").join(new, key)
-        return expiring.unionByName(stored.join(new.where("_ttl > 0"), key)).where("_ts > write_ts").select(*key)
+        met = stored.where("ttl > 0").join(new, key)
+        if not new.where("_ttl > 0").isEmpty():  # else the whole table would be shuffled to meet no row
+            met = met.unionByName(stored.join(new.where("_ttl > 0"), key))
+        return met.where("_ts > write_ts").select(*key)
 
     def unseen_rows(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
         """Rows of ``incoming`` (staged, one per key) whose key the table does not hold.
@@ -393,12 +446,16 @@ class KeyedStore:
         self._replace(spec, self.current(keyspace, table).repartition(count, *spec.partition_key))
         return self.location(keyspace, table)
 
-    def _append(self, spec: TableSpec, df: DataFrame) -> WriteResult:
-        """Adds ``df`` to the table's files; they appear only when the whole job has succeeded."""
+    def _append(self, spec: TableSpec, df: DataFrame, at_most: int | None = None) -> WriteResult:
+        """Adds ``df`` to the table's files; they appear only when the whole job has succeeded.
+
+        ``at_most`` is the greatest number of rows that ``df`` can have, if known.
+        """
         ident = self.ident(spec.keyspace, spec.table)
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        self._by_bucket(spec, counted).write.insertInto(ident)
+        laid = self._by_bucket(spec, counted) if at_most is None else self._in_slots(spec, counted, at_most).drop("_slot")
+        laid.write.insertInto(ident)
         for session in {id(self.spark): self.spark, id(df.sparkSession): df.sparkSession}.values():
             session.catalog.refreshTable(ident)
         return WriteResult(f"{spec.keyspace}.{spec.table}", _observed_rows(seen))

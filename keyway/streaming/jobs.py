@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from keyway.operators.keys import winner_struct
 from keyway.operators.parse import classify_lines, parse_pairs
-from keyway.operators.stamp import stamp_writes
 from keyway.sources.store import KeyedStore
 
 # A renamed file keeps its old time, and batches arrive days late: no file is ever too old to be read.
@@ -56,7 +55,7 @@ def start_file_ingest(
     pairs = parse_pairs(lines)
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        store.upsert(keyspace, table, stamp_writes(batch, ttl=0))
+        store.upsert_records(keyspace, table, batch)
 
     writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

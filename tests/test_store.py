@@ -69,3 +69,33 @@ def test_another_session_opens_and_follows_a_table(spark):
     assert other.rows("ingest", "pairs").collect() == [(1, 2)]
     other.merge("ingest", "pairs", spark.createDataFrame([(7, 8, 10, 0)], WRITES))
     assert sorted(map(tuple, store.rows("ingest", "pairs").collect())) == [(1, 2), (7, 8)]
+
+
+def _with_expiring_rows(spark, rows: int):
+    store, ids = _store(spark, f"expiring{rows}"), spark.range(rows)
+    store.upsert("ingest", "pairs", ids.selectExpr("int(id % 3) first", "int(id) second", "1L write_ts", "int(id % 2) * 60 ttl"))
+    return store, ids.selectExpr("int(id % 3) first", "int(id + 99) second")
+
+
+def test_a_rewrite_shuffles_rows_once(spark, monkeypatch):
+    store, records = _with_expiring_rows(spark, 400)
+    replace, plans = store._replace, []
+    monkeypatch.setattr(
+        store, "_replace", lambda spec, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or replace(spec, df)
+    )
+    store.upsert_records("ingest", "pairs", records)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("task_rows", [100, 500_000])
+def test_tasks_write_parts_of_a_large_bucket(spark, monkeypatch, task_rows):
+    monkeypatch.setattr("keyway.sources.store.TASK_ROWS", task_rows)
+    store, records = _with_expiring_rows(spark, 3000)
+    for _ in range(2):  # a replay adds nothing
+        store.upsert_records("ingest", "pairs", records.union(records))
+    rows = store.table("ingest", "pairs")
+    want = {(i % 3, i) for i in range(3000)} | {(i % 3, i + 99) for i in range(3000)}
+    assert rows.count() == len(want) and {(r.first, r.second) for r in rows.select("first", "second").collect()} == want
+    assert rows.where("second >= 99 AND ttl > 0").isEmpty() and rows.where("ttl > 0").count() == 49
+    largest = rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 400 if task_rows == 100 else largest >= 1000

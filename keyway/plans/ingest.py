@@ -84,7 +84,7 @@ def run_load(
             store, keyspace, table, records, staging_root or f"{work_dir(spark)}/staging", delete_staged, write_ts
         )
         return LoadReport(0, keyspace, table, "bulk", res.loaded_rows, res.staging_dir, quarantine_dir)
-    res = store.upsert(keyspace, table, stamp_writes(records, write_ts=write_ts, ttl=0))
+    res = store.upsert_records(keyspace, table, records, write_ts)
     return LoadReport(0, keyspace, table, "row", res.rows, None, quarantine_dir)
 
 

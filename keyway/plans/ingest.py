resume_stopped_loads: read the input once, not once per target

Symptom: resuming stopped loads scanned and parsed all text lines once for the plan and again for every target table and mode.
Evidence: on ten times sf0.1 the query read 63.2 million rows for 6.9 million lines; each target had its own scan stage of about 9 s of task time.
Fix: lines of the directories to re-run are staged after one scan, and their pairs are staged by target, so that each load reads only its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1740 -> 491 s, shuffle 2.27 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 0.96 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 8286 -> 1439 s, shuffle 13.45 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 46.19 -> 5.81 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 1785 -> 526 s, shuffle 2.27 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 0.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -28,7 +28,7 @@ from keyway.operators.parse import classify_lines, parse_pairs
 from keyway.operators.stamp import stamp_writes
 from keyway.plans import writes as W
 from keyway.plans.parse_sql import PARSED_LINES_CTE
-from keyway.session import fresh_dir, path_exists, unique_suffix, work_dir
+from keyway.session import fresh_dir, path_exists, remove_own_dir, unique_suffix, work_dir
 from keyway.sources.catalog import SPARK_TYPES, TableSpec, table_specs, target_summary
 from keyway.sources.store import KeyedStore, TargetNotFound
 from keyway.sources.tables import read_lines, read_table
@@ -451,12 +451,18 @@ def latest_attempts(load_runs: DataFrame) -> DataFrame:
     return latest.select("input_path", "l.*")
 
 
-def resume_plan(load_runs: DataFrame, text_lines: DataFrame, target_columns: DataFrame) -> DataFrame:
-    """Directories whose latest attempt did not succeed, with their lines, pairs and outcome."""
-    todo = fitting_loads(latest_attempts(load_runs), target_columns).where(
+def stopped_loads(load_runs: DataFrame, target_columns: DataFrame) -> DataFrame:
+    """Latest attempts, one per input directory, that did not succeed, with their target's fit."""
+    return fitting_loads(latest_attempts(load_runs), target_columns).where(
         F.coalesce(F.col("status"), F.lit("")) != "succeeded"
     )
-    lines = _load_lines(text_lines, only=todo)
+
+
+def resume_plan(todo: DataFrame, lines: DataFrame) -> DataFrame:
+    """The loads of ``todo`` with the lines and pairs of their directories and their outcome.
+
+    ``lines`` has ``input_path`` and ``value``, one row per line of those directories.
+    """
     classified = classify_lines(lines, keep=("input_path",))
     stats = classified.groupBy("input_path").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -492,24 +498,38 @@ def resume_loads(
     resume over the same log loads nothing again. Each loaded directory's pairs are upserted
     into its target (idempotent), and every re-run is appended to ``attempt_log`` with its
     status: 'succeeded' when loaded, 'failed' when its target does not fit.
+
+    The input is read once, however many targets there are: the lines of the directories to re-run
+    are staged, and their pairs are staged by target, so that each load reads only its own.
     """
     log = load_runs.select(*LOG_COLUMNS)
     if path_exists(spark, attempt_log):
         log = log.unionByName(spark.read.parquet(attempt_log).select(*LOG_COLUMNS))
-    plan_path = fresh_dir(spark, "resume-plan")
-    resume_plan(log, text_lines, target_columns).write.parquet(plan_path)
+    todo_path, lines_path = fresh_dir(spark, "stopped-loads"), fresh_dir(spark, "resumed-lines")
+    stopped_loads(log, target_columns).write.parquet(todo_path)
+    todo = spark.read.parquet(todo_path)
+    _load_lines(text_lines, only=todo).select("input_path", "value").write.parquet(lines_path)
+    lines, plan_path = spark.read.parquet(lines_path), fresh_dir(spark, "resume-plan")
+    resume_plan(todo, lines).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     started, staging_root = int(time.time() * 1_000_000), fresh_dir(spark, "staging")
     to_load = plan.where(F.col("outcome") == "loaded").select("input_path", "keyspace_name", "table_name", "mode")
-    lines = _load_lines(text_lines, only=to_load)
-    records = parse_pairs(lines, keep=("input_path",)).join(to_load, "input_path")
-    for t in to_load.select("keyspace_name", "table_name", "mode").distinct().collect():
-        named = (F.col("keyspace_name") == t.keyspace_name) & (F.col("table_name") == t.table_name)
-        per_target = records.where(named & (F.col("mode") == t.mode)).select("first", "second")
+    targets = to_load.select("keyspace_name", "table_name", "mode").distinct().collect()
+    numbers = [(*t, number) for number, t in enumerate(targets)]
+    numbered = spark.createDataFrame(numbers, "keyspace_name string, table_name string, mode string, target int")
+    target_of = to_load.join(numbered, ["keyspace_name", "table_name", "mode"]).select("input_path", "target")
+    records_path = fresh_dir(spark, "resumed-pairs")
+    wanted = lines.join(F.broadcast(target_of), "input_path")
+    parse_pairs(wanted, keep=("target",)).write.partitionBy("target").parquet(records_path)
+    records = spark.read.schema("first int, second int, target int").parquet(records_path)
+    for number, t in enumerate(targets):
+        per_target = records.where(F.col("target") == number).select("first", "second")
         if t.mode == "bulk":
             bulk_load(store, t.keyspace_name, t.table_name, per_target, staging_root, write_ts=started)
         else:
             store.upsert(t.keyspace_name, t.table_name, stamp_writes(per_target, write_ts=started))
+    for path in (todo_path, lines_path, records_path):
+        remove_own_dir(spark, path)
     next_id = (log.agg(F.max("load_id")).first()[0] or 0) + 1
     attempts = plan.select(
         (F.lit(next_id) + F.monotonically_increasing_id()).alias("load_id"),

@@ -269,3 +269,37 @@ def test_a_replay_shuffles_only_lines_of_the_directories_it_reads(spark):
     wanted = spark.createDataFrame([("/a/1/",)], "input_path string")
     found = I._load_lines(lines, only=wanted).select("file_path", "line_no", "value", "input_path")
     assert [tuple(r) for r in found.collect()] == [("/a/1/x.txt", 1, "1 2", "/a/1/")]
+
+
+def test_resumed_loads_read_the_lines_once(spark):
+    from keyway.session import fresh_dir
+
+    columns = I.read_table(spark, scale_dir("sf0.01"), "target_columns")
+    store = I.open_store(spark, "once")
+    I.create_catalog_tables(store, columns)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up lines: a repeated one, one whose copies differ, a directory that has none and one that succeeded.
+    schema = "file_path string, line_no long, value string"
+    rows = [("/a/1", 1, "1 2"), ("/a/1", 1, "1 2"), ("/a/1", 2, "x"), ("/b/1", 1, "3 4"), ("/b/1", 1, "3 5"), ("/c/1", 1, "6 7"), ("/e/1", 1, "8 9")]
+    lines = spark.createDataFrame(rows, schema).coalesce(1).mapInArrow(counted, schema)
+    loads = [
+        (1, "ingest", "pairs", "row", "/a/", "stopped"),
+        (2, "archive", "pairs", "bulk", "/b/", None),
+        (3, "ingest", "renamed", "row", "/c/", "failed"),
+        (4, "ingest", "pairs", None, "/d/", "failed"),
+        (5, "ingest", "pairs", "row", "/e/", "succeeded"),
+    ]
+    runs = spark.createDataFrame(
+        loads, "load_id long, keyspace_name string, table_name string, mode string, input_path string, status string"
+    ).selectExpr("*", "timestamp'2026-10-01' started_at", "cast(null AS timestamp) finished_at")
+    plan = I.resume_loads(spark, runs, lines, columns, store, fresh_dir(spark, "attempts"))
+    assert sorted((r.input_path, r.lines, r.pairs, r.outcome) for r in plan.collect()) == [
+        ("/a/", 2, 1, "loaded"), ("/b/", 1, 1, "loaded"), ("/c/", 1, 1, "rejected"), ("/d/", 0, 0, "loaded")]
+    assert store.rows("ingest", "pairs").collect() == [(1, 2)] and store.rows("archive", "pairs").collect() == [(3, 4)]
+    assert read.value == len(rows)

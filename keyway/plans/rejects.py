load_quarantine_side_table: deal lines out before looking for copies

Symptom: the load spilled to disk while it looked for repeated lines in the part of the input that each task reads.
Evidence: with 128 MB splits on forty times sf0.1 lines (27.7 million), that stage spilled 1329 MB, held 621 MB in a task and removed 0.5 % of the lines.
Fix: lines are dealt out by their place first, to tasks whose number follows the number of lines; a first staged load into an empty table also writes parts of bounded size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1229 -> 1110 s, shuffle 5.18 -> 4.35 GB, spill 2.78 -> 0.00 GB, read 2.23 -> 2.56 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 1040 -> 369 MB; at 6 GB of input CPU 6032 -> 5471 s, shuffle 31.99 -> 28.66 GB, spill 19.80 -> 2.01 GB, read 14.21 -> 16.63 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1240 -> 1063 s, shuffle 5.18 -> 4.35 GB, spill 2.78 -> 0.00 GB, read 2.23 -> 2.56 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 1040 -> 369 MB.

@@ -30,10 +30,20 @@ REJECTED = TableSpec(
 )
 
 
+def parts_for(lines: int) -> int:
+    """Tasks that look for copies among so many lines: 100,000 lines each, or up to 500,000 where they would be over 200.
+
+    Up to 200 partitions, Spark's shuffle holds no rows on its writing side.
+    """
+    return max(min(1 + lines // 100_000, 200), -(-lines // 500_000))
+
+
 def lines_or_rejects(lines: DataFrame) -> DataFrame:
     """Every distinct line as its pair ``first``, ``second``, or as ``rejected``: where it stood, its text and the reason.
 
     Each line is parsed once for both, and only rejected lines carry their text through the shuffle.
+    Lines are dealt out before copies are looked for: few lines have one, so a task that looked for
+    them in the part of the input that it reads would hold nearly all of that part.
     """
     bad = F.col("first").isNull()
     reason = F.when(F.col("n_tokens") < 2, "too_few_fields").otherwise("bad_field")
@@ -47,7 +57,8 @@ def lines_or_rejects(lines: DataFrame) -> DataFrame:
         F.when(bad, reason).alias("reason"),
     )
     rejected = F.when(F.col("reason").isNotNull(), F.struct("file_path", "line_no", "value", "reason"))
-    return parsed.distinct().select("first", "second", rejected.alias("rejected"))
+    dealt = parsed.repartition(parts_for(lines.count()), "file_path", "line_no", "line")
+    return dealt.distinct().select("first", "second", rejected.alias("rejected"))
 
 
 def load_lines(store: KeyedStore, lines: DataFrame, target: TableSpec = PAIRS, side: TableSpec = REJECTED) -> dict[str, int]:

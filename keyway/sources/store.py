@@ -351,7 +351,7 @@ class KeyedStore:
         if not unique:
             fitted = latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns)
         if self.table(spec.keyspace, spec.table).isEmpty():
-            result = self._append(spec, fitted)
+            result = self._append(spec, fitted, records.count() if staged else None)
             return WriteResult(result.table, result.rows or 0)
         if not staged:
             path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"

@@ -107,3 +107,19 @@ def test_comma_lines_are_tried_once(spark, monkeypatch):
     R.load_lines(store, spark.createDataFrame([("/a", n, f"{n},{n}") for n in range(5)] + [("/a", 5, "x")], LINES))
     assert R.repair_comma_lines(store).count() == 5
     assert tried.value == 6
+
+
+def test_copies_of_lines_are_looked_for_after_the_shuffle(spark):
+    # Made-up lines: copies, one position with two texts, and texts without a pair.
+    rows = [("/a", 1, "1 2"), ("/a", 1, "1 2"), ("/a", 1, "1 3"), ("/b", 1, "1 2"), ("/b", 2, ""), ("/b", 2, ""), ("/b", 3, "x y")]
+    found = R.lines_or_rejects(spark.createDataFrame(rows, LINES))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate") < plan.index("Exchange ")
+    pairs = sorted((r.first, r.second) for r in found.where("rejected IS NULL").select("first", "second").collect())
+    assert pairs == [(1, 2), (1, 2), (1, 3)]
+    assert sorted(map(tuple, found.where("first IS NULL").select("rejected.*").collect())) == [
+        ("/b", 2, "", "too_few_fields"), ("/b", 3, "x y", "bad_field")]
+
+
+def test_parts_grow_with_the_lines():
+    assert [R.parts_for(n) for n in (0, 99_999, 5_000_000, 90_000_000, 500_000_000)] == [1, 1, 51, 200, 1000]

@@ -99,3 +99,12 @@ def test_tasks_write_parts_of_a_large_bucket(spark, monkeypatch, task_rows):
     assert rows.where("second >= 99 AND ttl > 0").isEmpty() and rows.where("ttl > 0").count() == 49
     largest = rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert largest < 400 if task_rows == 100 else largest >= 1000
+
+
+def test_tasks_write_parts_of_a_bucket_of_an_empty_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("keyway.sources.store.TASK_ROWS", 100)
+    store, path = _store(spark, "parts"), f"{tmp_path}/staged"
+    spark.range(3000).selectExpr("int(id % 3) first", "int(id) second", "1L write_ts", "0 ttl").write.parquet(path)
+    assert store.upsert("ingest", "pairs", spark.read.parquet(path), staged=True).rows == 3000
+    per_file = store.table("ingest", "pairs").groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_file[0] == 3000 and per_file[1] < 400

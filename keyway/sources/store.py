@@ -345,49 +345,52 @@ class KeyedStore:
 
         Records are reduced to the latest write per key (combinable, map-side) unless they are
         ``unique``, and staged, which fixes their size. The table is then probed only for those keys (see :meth:`unseen_rows`).
-        An empty table has nothing to compare them with and takes them at once.
+        An empty table has nothing to compare them with and takes them at once. The table's rows are
+        counted once, and the staged ones while they are written.
         """
         fitted, path = self._fit(spec, records), None
         if not unique:
             fitted = latest_per_key(fitted, list(spec.key), values=()).select(*fitted.columns)
-        if self.table(spec.keyspace, spec.table).isEmpty():
+        held, incoming = self.table(spec.keyspace, spec.table).count(), None
+        if not held:
             result = self._append(spec, fitted, records.count() if staged else None)
             return WriteResult(result.table, result.rows or 0)
         if not staged:
             path = f"{work_dir(self.spark)}/staged/{uuid.uuid4().hex}"
-            fitted.write.parquet(path)
-            fitted = self.spark.read.parquet(path)
-        name, incoming = f"{spec.keyspace}.{spec.table}", fitted.count()
+            seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+            fitted.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+            fitted, incoming = self.spark.read.parquet(path), _observed_rows(seen)
+        name, incoming = f"{spec.keyspace}.{spec.table}", fitted.count() if incoming is None else incoming
         if not incoming:
             result = WriteResult(name, 0)
-        elif self._renews(spec, fitted, incoming):
-            result = self._renew(spec, fitted, incoming)
+        elif self._renews(spec, fitted, incoming, held):
+            result = self._renew(spec, fitted, incoming + held)
         else:
             result = self._append(spec, self.unseen_rows(spec, fitted).select(*fitted.columns), incoming)
         if path:
             remove_own_dir(self.spark, path)
         return result
 
-    def _renews(self, spec: TableSpec, incoming: DataFrame, count: int) -> bool:
-        """Whether the table is to be rewritten with ``incoming`` rather than appended to.
+    def _renews(self, spec: TableSpec, incoming: DataFrame, count: int, held: int) -> bool:
+        """Whether the table of ``held`` rows is to be rewritten with the ``count`` rows of ``incoming`` rather than appended to.
 
         It is when a stored row expires at another time after the newer write. To look for such a row
         shuffles a large batch, and to find its unseen keys shuffles both sides again. So where a batch is a
         quarter of the table or more and the table holds rows that expire, it is rewritten at once.
         """
-        stored = self.table(spec.keyspace, spec.table)
-        if count >= TASK_ROWS and 4 * count >= stored.count() and not stored.where("ttl > 0").isEmpty():
+        expiring = self.table(spec.keyspace, spec.table).where("ttl > 0")
+        if count >= TASK_ROWS and 4 * count >= held and not expiring.isEmpty():
             return True
         return not self.outdated_rows(spec, incoming).isEmpty()
 
-    def _renew(self, spec: TableSpec, incoming: DataFrame, count: int) -> WriteResult:
+    def _renew(self, spec: TableSpec, incoming: DataFrame, rows: int) -> WriteResult:
         """Rewrites a key-only table with the latest write of each key, its own or that of ``incoming``.
 
-        Both hold a key once, so there is nothing to combine before the shuffle: rows go straight to the
-        task that writes them.
+        Both hold a key once, ``rows`` in all, so there is nothing to combine before the shuffle: rows go
+        straight to the task that writes them.
         """
         stored = self.table(spec.keyspace, spec.table).select(*incoming.columns)
-        both = self._in_slots(spec, stored.unionByName(incoming), stored.count() + count)
+        both = self._in_slots(spec, stored.unionByName(incoming), rows)
         latest = latest_per_key(both, ["_slot", *spec.key], values=())
         return self._replace(spec, latest.select(*incoming.columns))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from keyway.session import fresh_dir
 from keyway.sources.catalog import TableSpec
@@ -108,3 +109,23 @@ def test_tasks_write_parts_of_a_bucket_of_an_empty_table(spark, monkeypatch, tmp
     assert store.upsert("ingest", "pairs", spark.read.parquet(path), staged=True).rows == 3000
     per_file = store.table("ingest", "pairs").groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
     assert per_file[0] == 3000 and per_file[1] < 400
+
+
+@pytest.mark.parametrize("task_rows,more", [(100, 0), (500_000, 7)])
+def test_an_upsert_counts_rows_once(spark, monkeypatch, task_rows, more):
+    monkeypatch.setattr("keyway.sources.store.TASK_ROWS", task_rows)
+    store, records = _with_expiring_rows(spark, 400 + more)
+    counted, count = [], DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda df: counted.append(df) or count(df))
+    store.upsert_records("ingest", "pairs", records)
+    assert len(counted) == 1
+    monkeypatch.undo()
+    rows = {(i % 3, i) for i in range(400 + more)} | {(i % 3, i + 99) for i in range(400 + more)}
+    assert {r[:2] for r in _rows(store)} == rows and len(_rows(store)) == len(rows)
+
+
+def test_an_empty_batch_changes_nothing(spark):
+    store, records = _with_expiring_rows(spark, 40)
+    before = _rows(store)
+    for nothing in (records.where("first > 5"), records.limit(0)):
+        assert store.upsert_records("ingest", "pairs", nothing).rows == 0 and _rows(store) == before
